@@ -401,3 +401,9 @@ UNION ALL SELECT 'event_time',
   CAST(COUNT(*) FILTER (WHERE event_date IS NULL OR event_hour IS NULL) AS BIGINT) FROM s
 UNION ALL SELECT 'any', CAST(COUNT(*) FILTER (WHERE NOT ({_COMPLETE})) AS BIGINT) FROM s
 """
+
+# The fact over the raw rows together with the late deliveries.
+FACT_WITH_LATE_ROWS_SQL = FACT_NETWORK_QUALITY_SQL.replace(
+    "FROM probe_results",
+    "FROM (SELECT * FROM probe_results UNION ALL SELECT * FROM late_results)",
+)

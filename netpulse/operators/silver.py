@@ -133,3 +133,9 @@ WHERE lower(regexp_replace(measurement_type, '^\\s+|\\s+$', '', 'g')) = 'ping'
   AND measurement_type <> 'ping'
 GROUP BY measurement_type
 """
+
+# Silver over the raw rows together with the late deliveries.
+SILVER_PING_WITH_LATE_SQL = SILVER_PING_SQL.replace(
+    "FROM probe_results",
+    "FROM (SELECT * FROM probe_results UNION ALL SELECT * FROM late_results)",
+)

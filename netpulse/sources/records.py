@@ -157,3 +157,51 @@ def key_payload_mismatch(records: DataFrame) -> DataFrame:
         & (F.col("key_text").isNull() | (F.col("key_text") != F.col("expected_key")))
     )
 
+
+
+def partition_load(records: DataFrame) -> DataFrame:
+    """Per topic partition: records, distinct keys, and the busiest key with its records.
+
+    Ties for the busiest key go to the smallest key by bytes.  Counting per
+    (partition, key) first keeps a hot key to one partial count per task.
+    """
+    per_key = records.groupBy("partition", "key").agg(F.count(F.lit(1)).alias("n"))
+    top = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("key").alias("key")))
+    agg = per_key.groupBy("partition").agg(
+        F.sum("n").alias("records"), F.count("key").alias("keys"), top.alias("top")
+    )
+    return agg.select(
+        "partition",
+        "records",
+        "keys",
+        F.make_valid_utf8(F.col("top.key").cast("string")).alias("top_key"),
+        (-F.col("top.neg_n")).alias("top_key_records"),
+    )
+
+
+def record_event_lag(records: DataFrame) -> DataFrame:
+    """Seconds from each record's result time to its record time (may be negative or huge)."""
+    decoded = decode_tolerant(records, keep=("partition", "offset", "timestamp"))
+    return decoded.where(F.col("event_timestamp").isNotNull()).select(
+        "partition",
+        "offset",
+        "event_timestamp",
+        (F.unix_micros(F.col("timestamp")) / F.lit(1_000_000.0) - F.col("event_timestamp")).alias(
+            "lag_seconds"
+        ),
+    )
+
+
+# DuckDB statement of the partition load report over a view named topic_records.
+PARTITION_LOAD_SQL = """
+WITH per_key AS (
+  SELECT "partition", key, COUNT(*) AS n FROM topic_records GROUP BY 1, 2
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY "partition" ORDER BY n DESC, key ASC NULLS FIRST) AS r
+  FROM per_key
+)
+SELECT "partition", CAST(SUM(n) AS BIGINT) AS records, CAST(COUNT(key) AS BIGINT) AS keys,
+  decode(MAX(CASE WHEN r = 1 THEN key END)) AS top_key,
+  CAST(MAX(CASE WHEN r = 1 THEN n END) AS BIGINT) AS top_key_records
+FROM ranked GROUP BY 1
+"""

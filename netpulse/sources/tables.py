@@ -43,3 +43,35 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
+
+
+def namespace_setup(spark: SparkSession, database: str, location: str | None = None,
+                    catalog: str | None = None) -> None:
+    """Create the database if missing and make it current.
+
+    ``catalog`` selects a configured catalog (for example an Iceberg REST
+    catalog set up through ``spark.sql.catalog.<name>.*`` settings).
+    """
+    qualified = f"{catalog}.{database}" if catalog else database
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified}{where}")
+    spark.sql(f"USE {qualified}")
+
+
+def table_reset(spark: SparkSession, table: str, schema: StructType, location: str,
+                fmt: str = "parquet") -> str:
+    """Drop ``table`` and recreate it empty, with its declared schema, at ``location``.
+
+    The table is external: dropping it removes only the catalog entry, so a
+    reset never deletes data files; the new, empty location is a fresh
+    folder chosen by the caller.  Returns the location.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=location, schema=schema, source=fmt)
+    return location
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
