@@ -13,13 +13,9 @@ could only imitate the seal by containing its own hash.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# JSON kinds reported by schema_of_variant for a parsed JSON number.
-_NUMBER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
-_INTEGER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
-
 INT_RANGE = (-(2**31), 2**31 - 1)
 BIGINT_RANGE = (-(2**63), 2**63 - 1)
 
@@ -43,6 +39,40 @@ def strict_json(text: Column) -> Column:
     return F.when(exact, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def with_strict_json(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add column ``name``: the VARIANT of ``text`` under :func:`strict_json`'s rule.
+
+    Built in stacked projections (text, seal, parse, root), each referenced
+    by name, so the optimizer keeps one parse per row instead of inlining the
+    parse into every place that uses its result.
+    """
+    staged = df.withColumn("_json_text", text)
+    staged = staged.withColumn("_json_seal", F.xxhash64("_json_text"))
+    staged = staged.withColumn(
+        "_json_wrapped",
+        F.try_parse_json(
+            F.concat(F.lit("["), F.col("_json_text"), F.lit(","), F.col("_json_seal").cast("string"), F.lit("]"))
+        ),
+    )
+    w = F.col("_json_wrapped")
+    exact = (F.try_variant_get(w, "$[1]", "bigint") == F.col("_json_seal")) & F.variant_get(
+        w, "$[2]", "variant"
+    ).isNull()
+    staged = staged.withColumn(name, F.when(exact, F.variant_get(w, "$[0]", "variant")))
+    return staged.drop("_json_text", "_json_seal", "_json_wrapped")
+
+
+def keep_rows(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """Rows where ``condition`` holds, projected to ``columns``.
+
+    Expressed as ``inline(CASE WHEN condition THEN array(struct(...)) END)``
+    rather than a filter: Catalyst pushes filters below projections by
+    substituting the projected expressions, which would re-run the JSON parse
+    inside the filter, while a generator is a barrier it keeps in place.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def is_object(v: Column) -> Column:
     """True when a (non-NULL) VARIANT is a JSON object; constant cost."""
     return F.try_variant_get(v, "$", "struct<>").isNotNull()
@@ -75,42 +105,47 @@ def _in_range(x: Column, bounds: tuple[int, int]) -> Column:
     return x.between(F.lit(bounds[0]).cast("decimal(38,0)"), F.lit(bounds[1]).cast("decimal(38,0)"))
 
 
-def lenient_integer(v: Column, bits: int) -> Column:
+def _is_number(k: Column) -> Column:
+    return k.isin("BIGINT", "DOUBLE", "INT", "SMALLINT", "TINYINT", "FLOAT") | k.startswith("DECIMAL(")
+
+
+def _numeric_or_text(k: Column) -> Column:
+    return _is_number(k) | (k == F.lit("STRING"))
+
+
+def lenient_integer(v: Column, k: Column, bits: int) -> Column:
     """A JSON number or numeric string as a 32- or 64-bit integer, truncated toward zero.
 
-    NULL for anything else (booleans, objects, arrays, non-numeric text) and
-    for values outside the type's range.
+    ``k`` is the value's :func:`kind`.  NULL for anything else (booleans,
+    objects, arrays, non-numeric text) and for values outside the type's range.
     """
-    k = kind(v)
-    numeric_or_text = k.rlike(_NUMBER_KIND) | (k == F.lit("STRING"))
-    exact = F.try_variant_get(v, "$", "decimal(38,18)")
     target = "int" if bits == 32 else "bigint"
-    return F.when(numeric_or_text, exact.try_cast(target))
+    exact = F.try_variant_get(v, "$", "decimal(38,18)")
+    return F.when(k == F.lit("BIGINT"), F.try_variant_get(v, "$", target)).when(
+        _numeric_or_text(k), exact.try_cast(target)
+    )
 
 
-def lenient_double(v: Column) -> Column:
+def lenient_double(v: Column, k: Column) -> Column:
     """A JSON number or numeric string as a double; NULL for anything else."""
-    k = kind(v)
-    numeric_or_text = k.rlike(_NUMBER_KIND) | (k == F.lit("STRING"))
-    return F.when(numeric_or_text, F.try_variant_get(v, "$", "double"))
+    return F.when(_numeric_or_text(k), F.try_variant_get(v, "$", "double"))
 
 
-def text_value(v: Column) -> Column:
+def text_value(v: Column, k: Column) -> Column:
     """A JSON string's text; NULL for any other kind."""
-    return F.when(kind(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
+    return F.when(k == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
 
 
-def strict_integer_ok(v: Column, bits: int) -> Column:
+def strict_integer_ok(v: Column, k: Column, bits: int) -> Column:
     """True if a present, non-null member is an integer literal within range."""
-    k = kind(v)
     bounds = INT_RANGE if bits == 32 else BIGINT_RANGE
     as_int = F.try_variant_get(v, "$", "decimal(38,0)")
-    return k.rlike(_INTEGER_KIND) & _in_range(as_int, bounds)
+    return k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") & _in_range(as_int, bounds)
 
 
-def strict_number_ok(v: Column) -> Column:
-    return kind(v).rlike(_NUMBER_KIND)
+def strict_number_ok(k: Column) -> Column:
+    return _is_number(k)
 
 
-def strict_string_ok(v: Column) -> Column:
-    return kind(v) == F.lit("STRING")
+def strict_string_ok(k: Column) -> Column:
+    return k == F.lit("STRING")

@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netpulse.functions.jsontext import is_array, is_json_null, is_object, member, strict_json
+from netpulse.functions.jsontext import (
+    is_array,
+    is_json_null,
+    is_object,
+    keep_rows,
+    member,
+    with_strict_json,
+)
 
 # Reasons a frame is rejected, as written to the quarantine output.
 NOT_JSON = "not_json"
@@ -23,50 +30,46 @@ ABSENT_KEY = "unknown"
 NULL_KEY = "None"
 
 
-def _parsed(frames: DataFrame) -> DataFrame:
-    root = strict_json(F.col("frame"))
-    return frames.withColumn("_root", root)
-
-
-def _pair(root: Column) -> Column:
-    return (
-        is_array(root)
-        & F.variant_get(root, "$[1]", "variant").isNotNull()
-        & F.variant_get(root, "$[2]", "variant").isNull()
-    )
-
-
-def _payload(root: Column) -> Column:
-    return F.variant_get(root, "$[1]", "variant")
-
-
 def classify_frames(frames: DataFrame) -> DataFrame:
-    """Frames with the parsed payload (VARIANT) and a rejection reason (NULL when kept)."""
-    p = _parsed(frames)
+    """Frames with event type, payload (VARIANT, ``_payload``) and a rejection reason.
+
+    The reason is NULL for kept frames.  The parse and the payload are staged
+    as columns so each frame is parsed once.
+    """
+    p = with_strict_json(frames, F.col("frame"), "_root")
     root = F.col("_root")
+    p = p.withColumn("_payload", F.variant_get(root, "$[1]", "variant"))
+    payload = F.col("_payload")
+    pair = is_array(root) & payload.isNotNull() & F.variant_get(root, "$[2]", "variant").isNull()
     reason = (
         F.when(root.isNull(), F.lit(NOT_JSON))
-        .when(~_pair(root), F.lit(NOT_PAIR))
-        .when(~is_object(_payload(root)), F.lit(PAYLOAD_NOT_OBJECT))
+        .when(~pair, F.lit(NOT_PAIR))
+        .when(~is_object(payload), F.lit(PAYLOAD_NOT_OBJECT))
     )
     return p.select(
         "*",
         F.try_variant_get(root, "$[0]", "string").alias("event_type"),
-        _payload(root).alias("_payload"),
         reason.alias("reason"),
     ).drop("_root")
 
 
+def _kept(frames: DataFrame, columns: list[Column]) -> DataFrame:
+    c = classify_frames(frames)
+    return keep_rows(c, F.col("reason").isNull(), columns)
+
+
 def envelope_unwrap(frames: DataFrame) -> DataFrame:
     """Kept frames split into (frame_seq, event_type, payload JSON text)."""
-    c = classify_frames(frames).where(F.col("reason").isNull())
-    return c.select("frame_seq", "event_type", F.to_json(F.col("_payload")).alias("payload"))
+    return _kept(
+        frames,
+        [F.col("frame_seq"), F.col("event_type"), F.to_json(F.col("_payload")).alias("payload")],
+    )
 
 
 def rejected_frames(frames: DataFrame) -> DataFrame:
     """Frames that unwrapping drops, with the reason (quarantine output)."""
-    c = classify_frames(frames).where(F.col("reason").isNotNull())
-    return c.select("frame_seq", "reason")
+    c = classify_frames(frames)
+    return keep_rows(c, F.col("reason").isNotNull(), [F.col("frame_seq"), F.col("reason")])
 
 
 def probe_key(payload: Column) -> Column:
@@ -85,13 +88,15 @@ def probe_key(payload: Column) -> Column:
 
 def keyed_frames(frames: DataFrame) -> DataFrame:
     """Kept frames as keyed records: (frame_seq, received_at, event_type, key, value)."""
-    c = classify_frames(frames).where(F.col("reason").isNull())
-    return c.select(
-        "frame_seq",
-        "received_at",
-        "event_type",
-        probe_key(F.col("_payload")).alias("key"),
-        F.to_json(F.col("_payload")).alias("value"),
+    return _kept(
+        frames,
+        [
+            F.col("frame_seq"),
+            F.col("received_at"),
+            F.col("event_type"),
+            probe_key(F.col("_payload")).alias("key"),
+            F.to_json(F.col("_payload")).alias("value"),
+        ],
     )
 
 

@@ -23,15 +23,17 @@ from pyspark.sql import types as T
 from netpulse.functions.jsontext import (
     is_json_null,
     is_object,
+    keep_rows,
+    kind,
     lenient_double,
     lenient_integer,
     member,
     strict_integer_ok,
-    strict_json,
     strict_number_ok,
     strict_string_ok,
     text_value,
     utf8_text,
+    with_strict_json,
 )
 from netpulse.schemas import BRONZE_SCHEMA, feed_name
 
@@ -42,76 +44,94 @@ NOT_OBJECT = "not_object"
 NULL_PROBE_KEY = "unknown"
 
 
-def _parsed_values(records: DataFrame) -> DataFrame:
-    return records.withColumn("_root", strict_json(utf8_text(F.col("value"))))
+def _v(name: str) -> str:
+    return f"_v_{name}"
 
 
-def _tolerant_field(root: Column, field: T.StructField) -> Column:
-    v = member(root, feed_name(field.name))
+def _k(name: str) -> str:
+    return f"_k_{name}"
+
+
+def classify_records(records: DataFrame) -> DataFrame:
+    """Records with the parsed value (``_root``) and a skip reason (NULL when kept)."""
+    p = with_strict_json(records, utf8_text(F.col("value")), "_root")
+    root = F.col("_root")
+    reason = F.when(root.isNull(), F.lit(NOT_JSON)).when(~is_object(root), F.lit(NOT_OBJECT))
+    return p.withColumn("reason", reason)
+
+
+def _with_fields(classified: DataFrame) -> DataFrame:
+    """Add each raw field's member (``_v_<name>``) and its JSON kind (``_k_<name>``)."""
+    root = F.col("_root")
+    members = classified.select(
+        "*", *[member(root, feed_name(f.name)).alias(_v(f.name)) for f in BRONZE_SCHEMA.fields]
+    )
+    return members.select(
+        "*", *[kind(F.col(_v(f.name))).alias(_k(f.name)) for f in BRONZE_SCHEMA.fields]
+    )
+
+
+def _tolerant_field(field: T.StructField) -> Column:
+    v, k = F.col(_v(field.name)), F.col(_k(field.name))
     dtype = field.dataType
     if isinstance(dtype, T.IntegerType):
-        out = lenient_integer(v, 32)
+        out = lenient_integer(v, k, 32)
     elif isinstance(dtype, T.LongType):
-        out = lenient_integer(v, 64)
+        out = lenient_integer(v, k, 64)
     elif isinstance(dtype, T.DoubleType):
-        out = lenient_double(v)
+        out = lenient_double(v, k)
     else:
-        out = text_value(v)
+        out = text_value(v, k)
     return out.cast(dtype).alias(field.name)
 
 
-def _strict_field_ok(root: Column, field: T.StructField) -> Column:
-    v = member(root, feed_name(field.name))
+def _strict_field_ok(field: T.StructField) -> Column:
+    v, k = F.col(_v(field.name)), F.col(_k(field.name))
     dtype = field.dataType
     if isinstance(dtype, T.IntegerType):
-        ok = strict_integer_ok(v, 32)
+        ok = strict_integer_ok(v, k, 32)
     elif isinstance(dtype, T.LongType):
-        ok = strict_integer_ok(v, 64)
+        ok = strict_integer_ok(v, k, 64)
     elif isinstance(dtype, T.DoubleType):
-        ok = strict_number_ok(v)
+        ok = strict_number_ok(k)
     else:
-        ok = strict_string_ok(v)
+        ok = strict_string_ok(k)
     return v.isNull() | is_json_null(v) | ok
 
 
-def _strict_field(root: Column, field: T.StructField) -> Column:
-    v = member(root, feed_name(field.name))
+def _strict_field(field: T.StructField) -> Column:
+    v = F.col(_v(field.name))
     return F.try_variant_get(v, "$", field.dataType.simpleString()).alias(field.name)
 
 
-def classify_records(records: DataFrame) -> DataFrame:
-    """Records with the parsed value and a skip reason (NULL when the value is an object)."""
-    p = _parsed_values(records)
-    root = F.col("_root")
-    reason = F.when(root.isNull(), F.lit(NOT_JSON)).when(~is_object(root), F.lit(NOT_OBJECT))
-    return p.withColumn("reason", reason)
-
-
 def decode_tolerant(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Raw-layer rows from record values, never failing (see module notes).
 
     ``keep`` names record columns carried in front of the 23 raw columns.
     """
-    c = classify_records(records).where(F.col("reason").isNull())
-    root = F.col("_root")
-    return c.select(*keep, *[_tolerant_field(root, f) for f in BRONZE_SCHEMA.fields])
+    fields = _with_fields(classify_records(records))
+    return keep_rows(
+        fields,
+        F.col("reason").isNull(),
+        [*[F.col(c) for c in keep], *[_tolerant_field(f) for f in BRONZE_SCHEMA.fields]],
+    )
 
 
 def decode_strict(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Raw-layer rows from records whose every field has its declared JSON kind."""
-    c = classify_records(records).where(F.col("reason").isNull())
-    root = F.col("_root")
-    all_ok = None
+    fields = _with_fields(classify_records(records))
+    all_ok = F.col("reason").isNull()
     for f in BRONZE_SCHEMA.fields:
-        ok = _strict_field_ok(root, f)
-        all_ok = ok if all_ok is None else all_ok & ok
-    return c.where(all_ok).select(*keep, *[_strict_field(root, f) for f in BRONZE_SCHEMA.fields])
+        all_ok = all_ok & _strict_field_ok(f)
+    return keep_rows(
+        fields, all_ok, [*[F.col(c) for c in keep], *[_strict_field(f) for f in BRONZE_SCHEMA.fields]]
+    )
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records that tolerant decoding skips, with the reason (quarantine output)."""
-    c = classify_records(records).where(F.col("reason").isNotNull())
-    return c.select("partition", "offset", "reason")
+    c = classify_records(records)
+    return keep_rows(c, F.col("reason").isNotNull(), [F.col("partition"), F.col("offset"), F.col("reason")])
 
 
 def record_key(prb_id: Column) -> Column:
@@ -142,20 +162,28 @@ def key_payload_mismatch(records: DataFrame) -> DataFrame:
 
     Only values whose prb_id is an integer, JSON null or absent are checked.
     """
-    c = classify_records(records).where(F.col("reason").isNull())
-    prb = member(F.col("_root"), "prb_id")
-    is_int = F.schema_of_variant(prb).rlike("^(BIGINT|INT|SMALLINT|TINYINT)$")
+    c = classify_records(records)
+    c = c.withColumn("_prb", member(F.col("_root"), "prb_id"))
+    prb = F.col("_prb")
+    is_int = kind(prb).rlike("^(BIGINT|INT|SMALLINT|TINYINT)$")
     expected = (
         F.when(prb.isNull(), F.lit("unknown"))
         .when(is_json_null(prb), F.lit("None"))
         .when(is_int, F.try_variant_get(prb, "$", "string"))
     )
-    key_text = F.col("key").cast("string")
-    checked = c.select("partition", "offset", key_text.alias("key_text"), expected.alias("expected_key"))
-    return checked.where(
-        F.col("expected_key").isNotNull()
+    checked = c.select(
+        "partition",
+        "offset",
+        "reason",
+        F.col("key").cast("string").alias("key_text"),
+        expected.alias("expected_key"),
+    )
+    differs = (
+        F.col("reason").isNull()
+        & F.col("expected_key").isNotNull()
         & (F.col("key_text").isNull() | (F.col("key_text") != F.col("expected_key")))
     )
+    return keep_rows(checked, differs, [F.col("partition"), F.col("offset"), F.col("key_text"), F.col("expected_key")])
 
 
 
