@@ -273,3 +273,16 @@ def bronze_replay_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     submit_bronze(spark, given_topic(data_dir), table, run, 1)
     submit_bronze(spark, given_topic(data_dir), table, run, 2)
     return spark.table(table)
+
+
+def stream_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per silver micro-batch: pings made visible and their lag behind the topic."""
+    from netpulse.streaming.freshness import read_freshness, start_freshness_stream
+
+    run = run_dir(spark, "freshness")
+    q = start_freshness_stream(
+        spark, given_topic(data_dir), f"{run}/silver", f"{run}/freshness", f"{run}/checkpoints",
+        AVAILABLE_NOW,
+    )
+    q.awaitTermination()
+    return read_freshness(spark, f"{run}/freshness")

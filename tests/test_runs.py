@@ -154,3 +154,12 @@ def test_layer_row_reconcile_laws(spark, data_dir):
     assert counts["silver"] <= counts["bronze"] <= counts["records"]
     assert counts["fact_rows"] <= counts["fact_total"]
     assert counts["records"] == read_table(spark, data_dir, "topic_records").count()
+
+
+def test_stream_freshness_accounts_for_every_ping(spark, data_dir):
+    stats = runs.stream_freshness(spark, data_dir).collect()
+    records = read_table(spark, data_dir, "topic_records")
+    pings = refine(rec.decode_tolerant(records, keep=())).count()
+    assert sum(r.pings for r in stats) == pings
+    for r in stats:
+        assert r.min_lag_seconds <= r.avg_lag_seconds <= r.max_lag_seconds
