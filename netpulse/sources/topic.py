@@ -13,7 +13,7 @@ backend needs nothing beyond Spark.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.schemas import struct
@@ -50,13 +50,22 @@ def header_value(headers: Column, name: str) -> Column:
     return F.element_at(matching, 1)["value"].cast("string")
 
 
+def _marks_path(path: str) -> str:
+    # Spark's file readers skip names starting with '_', so the marks never
+    # appear as records.
+    return f"{path.rstrip('/')}/_offset_marks"
+
+
 def _next_offset(spark: SparkSession, path: str) -> int:
+    """First free offset: one past the highest offset recorded by earlier publishes.
+
+    Reads only the small table of per-publish marks, never the records.
+    """
     try:
-        existing = spark.read.schema(FOLDER_TOPIC_SCHEMA).parquet(path)
-        top = existing.agg(F.max("offset")).first()[0]
+        top = spark.read.parquet(_marks_path(path)).agg(F.max("next_offset")).first()[0]
     except AnalysisException:
         return 0
-    return 0 if top is None else int(top) + 1
+    return 0 if top is None else int(top)
 
 
 def publish(
@@ -71,7 +80,9 @@ def publish(
     and ``headers``) to a topic, each record in the partition of its key.
 
     Folder topic: no shuffle; each task writes its records into the partition
-    sub-folders and offsets continue after the last stored offset.  Kafka: the
+    sub-folders.  Offsets are unique and increase from one publish to the
+    next: each publish starts after the high-water mark the previous one
+    recorded (observed during the write, so the topic is never rescanned).  Kafka: the
     explicit ``partition`` column routes records the same way.
     """
     cols = records.columns
@@ -94,9 +105,17 @@ def publish(
             .save()
         )
         return
-    base = _next_offset(keyed.sparkSession, path)
+    spark = keyed.sparkSession
+    base = _next_offset(spark, path)
     out = keyed.withColumn("offset", F.monotonically_increasing_id() + F.lit(base))
+    seen = Observation("published")
+    out = out.observe(seen, F.max("offset").alias("top"), F.count(F.lit(1)).alias("records"))
     out.write.mode("append").partitionBy("partition").format(fmt).save(path)
+    top = seen.get.get("top")
+    if top is not None:
+        spark.createDataFrame([(int(top) + 1,)], "next_offset BIGINT").write.mode("append").parquet(
+            _marks_path(path)
+        )
 
 
 def read_topic(spark: SparkSession, path: str, fmt: str = "parquet",

@@ -163,3 +163,17 @@ def test_stream_freshness_accounts_for_every_ping(spark, data_dir):
     assert sum(r.pings for r in stats) == pings
     for r in stats:
         assert r.min_lag_seconds <= r.avg_lag_seconds <= r.max_lag_seconds
+
+
+def test_folder_topic_offsets_stay_unique_across_publishes(spark, data_dir, tmp_path):
+    from netpulse.sources.topic import publish, read_topic
+
+    topic = str(tmp_path / "topic")
+    encoded = rec.record_encode(read_table(spark, data_dir, "probe_results"))
+    publish(encoded, topic)
+    first_top = read_topic(spark, topic).agg(F.max("offset")).first()[0]
+    publish(encoded, topic)
+    records = read_topic(spark, topic)
+    assert records.count() == 2 * encoded.count()
+    assert records.select("partition", "offset").distinct().count() == records.count()
+    assert records.where(F.col("offset") > first_top).count() == encoded.count()
