@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from netpulse.operators import gold
 from netpulse.operators.gold import PARTIAL_COLUMNS
-from netpulse.schemas import FACT_COLUMNS, FACT_KEY, SILVER_COLUMNS, SILVER_SCHEMA
+from netpulse.schemas import (
+    DIM_DATETIME_SCHEMA,
+    DIM_DESTINATION_SCHEMA,
+    DIM_PROBE_SCHEMA,
+    FACT_COLUMNS,
+    FACT_KEY,
+    SILVER_COLUMNS,
+    SILVER_SCHEMA,
+)
+from netpulse.sources.tables import typed_casts
 
 DIM_PROBE = "gold_dim_probe"
 DIM_DESTINATION = "gold_dim_destination"
@@ -78,9 +87,13 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> Data
     Each table is a full overwrite, so running the refresh again over the
     same silver leaves the same tables.
     """
-    gold.dim_probe(silver).write.mode("overwrite").parquet(gold_path(gold_root, DIM_PROBE))
-    gold.dim_destination(silver).write.mode("overwrite").parquet(gold_path(gold_root, DIM_DESTINATION))
-    gold.dim_datetime(silver).write.mode("overwrite").parquet(gold_path(gold_root, DIM_DATETIME))
+    dims = [
+        (DIM_PROBE, gold.dim_probe(silver), DIM_PROBE_SCHEMA),
+        (DIM_DESTINATION, gold.dim_destination(silver), DIM_DESTINATION_SCHEMA),
+        (DIM_DATETIME, gold.dim_datetime(silver), DIM_DATETIME_SCHEMA),
+    ]
+    for name, rows, schema in dims:
+        typed_casts(rows, schema).write.mode("overwrite").parquet(gold_path(gold_root, name))
     write_fact(stored_fact_rows(gold.fact_partials(silver)), gold_path(gold_root, FACT))
     return gold_row_counts(spark, gold_root)
 

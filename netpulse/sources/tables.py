@@ -75,3 +75,18 @@ def table_location(spark: SparkSession, table: str) -> str:
     """Storage location of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"]
+
+
+def typed_casts(df: DataFrame, schema: StructType) -> DataFrame:
+    """Select ``schema``'s columns by name, each cast to its declared type."""
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def table_batch_sink(df: DataFrame, table: str, overwrite: bool = False) -> None:
+    """Insert a batch into a catalog table.
+
+    ``insertInto`` matches columns by position, so the rows are first put in
+    the table's declared column order and types by name.
+    """
+    target = df.sparkSession.table(table).schema
+    typed_casts(df, target).write.insertInto(table, overwrite=overwrite)

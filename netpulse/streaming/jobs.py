@@ -47,8 +47,9 @@ def start_bronze_stream(
     """Continuous ingest: topic records -> tolerant decode -> append to bronze.
 
     With ``quarantine_path``, a second query writes the skipped records with
-    their reason, so bad input is kept aside rather than lost.  Returns the
-    started queries.
+    their reason, so bad input is kept aside rather than lost.  It reads and
+    parses the topic a second time, so it is opt-in.  Returns the started
+    queries.
     """
     records = stream_topic(spark, topic_path, topic_schema, topic_format, kafka_options)
     queries = []

@@ -177,3 +177,19 @@ def test_folder_topic_offsets_stay_unique_across_publishes(spark, data_dir, tmp_
     assert records.count() == 2 * encoded.count()
     assert records.select("partition", "offset").distinct().count() == records.count()
     assert records.where(F.col("offset") > first_top).count() == encoded.count()
+
+
+def test_table_reset_and_batch_insert(spark, data_dir, tmp_path):
+    from netpulse.schemas import BRONZE_SCHEMA
+    from netpulse.sources.tables import namespace_setup, table_batch_sink, table_reset
+
+    namespace_setup(spark, "netpulse_sink_test", location=str(tmp_path / "db"))
+    table = "netpulse_sink_test.bronze_measurements"
+    table_reset(spark, table, BRONZE_SCHEMA, str(tmp_path / "t1"))
+    raw = read_table(spark, data_dir, "probe_results")
+    shuffled_columns = raw.select(*reversed(raw.columns))
+    table_batch_sink(shuffled_columns, table)
+    assert bag(spark.table(table)) == bag(raw)
+    table_reset(spark, table, BRONZE_SCHEMA, str(tmp_path / "t2"))
+    assert spark.table(table).count() == 0
+    assert spark.table(table).schema == BRONZE_SCHEMA
