@@ -168,6 +168,11 @@ def hourly_network_quality(silver: DataFrame) -> DataFrame:
     )
 
 
+def ip_version_daily_quality(silver: DataFrame) -> DataFrame:
+    """Quality per UTC day and IP version, to compare IPv4 and IPv6 reachability."""
+    return quality_by(silver, ["event_date", "ip_version"])
+
+
 def dim_probe(silver: DataFrame) -> DataFrame:
     """Distinct (prb_id, src_addr, fw, mver); NULL is a value; ids are not unique."""
     return silver.select("prb_id", "src_addr", "fw", "mver").distinct()
@@ -407,3 +412,10 @@ FACT_WITH_LATE_ROWS_SQL = FACT_NETWORK_QUALITY_SQL.replace(
     "FROM probe_results",
     "FROM (SELECT * FROM probe_results UNION ALL SELECT * FROM late_results)",
 )
+
+IP_VERSION_DAILY_QUALITY_SQL = f"""
+SELECT event_date, ip_version,
+{_MEASURES_SQL}
+FROM ({_SILVER}) s WHERE {_COMPLETE}
+GROUP BY 1, 2
+"""

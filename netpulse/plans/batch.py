@@ -44,6 +44,10 @@ def daily_network_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.daily_network_quality(silver_rows(spark, data_dir))
 
 
+def ip_version_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.ip_version_daily_quality(silver_rows(spark, data_dir))
+
+
 def hourly_network_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.hourly_network_quality(silver_rows(spark, data_dir))
 

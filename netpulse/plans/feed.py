@@ -60,3 +60,7 @@ def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_event_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.record_event_lag(_records(spark, data_dir))
 
+
+
+def rejected_record_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rec.rejected_record_reasons(_records(spark, data_dir))

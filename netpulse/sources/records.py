@@ -134,6 +134,15 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return keep_rows(c, F.col("reason").isNotNull(), [F.col("partition"), F.col("offset"), F.col("reason")])
 
 
+def rejected_record_reasons(records: DataFrame) -> DataFrame:
+    """Skipped records per topic partition and reason, to watch input quality per partition."""
+    return (
+        rejected_records(records)
+        .groupBy("partition", "reason")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+
+
 def record_key(prb_id: Column) -> Column:
     """Key of an encoded raw row: the probe id's digits, or 'unknown' when NULL."""
     return F.coalesce(prb_id.cast("string"), F.lit(NULL_PROBE_KEY))

@@ -16,6 +16,7 @@ CASES = [
     (batch.fact_network_quality, gold.FACT_NETWORK_QUALITY_SQL),
     (batch.daily_network_quality, gold.DAILY_NETWORK_QUALITY_SQL),
     (batch.hourly_network_quality, gold.HOURLY_NETWORK_QUALITY_SQL),
+    (batch.ip_version_daily_quality, gold.IP_VERSION_DAILY_QUALITY_SQL),
     (batch.dim_probe, gold.DIM_PROBE_SQL),
     (batch.dim_destination, gold.DIM_DESTINATION_SQL),
     (batch.dim_datetime, gold.DIM_DATETIME_SQL),

@@ -136,3 +136,15 @@ def test_record_encode_round_trip(spark, data_root):
         return tuple(None if isinstance(v, float) and math.isnan(v) else v for v in row)
 
     assert Counter(clean(r) for r in decoded) == Counter(clean(r) for r in bronze.collect())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rejected_record_reasons_count_every_skip(spark, data_root, folder):
+    records = read_table(spark, f"{data_root}/{folder}", "topic_records")
+    expected = Counter()
+    for r in records.select("partition", "value").collect():
+        reason, _ = jsonref.record_value(r.value)
+        if reason:
+            expected[(r.partition, reason)] += 1
+    got = {(r.partition, r.reason): r.records for r in rec.rejected_record_reasons(records).collect()}
+    assert got == dict(expected)
