@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netpulse.functions import date_parts, datetime_key, day_period
@@ -272,6 +272,40 @@ def outage_hours(fact: DataFrame) -> DataFrame:
     ).select("datetime_key", "prb_id", "dst_addr", "failed_measurements", "total_measurements")
 
 
+def outage_streaks(silver: DataFrame) -> DataFrame:
+    """Runs of consecutive outage hours per probe and destination.
+
+    An outage hour is a fact group with no success and at least one failure.
+    Consecutive hours share ``hour index - row number`` within their
+    probe-destination pair (gaps and islands).  The window runs over fact
+    rows, at most one per hour per pair, so its partitions stay bounded by
+    the span in hours however many results a hot probe sends.
+    """
+    keys = ["event_date", "event_hour", "prb_id", "dst_addr"]
+    hourly = quality_by(silver, keys).where(
+        (F.col("successful_measurements") == 0) & (F.col("failed_measurements") >= 1)
+    )
+    hour_index = F.unix_date(F.to_date("event_date")).cast("bigint") * 24 + F.col("event_hour")
+    pair = Window.partitionBy("prb_id", "dst_addr").orderBy("_hour")
+    islands = hourly.withColumn("_hour", hour_index).withColumn(
+        "_island", F.col("_hour") - F.row_number().over(pair)
+    )
+    runs = islands.groupBy("prb_id", "dst_addr", "_island").agg(
+        F.min(F.struct("_hour", "event_date", "event_hour")).alias("first"),
+        F.max(F.struct("_hour", "event_date", "event_hour")).alias("last"),
+        F.count(F.lit(1)).alias("hours"),
+        F.sum("failed_measurements").alias("failed_measurements"),
+    )
+    return runs.select(
+        "prb_id",
+        "dst_addr",
+        datetime_key("first.event_date", "first.event_hour").alias("start_key"),
+        datetime_key("last.event_date", "last.event_hour").alias("end_key"),
+        "hours",
+        "failed_measurements",
+    )
+
+
 def fact_excluded_rows(silver: DataFrame) -> DataFrame:
     """Silver rows the fact leaves out, per missing key part, plus 'any'."""
     no_dst = F.col("dst_addr").isNull()
@@ -419,3 +453,24 @@ SELECT event_date, ip_version,
 FROM ({_SILVER}) s WHERE {_COMPLETE}
 GROUP BY 1, 2
 """
+
+OUTAGE_STREAKS_SQL = f"""
+WITH h AS (
+  SELECT event_date, event_hour, prb_id, dst_addr,
+    CAST(SUM(is_success) AS BIGINT) AS succ, CAST(SUM(is_failed) AS BIGINT) AS fail
+  FROM ({_SILVER}) s WHERE {_COMPLETE}
+  GROUP BY 1, 2, 3, 4
+), o AS (
+  SELECT *, (date_diff('day', DATE '1970-01-01', CAST(event_date AS DATE)) * 24 + event_hour)
+    - ROW_NUMBER() OVER (PARTITION BY prb_id, dst_addr
+        ORDER BY date_diff('day', DATE '1970-01-01', CAST(event_date AS DATE)) * 24 + event_hour)
+    AS island,
+    date_diff('day', DATE '1970-01-01', CAST(event_date AS DATE)) * 24 + event_hour AS hour_index
+  FROM h WHERE succ = 0 AND fail >= 1
+)
+SELECT prb_id, dst_addr,
+  arg_min(event_date || '-' || CAST(event_hour AS VARCHAR), hour_index) AS start_key,
+  arg_max(event_date || '-' || CAST(event_hour AS VARCHAR), hour_index) AS end_key,
+  CAST(COUNT(*) AS BIGINT) AS hours, CAST(SUM(fail) AS BIGINT) AS failed_measurements
+FROM o GROUP BY prb_id, dst_addr, island
+"""

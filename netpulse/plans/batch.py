@@ -72,6 +72,10 @@ def outage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.outage_hours(gold.fact_network_quality(silver_rows(spark, data_dir)))
 
 
+def outage_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.outage_streaks(silver_rows(spark, data_dir))
+
+
 def fact_excluded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.fact_excluded_rows(silver_rows(spark, data_dir))
 

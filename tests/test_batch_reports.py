@@ -24,6 +24,7 @@ CASES = [
     (batch.fact_dim_orphans, gold.FACT_DIM_ORPHANS_SQL),
     (batch.probe_multi_rows, gold.PROBE_MULTI_ROWS_SQL),
     (batch.outage_hours, gold.OUTAGE_HOURS_SQL),
+    (batch.outage_streaks, gold.OUTAGE_STREAKS_SQL),
     (batch.fact_excluded_rows, gold.FACT_EXCLUDED_ROWS_SQL),
     (batch.probe_availability, analytics.PROBE_AVAILABILITY_SQL),
     (batch.least_available_destinations, analytics.LEAST_AVAILABLE_DESTINATIONS_SQL),
