@@ -63,8 +63,14 @@ def stored_fact_rows(partials: DataFrame) -> DataFrame:
 
 
 def write_fact(rows: DataFrame, path: str, only_touched_dates: bool = False) -> None:
-    """Write stored fact rows; with ``only_touched_dates`` replace just the dates present."""
-    writer = rows.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
+    """Write stored fact rows; with ``only_touched_dates`` replace just the dates present.
+
+    Rows are hashed on the hour key first, so each hour lands in one file
+    instead of one file per task and date.  This cannot skew: an hour holds
+    at most one row per probe-destination pair, however many results a hot
+    probe sends.
+    """
+    writer = rows.repartition("datetime_key").write.mode("overwrite").partitionBy(PARTITION_COLUMN)
     if only_touched_dates:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:
