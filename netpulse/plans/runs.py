@@ -9,6 +9,8 @@ never interfere and nothing is deleted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +26,14 @@ from netpulse.plans.gold_tables import (
     stored_fact_rows,
     write_fact,
 )
+from netpulse.schemas import BRONZE_SCHEMA
 from netpulse.session import run_dir
 from netpulse.sources import frames as fr
 from netpulse.sources import records as rec
-from netpulse.sources.tables import read_table, stream_glob, table_path
+from netpulse.sources.tables import namespace_setup, read_table, stream_glob, table_path, table_reset
 from netpulse.sources.topic import header, header_value, publish, read_topic, stream_topic
 from netpulse.streaming.fact import start_fact_stream
+from netpulse.streaming.freshness import read_freshness, start_freshness_stream
 from netpulse.streaming.jobs import (
     AVAILABLE_NOW,
     await_all,
@@ -240,20 +244,20 @@ def layer_row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(count("silver", s))
         .unionByName(count("fact_input", gold.complete_key_filter(s)))
         .unionByName(
-            fact.agg(F.coalesce(F.sum("total_measurements"), F.lit(0)).cast("bigint").alias("row_count")).select(
-                F.lit("fact_total").alias("layer"), "row_count"
-            )
+            fact.agg(F.coalesce(F.sum("total_measurements"), F.lit(0)).cast("bigint").alias("row_count"))
+            .select(F.lit("fact_total").alias("layer"), "row_count")
         )
         .unionByName(count("fact_rows", fact))
     )
 
 
 def submit_bronze(spark: SparkSession, topic_path: str, table: str, run: str, generation: int) -> None:
-    """Submit the bronze job as a full replay: recreate the table empty, fresh checkpoint,
-    read the topic from the earliest offset."""
-    from netpulse.schemas import BRONZE_SCHEMA
-    from netpulse.sources.tables import table_reset
+    """Submit the bronze job as a full replay.
 
+    The table is recreated empty with its declared schema at a new location,
+    the job gets a fresh checkpoint, and the topic is read from the earliest
+    offset, so a resubmission rebuilds bronze instead of doubling it.
+    """
     location = table_reset(spark, table, BRONZE_SCHEMA, f"{run}/tables/{table}/gen-{generation}")
     ingest_bronze(spark, topic_path, location, f"{run}/checkpoints/{table}/gen-{generation}")
     spark.catalog.refreshTable(table)
@@ -261,10 +265,6 @@ def submit_bronze(spark: SparkSession, topic_path: str, table: str, run: str, ge
 
 def bronze_replay_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submit the replaying bronze job twice; the table holds each record's row once."""
-    import uuid
-
-    from netpulse.sources.tables import namespace_setup
-
     run = run_dir(spark, "bronze-replay")
     database = f"measurements_{uuid.uuid4().hex[:8]}"
     namespace_setup(spark, database, location=f"{run}/warehouse")
@@ -276,8 +276,6 @@ def bronze_replay_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per silver micro-batch: pings made visible and their lag behind the topic."""
-    from netpulse.streaming.freshness import read_freshness, start_freshness_stream
-
     run = run_dir(spark, "freshness")
     q = start_freshness_stream(
         spark, given_topic(data_dir), f"{run}/silver", f"{run}/freshness", f"{run}/checkpoints",

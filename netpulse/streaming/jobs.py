@@ -43,6 +43,7 @@ def start_bronze_stream(
     quarantine_path: str | None = None,
     topic_schema=None,
     sink_format: str = "parquet",
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Continuous ingest: topic records -> tolerant decode -> append to bronze.
 
@@ -50,8 +51,14 @@ def start_bronze_stream(
     their reason, so bad input is kept aside rather than lost.  It reads and
     parses the topic a second time, so it is opt-in.  Returns the started
     queries.
+
+    ``max_files_per_trigger`` (folder topic) or ``maxOffsetsPerTrigger`` in
+    ``kafka_options`` bound each micro-batch, so a backfill over a long
+    topic runs as many moderate batches instead of one huge one.
     """
-    records = stream_topic(spark, topic_path, topic_schema, topic_format, kafka_options)
+    records = stream_topic(
+        spark, topic_path, topic_schema, topic_format, kafka_options, max_files_per_trigger
+    )
     queries = []
     bronze = bronze_from_records(records)
     writer = (
