@@ -20,9 +20,11 @@ from netpulse.schemas import (
     DIM_DESTINATION_SCHEMA,
     DIM_PROBE_SCHEMA,
     FACT_COLUMNS,
+    FACT_DDL,
     FACT_KEY,
     SILVER_COLUMNS,
     SILVER_SCHEMA,
+    struct,
 )
 from netpulse.sources.tables import typed_casts
 
@@ -34,6 +36,18 @@ GOLD_TABLES = [DIM_PROBE, DIM_DESTINATION, DIM_DATETIME, FACT]
 
 PARTITION_COLUMN = "event_date"
 STORED_FACT_COLUMNS = FACT_COLUMNS + PARTIAL_COLUMNS + [PARTITION_COLUMN]
+# Declared schema of the stored fact: published columns, additive partials, date.
+STORED_FACT_SCHEMA = struct(
+    FACT_DDL
+    + ", n BIGINT, succ BIGINT, fail BIGINT, lat_sum DOUBLE, lat_n BIGINT, lat_min DOUBLE, "
+    "lat_max DOUBLE, loss_sum DOUBLE, loss_n BIGINT, size_sum BIGINT, size_n BIGINT, event_date STRING"
+)
+TABLE_SCHEMAS = {
+    DIM_PROBE: DIM_PROBE_SCHEMA,
+    DIM_DESTINATION: DIM_DESTINATION_SCHEMA,
+    DIM_DATETIME: DIM_DATETIME_SCHEMA,
+    FACT: STORED_FACT_SCHEMA,
+}
 
 
 def gold_path(root: str, table: str) -> str:
@@ -79,12 +93,20 @@ def write_fact(rows: DataFrame, path: str, only_touched_dates: bool = False) ->
 
 
 def read_fact_storage(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STORED_FACT_COLUMNS)
+    """The stored fact with its partials; an existing but empty table reads as empty."""
+    return spark.read.schema(STORED_FACT_SCHEMA).parquet(path).select(*STORED_FACT_COLUMNS)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """The published fact (13 columns in declared order)."""
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return read_fact_storage(spark, path).select(*FACT_COLUMNS)
+
+
+def read_gold(spark: SparkSession, gold_root: str, table: str) -> DataFrame:
+    """A stored gold table by name, read with its declared schema."""
+    if table == FACT:
+        return read_fact(spark, gold_path(gold_root, FACT))
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(gold_path(gold_root, table))
 
 
 def refresh_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> DataFrame:
@@ -108,7 +130,7 @@ def gold_row_counts(spark: SparkSession, gold_root: str) -> DataFrame:
     """(table_name, row_count) of the four gold tables, read back from storage."""
     counts = None
     for name in GOLD_TABLES:
-        c = spark.read.parquet(gold_path(gold_root, name)).agg(F.count(F.lit(1)).alias("row_count"))
+        c = read_gold(spark, gold_root, name).agg(F.count(F.lit(1)).alias("row_count"))
         c = c.select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
