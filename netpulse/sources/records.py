@@ -60,11 +60,20 @@ def classify_records(records: DataFrame) -> DataFrame:
     return p.withColumn("reason", reason)
 
 
+# The 23 payload members as one struct of VARIANTs, matched by exact name.
+_MEMBERS_TYPE = "struct<" + ",".join(f"`{feed_name(f.name)}`:variant" for f in BRONZE_SCHEMA.fields) + ">"
+
+
 def _with_fields(classified: DataFrame) -> DataFrame:
-    """Add each raw field's member (``_v_<name>``) and its JSON kind (``_k_<name>``)."""
-    root = F.col("_root")
-    members = classified.select(
-        "*", *[member(root, feed_name(f.name)).alias(_v(f.name)) for f in BRONZE_SCHEMA.fields]
+    """Add each raw field's member (``_v_<name>``) and its JSON kind (``_k_<name>``).
+
+    One cast of the object to a struct of 23 VARIANT fields looks every
+    member up in a single pass, much cheaper than 23 separate path lookups.
+    """
+    with_struct = classified.withColumn("_members", F.try_variant_get(F.col("_root"), "$", _MEMBERS_TYPE))
+    members = with_struct.select(
+        "*",
+        *[F.col("_members").getField(feed_name(f.name)).alias(_v(f.name)) for f in BRONZE_SCHEMA.fields],
     )
     return members.select(
         "*", *[kind(F.col(_v(f.name))).alias(_k(f.name)) for f in BRONZE_SCHEMA.fields]

@@ -35,16 +35,9 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(scope="session")
-def sf001(data_root) -> str:
-    return os.path.join(data_root, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001(data_root) -> str:
-    return os.path.join(data_root, "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd_dir(data_root) -> str:
-    return os.path.join(data_root, "odd")
+def folder_or_skip(data_root: str, folder: str) -> str:
+    """Path of a data folder under TEST_DATA_DIR; skips the test when it is absent."""
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} folder under TEST_DATA_DIR")
+    return path

@@ -7,6 +7,7 @@ import pytest
 from netpulse.operators import analytics, gold, profiling, silver
 from netpulse.plans import batch
 from tests.compare import assert_same
+from tests.conftest import folder_or_skip
 
 CASES = [
     (batch.silver_rows, silver.SILVER_PING_SQL),
@@ -47,5 +48,5 @@ CASES = [
 @pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_report_matches_sql(spark, data_root, report, sql, folder):
-    data_dir = f"{data_root}/{folder}"
+    data_dir = folder_or_skip(data_root, folder)
     assert_same(report(spark, data_dir), sql, data_dir)

@@ -13,6 +13,7 @@ from netpulse.sources import frames as fr
 from netpulse.sources import records as rec
 from netpulse.sources.tables import read_table
 from tests import jsonref
+from tests.conftest import folder_or_skip
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -23,7 +24,7 @@ def _norm(row):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_frames_match_python_rules(spark, data_root, folder):
-    frames = read_table(spark, f"{data_root}/{folder}", "feed_frames")
+    frames = read_table(spark, folder_or_skip(data_root, folder), "feed_frames")
     raw = {r.frame_seq: r.frame for r in frames.collect()}
     classified = {r.frame_seq: r.reason for r in fr.rejected_frames(frames).collect()}
     kept = {r.frame_seq: r for r in fr.envelope_unwrap(frames).collect()}
@@ -45,7 +46,7 @@ def test_frames_match_python_rules(spark, data_root, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_frame_type_counts_sum_to_kept(spark, data_root, folder):
-    frames = read_table(spark, f"{data_root}/{folder}", "feed_frames")
+    frames = read_table(spark, folder_or_skip(data_root, folder), "feed_frames")
     counts = {r.event_type: r.frames for r in fr.frame_type_counts(frames).collect()}
     expected = Counter()
     for r in frames.collect():
@@ -57,7 +58,7 @@ def test_frame_type_counts_sum_to_kept(spark, data_root, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_records_match_python_rules(spark, data_root, folder):
-    records = read_table(spark, f"{data_root}/{folder}", "topic_records")
+    records = read_table(spark, folder_or_skip(data_root, folder), "topic_records")
     raw = records.select("partition", "offset", "value").collect()
     rejected = {(r.partition, r.offset): r.reason for r in rec.rejected_records(records).collect()}
     tolerant = {(r[0], r[1]): _norm(r[2:]) for r in rec.decode_tolerant(records).collect()}
@@ -122,7 +123,7 @@ def test_hand_written_record_values(spark):
 
 
 def test_record_encode_round_trip(spark, data_root):
-    bronze = read_table(spark, f"{data_root}/odd", "probe_results")
+    bronze = read_table(spark, folder_or_skip(data_root, "odd"), "probe_results")
     encoded = rec.record_encode(bronze)
     as_records = encoded.select(
         F.lit(0).alias("partition"),
@@ -140,7 +141,7 @@ def test_record_encode_round_trip(spark, data_root):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_rejected_record_reasons_count_every_skip(spark, data_root, folder):
-    records = read_table(spark, f"{data_root}/{folder}", "topic_records")
+    records = read_table(spark, folder_or_skip(data_root, folder), "topic_records")
     expected = Counter()
     for r in records.select("partition", "value").collect():
         reason, _ = jsonref.record_value(r.value)
