@@ -26,6 +26,7 @@ from netpulse.schemas import (
     SILVER_SCHEMA,
     struct,
 )
+from netpulse.session import scratch_root
 from netpulse.sources.tables import typed_casts
 
 DIM_PROBE = "gold_dim_probe"
@@ -146,6 +147,7 @@ def merge_into_fact(spark: SparkSession, fact_path: str, new_silver: DataFrame)
     touch keep their values.
     """
     keys = [*FACT_KEY, PARTITION_COLUMN]
+    scratch_root(spark)
     incoming = gold.fact_partials(new_silver).checkpoint()
     try:
         stored = read_fact_storage(spark, fact_path)

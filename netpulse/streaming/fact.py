@@ -24,6 +24,7 @@ from netpulse.plans.gold_tables import (
     write_fact,
 )
 from netpulse.schemas import BRONZE_SCHEMA, FACT_KEY
+from netpulse.session import scratch_root
 from netpulse.sources.tables import read_stream
 from netpulse.streaming.jobs import DEFAULT_TRIGGER, with_trigger
 
@@ -55,6 +56,7 @@ def start_fact_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the streaming fact over a folder (or glob) of raw-layer files."""
+    scratch_root(spark)
     raw = read_stream(spark, raw_path, BRONZE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     partials = gold.fact_partials(refine(raw, tz))
     writer = (

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from netpulse.operators.silver import ping_filter, silver_project
 from netpulse.schemas import SILVER_COLUMNS
+from netpulse.session import scratch_root
 from netpulse.sources.records import decode_tolerant
 from netpulse.sources.topic import stream_topic
 from netpulse.streaming.jobs import DEFAULT_TRIGGER, with_trigger
@@ -62,6 +63,7 @@ def start_freshness_stream(
     tz: str = "UTC",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    scratch_root(spark)
     records = stream_topic(spark, topic_path, max_files_per_trigger=max_files_per_trigger)
     writer = records.writeStream.foreachBatch(_commit(spark, silver_path, stats_path, tz)).option(
         "checkpointLocation", f"{checkpoint}/freshness"
