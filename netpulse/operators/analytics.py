@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from netpulse.functions.timefns import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 from netpulse.operators.silver import SILVER_PING_SQL as _SILVER
 from netpulse.schemas import BRONZE_COLUMNS
 
@@ -183,6 +184,44 @@ def measurement_activity(bronze: DataFrame) -> DataFrame:
     )
 
 
+def probe_time_quality(bronze: DataFrame) -> DataFrame:
+    """Per probe: how far its result times can be trusted.
+
+    ``unsynced`` counts results whose clock was never synchronised
+    (``lts = -1``), ``zero_time`` results stamped 0, and ``out_of_range``
+    results whose time cannot be a date in years 1-9999 (typically
+    milliseconds sent as seconds).  ``suspect_share`` is the share of the
+    probe's results with any of the three.
+    """
+    ts = F.col("event_timestamp")
+    unsynced = F.col("lts") == -1
+    zero = ts == 0
+    out_of_range = ~ts.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
+
+    def flag(c):
+        return F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
+
+    agg = (
+        bronze.where(F.col("prb_id").isNotNull())
+        .groupBy("prb_id")
+        .agg(
+            F.count(_one()).alias("results"),
+            flag(unsynced).alias("unsynced"),
+            flag(zero).alias("zero_time"),
+            flag(out_of_range).alias("out_of_range"),
+            flag(unsynced | zero | out_of_range).alias("_suspect"),
+        )
+    )
+    return agg.select(
+        "prb_id",
+        "results",
+        "unsynced",
+        "zero_time",
+        "out_of_range",
+        (F.col("_suspect").cast("double") / F.col("results")).alias("suspect_share"),
+    )
+
+
 def firmware_quality(silver: DataFrame) -> DataFrame:
     """Ping outcomes and latency per firmware version (NULL is a version of its own)."""
     return (
@@ -260,3 +299,15 @@ SELECT fw, CAST(COUNT(*) AS BIGINT) AS results,
   AVG(avg_latency_ms) AS avg_latency_ms, AVG(packet_loss) AS avg_packet_loss
 FROM ({_SILVER}) s GROUP BY fw
 """
+
+PROBE_TIME_QUALITY_SQL = """
+SELECT prb_id, CAST(COUNT(*) AS BIGINT) AS results,
+  CAST(COUNT(*) FILTER (WHERE lts = -1) AS BIGINT) AS unsynced,
+  CAST(COUNT(*) FILTER (WHERE event_timestamp = 0) AS BIGINT) AS zero_time,
+  CAST(COUNT(*) FILTER (WHERE NOT (event_timestamp BETWEEN -62135596800 AND 253402300799)) AS BIGINT)
+    AS out_of_range,
+  CAST(COUNT(*) FILTER (WHERE lts = -1 OR event_timestamp = 0
+    OR NOT (event_timestamp BETWEEN -62135596800 AND 253402300799)) AS DOUBLE) / COUNT(*)
+    AS suspect_share
+FROM probe_results WHERE prb_id IS NOT NULL GROUP BY prb_id
+"""

@@ -128,6 +128,10 @@ def measurement_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.measurement_activity(raw(spark, data_dir))
 
 
+def probe_time_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.probe_time_quality(raw(spark, data_dir))
+
+
 def firmware_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.firmware_quality(silver_rows(spark, data_dir))
 

@@ -267,11 +267,15 @@ def bronze_replay_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submit the replaying bronze job twice; the table holds each record's row once."""
     run = run_dir(spark, "bronze-replay")
     database = f"measurements_{uuid.uuid4().hex[:8]}"
+    previous = spark.catalog.currentDatabase()
     namespace_setup(spark, database, location=f"{run}/warehouse")
-    table = f"{database}.bronze_measurements"
-    submit_bronze(spark, given_topic(data_dir), table, run, 1)
-    submit_bronze(spark, given_topic(data_dir), table, run, 2)
-    return spark.table(table)
+    try:
+        table = f"{database}.bronze_measurements"
+        submit_bronze(spark, given_topic(data_dir), table, run, 1)
+        submit_bronze(spark, given_topic(data_dir), table, run, 2)
+        return spark.table(table)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
 
 
 def stream_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ CASES = [
     (batch.repeated_results, analytics.REPEATED_RESULTS_SQL),
     (batch.measurement_activity, analytics.MEASUREMENT_ACTIVITY_SQL),
     (batch.firmware_quality, analytics.FIRMWARE_QUALITY_SQL),
+    (batch.probe_time_quality, analytics.PROBE_TIME_QUALITY_SQL),
     (batch.preview_rows, profiling.PREVIEW_ROWS_SQL),
     (batch.column_list, profiling.COLUMN_LIST_SQL),
     (batch.type_value_counts, profiling.TYPE_VALUE_COUNTS_SQL),
