@@ -3,7 +3,7 @@
 ``try_parse_json`` validates JSON with a strict parser (no single quotes, no
 NaN, no leading zeros, no trailing commas) but, like most streaming parsers,
 stops after the first complete value, so ``{"a":1} junk`` would pass.  To
-reject trailing text in the same single parse, :func:`strict_json` wraps the
+reject trailing text in the same single parse, :func:`with_strict_json` wraps the
 text as ``[<text>,<seal>]`` where the seal is a 64-bit hash of the text
 itself, and accepts it only if the parse yields exactly two elements whose
 second is that seal.  Trailing text after the first value either breaks the
@@ -25,23 +25,12 @@ def utf8_text(raw: Column) -> Column:
     return F.try_validate_utf8(raw.cast("string"))
 
 
-def strict_json(text: Column) -> Column:
-    """VARIANT of ``text`` if it is exactly one strict JSON value (RFC 8259), else NULL.
+def with_strict_json(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add column ``name``: the VARIANT of ``text`` if it is exactly one strict JSON
+    value (RFC 8259), else NULL.
 
     Surrounding JSON whitespace is allowed; anything else after the value is
     not.  Objects with a repeated member name are rejected by Spark's parser.
-    """
-    seal = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    exact = (
-        F.try_variant_get(wrapped, "$[1]", "bigint") == seal
-    ) & F.variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(exact, F.variant_get(wrapped, "$[0]", "variant"))
-
-
-def with_strict_json(df: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add column ``name``: the VARIANT of ``text`` under :func:`strict_json`'s rule.
-
     Built in stacked projections (text, seal, parse, root), each referenced
     by name, so the optimizer keeps one parse per row instead of inlining the
     parse into every place that uses its result.

@@ -129,11 +129,6 @@ def fact_partials(silver: DataFrame) -> DataFrame:
     return quality_partials(keyed, ["datetime_key", "prb_id", "dst_addr", "event_date"])
 
 
-def fact_from_partials(partials: DataFrame) -> DataFrame:
-    """Fact rows (13 columns, declared order) from fact-grain partials."""
-    return finalize_quality(partials, ["datetime_key", "prb_id", "dst_addr"])
-
-
 def fact_network_quality(silver: DataFrame) -> DataFrame:
     """Hourly quality per (datetime_key, prb_id, dst_addr) over complete-key silver rows.
 

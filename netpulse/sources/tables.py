@@ -71,12 +71,6 @@ def table_reset(spark: SparkSession, table: str, schema: StructType, location: s
     return location
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    """Storage location of a catalog table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"]
-
-
 def typed_casts(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``schema``'s columns by name, each cast to its declared type."""
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
