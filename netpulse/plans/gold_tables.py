@@ -72,6 +72,24 @@ def pinned_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     )
 
 
+# Most dates a merge lists explicitly for partition pruning (a few decades of days).
+MAX_PRUNED_DATES = 20000
+
+
+def touched_partitions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored fact rows of the dates present in ``changes``, reading only those dates.
+
+    The distinct dates of a batch of changes are few (bounded by calendar
+    days), so they are fetched and applied as a static partition filter,
+    which prunes the scan to the touched date folders.  Should a batch ever
+    span more dates than that, a semi-join keeps the result exact.
+    """
+    dates = [r[0] for r in changes.select(PARTITION_COLUMN).distinct().limit(MAX_PRUNED_DATES + 1).collect()]
+    if len(dates) <= MAX_PRUNED_DATES:
+        return stored.where(F.col(PARTITION_COLUMN).isin(dates))
+    return stored.join(changes.select(PARTITION_COLUMN).distinct(), PARTITION_COLUMN, "left_semi")
+
+
 def stored_fact_rows(partials: DataFrame) -> DataFrame:
     """Fact rows for storage from fact-grain partials (keys, partials, event_date)."""
     return partials.select(*FACT_KEY, *gold.quality_measures(), *PARTIAL_COLUMNS, PARTITION_COLUMN)
@@ -141,8 +159,8 @@ def merge_into_fact(spark: SparkSession, fact_path: str, new_silver: DataFrame)
     """Merge new silver rows into the stored fact, rewriting only the dates they touch.
 
     Partials of the new rows are combined with the stored partials of the
-    touched dates (a semi-join on the partition column, so untouched dates
-    are pruned from the scan), the measures are recomputed from the sums,
+    touched dates (untouched dates are pruned from the scan), the measures
+    are recomputed from the sums,
     and only those date partitions are replaced.  Groups the new rows do not
     touch keep their values.
     """
@@ -154,7 +172,6 @@ def merge_into_fact(spark: SparkSession, fact_path: str, new_silver: DataFrame)
     except AnalysisException:
         write_fact(stored_fact_rows(incoming), fact_path, only_touched_dates=True)
         return
-    touched_dates = incoming.select(PARTITION_COLUMN).distinct()
-    current = stored.join(touched_dates, PARTITION_COLUMN, "left_semi")
+    current = touched_partitions(stored, incoming)
     merged = gold.merge_partials(current.select(*keys, *PARTIAL_COLUMNS).unionByName(incoming), keys)
     write_fact(stored_fact_rows(merged), fact_path, only_touched_dates=True)

@@ -18,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from netpulse.operators import gold
 from netpulse.operators.silver import refine
 from netpulse.plans.gold_tables import (
-    PARTITION_COLUMN,
     read_fact_storage,
     stored_fact_rows,
+    touched_partitions,
     write_fact,
 )
 from netpulse.schemas import BRONZE_SCHEMA, FACT_KEY
@@ -39,7 +39,7 @@ def _upsert(spark: SparkSession, fact_path: str):
         except AnalysisException:
             write_fact(changed, fact_path, only_touched_dates=True)
             return
-        touched = current.join(changed.select(PARTITION_COLUMN).distinct(), PARTITION_COLUMN, "left_semi")
+        touched = touched_partitions(current, changed)
         kept = touched.join(changed.select(*FACT_KEY), FACT_KEY, "left_anti")
         write_fact(kept.unionByName(changed), fact_path, only_touched_dates=True)
 
