@@ -27,7 +27,7 @@ def strict_loads(text):
     return json.loads(text, parse_constant=_no_constants, object_pairs_hook=_no_duplicates)
 
 
-def frame_verdict(frame):
+def frame_outcome(frame):
     try:
         v = strict_loads(frame)
     except ValueError:

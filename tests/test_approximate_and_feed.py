@@ -10,7 +10,7 @@ import pytest
 from netpulse.plans import batch, feed
 from netpulse.sources import records as rec
 from netpulse.sources.tables import read_table
-from tests import jsonref
+from tests import json_rules
 from tests.compare import assert_same
 
 
@@ -82,7 +82,7 @@ def test_key_payload_mismatch_matches_python(spark, data_dir):
     records = read_table(spark, data_dir, "topic_records")
     expected = set()
     for r in records.collect():
-        reason, obj = jsonref.record_value(r.value)
+        reason, obj = json_rules.record_value(r.value)
         if reason:
             continue
         if "prb_id" not in obj:
@@ -104,10 +104,10 @@ def test_record_event_lag_matches_python(spark, data_dir):
     records = read_table(spark, data_dir, "topic_records")
     expected = {}
     for r in records.collect():
-        reason, obj = jsonref.record_value(r.value)
+        reason, obj = json_rules.record_value(r.value)
         if reason:
             continue
-        ts = jsonref.tolerant_row(obj)[18]
+        ts = json_rules.tolerant_row(obj)[18]
         if ts is not None:
             expected[(r.partition, r.offset)] = r.timestamp.timestamp() - ts
     got = {(r.partition, r.offset): r.lag_seconds for r in feed.record_event_lag(spark, data_dir).collect()}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from netpulse.sources import frames as fr
 from netpulse.sources import records as rec
 from netpulse.sources.tables import read_table
-from tests import jsonref
+from tests import json_rules
 from tests.conftest import folder_or_skip
 
 FOLDERS = ["sf0.01", "odd"]
@@ -31,7 +31,7 @@ def test_frames_match_python_rules(spark, data_root, folder):
     keys = {r.frame_seq: r.key for r in fr.frame_keys(frames).collect()}
     assert len(classified) + len(kept) == len(raw)
     for seq, text in raw.items():
-        reason, parsed = jsonref.frame_verdict(text)
+        reason, parsed = json_rules.frame_outcome(text)
         if reason:
             assert classified.get(seq) == reason, (seq, text[:200])
             continue
@@ -39,7 +39,7 @@ def test_frames_match_python_rules(spark, data_root, folder):
         if isinstance(parsed[0], str):
             assert row.event_type == parsed[0]
         assert json.loads(row.payload) == parsed[1], seq
-        expected_key = jsonref.frame_key(parsed[1])
+        expected_key = json_rules.frame_key(parsed[1])
         if expected_key is not None:
             assert keys[seq] == expected_key, (seq, parsed[1].get("prb_id"))
 
@@ -50,7 +50,7 @@ def test_frame_type_counts_sum_to_kept(spark, data_root, folder):
     counts = {r.event_type: r.frames for r in fr.frame_type_counts(frames).collect()}
     expected = Counter()
     for r in frames.collect():
-        reason, parsed = jsonref.frame_verdict(r.frame)
+        reason, parsed = json_rules.frame_outcome(r.frame)
         if not reason:
             expected[parsed[0]] += 1
     assert counts == dict(expected)
@@ -66,12 +66,12 @@ def test_records_match_python_rules(spark, data_root, folder):
     assert len(rejected) + len(tolerant) == len(raw)
     for r in raw:
         k = (r.partition, r.offset)
-        reason, obj = jsonref.record_value(r.value)
+        reason, obj = json_rules.record_value(r.value)
         if reason:
             assert rejected.get(k) == reason, (k, bytes(r.value)[:100])
             continue
-        assert tolerant[k] == _norm(jsonref.tolerant_row(obj)), (k, obj)
-        srow = jsonref.strict_row(obj)
+        assert tolerant[k] == _norm(json_rules.tolerant_row(obj)), (k, obj)
+        srow = json_rules.strict_row(obj)
         if srow is None:
             assert k not in strict, (k, obj)
         else:
@@ -114,11 +114,11 @@ def test_hand_written_record_values(spark):
     )
     decoded = {r.offset: r.sent for r in rec.decode_tolerant(records).collect()}
     reasons = {r.offset: r.reason for r in rec.rejected_records(records).collect()}
-    for i, (_, sent, verdict) in enumerate(HAND_VALUES):
-        if verdict == "kept":
+    for i, (_, sent, outcome) in enumerate(HAND_VALUES):
+        if outcome == "kept":
             assert i in decoded and decoded[i] == sent, (i, HAND_VALUES[i])
         else:
-            assert reasons.get(i) == verdict, (i, HAND_VALUES[i])
+            assert reasons.get(i) == outcome, (i, HAND_VALUES[i])
     assert reasons[len(HAND_VALUES)] == "not_json"
 
 
@@ -144,7 +144,7 @@ def test_rejected_record_reasons_count_every_skip(spark, data_root, folder):
     records = read_table(spark, folder_or_skip(data_root, folder), "topic_records")
     expected = Counter()
     for r in records.select("partition", "value").collect():
-        reason, _ = jsonref.record_value(r.value)
+        reason, _ = json_rules.record_value(r.value)
         if reason:
             expected[(r.partition, reason)] += 1
     got = {(r.partition, r.reason): r.records for r in rec.rejected_record_reasons(records).collect()}
