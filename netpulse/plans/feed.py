@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netpulse.session import run_dir
 from netpulse.sources import frames as fr
 from netpulse.sources import records as rec
-from netpulse.sources.tables import read_table
+from netpulse.sources.tables import quarantine, read_table
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +24,10 @@ def envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed frames that unwrapping drops, with the reason."""
-    return fr.rejected_frames(_frames(spark, data_dir))
+    """Feed frames that unwrapping drops, with the reason, written to a quarantine table."""
+    return quarantine(
+        fr.rejected_frames(_frames(spark, data_dir)), f"{run_dir(spark, 'frame-quarantine')}/rejected"
+    )
 
 
 def probe_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +56,10 @@ def json_decode_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records tolerant decoding skips, with the reason."""
-    return rec.rejected_records(_records(spark, data_dir))
+    """Records tolerant decoding skips, with the reason, written to a quarantine table."""
+    return quarantine(
+        rec.rejected_records(_records(spark, data_dir)), f"{run_dir(spark, 'record-quarantine')}/rejected"
+    )
 
 
 def key_payload_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

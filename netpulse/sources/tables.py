@@ -84,3 +84,9 @@ def table_batch_sink(df: DataFrame, table: str, overwrite: bool = False) -> None
     """
     target = df.sparkSession.table(table).schema
     typed_casts(df, target).write.insertInto(table, overwrite=overwrite)
+
+
+def quarantine(rejected: DataFrame, path: str) -> DataFrame:
+    """Keep rejected input aside: append it to a quarantine table and return what is stored."""
+    rejected.write.mode("append").parquet(path)
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(path)
