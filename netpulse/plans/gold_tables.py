@@ -175,3 +175,17 @@ def merge_into_fact(spark: SparkSession, fact_path: str, new_silver: DataFrame)
     current = touched_partitions(stored, incoming)
     merged = gold.merge_partials(current.select(*keys, *PARTIAL_COLUMNS).unionByName(incoming), keys)
     write_fact(stored_fact_rows(merged), fact_path, only_touched_dates=True)
+
+
+def check_gold(spark: SparkSession, gold_root: str) -> DataFrame:
+    """Orphan check over the stored gold tables: fact rows lacking a dimension row.
+
+    Run after a refresh; every count is 0 when the four tables came from the
+    same silver.
+    """
+    return gold.fact_dim_orphans(
+        read_gold(spark, gold_root, FACT),
+        read_gold(spark, gold_root, DIM_PROBE),
+        read_gold(spark, gold_root, DIM_DESTINATION),
+        read_gold(spark, gold_root, DIM_DATETIME),
+    )

@@ -113,6 +113,13 @@ def test_gold_refresh_twice_leaves_same_tables(spark, data_dir, tmp_path):
     second = {r.table_name: r.row_count for r in refresh_gold(spark, pinned_silver(spark, silver_path), root).collect()}
     assert first == second
     assert snap == {t: bag(spark.read.parquet(gold_path(root, t))) for t in GOLD_TABLES}
+    from netpulse.plans.gold_tables import check_gold
+
+    assert {r.dimension: r.orphan_rows for r in check_gold(spark, root).collect()} == {
+        "probe": 0,
+        "destination": 0,
+        "datetime": 0,
+    }
     s = batch.silver_rows(spark, data_dir)
     assert first == {
         "gold_dim_probe": gold.dim_probe(s).count(),
