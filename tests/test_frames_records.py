@@ -149,3 +149,21 @@ def test_rejected_record_reasons_count_every_skip(spark, data_root, folder):
             expected[(r.partition, reason)] += 1
     got = {(r.partition, r.reason): r.records for r in rec.rejected_record_reasons(records).collect()}
     assert got == dict(expected)
+
+
+def test_key_mismatch_hand_written(spark):
+    # Made-up records for the test: keys that do and do not match the probe id in the value.
+    rows = [
+        (0, 1, b"123", b'{"prb_id":123}'),
+        (0, 2, b"1", b'{"prb_id":123456789012345678901}'),
+        (0, 3, b"x", b'{"prb_id":"x"}'),
+        (0, 4, b"unknown", b"{}"),
+        (0, 5, b"None", b'{"prb_id":null}'),
+        (0, 6, b"7", b'{"prb_id":7.5}'),
+        (0, 7, b"unknown", b'{"prb_id":8}'),
+        (0, 8, None, b"{}"),
+        (0, 9, b"5", b"[5]"),
+    ]
+    records = spark.createDataFrame(rows, "partition INT, offset BIGINT, key BINARY, value BINARY")
+    got = {r.offset: (r.key_text, r.expected_key) for r in rec.key_payload_mismatch(records).collect()}
+    assert got == {2: ("1", "123456789012345678901"), 7: ("unknown", "8"), 8: (None, "unknown")}
