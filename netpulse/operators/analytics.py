@@ -19,8 +19,10 @@ from netpulse.functions.timefns import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 from netpulse.operators.silver import SILVER_PING_SQL as _SILVER
 from netpulse.schemas import BRONZE_COLUMNS
 
-# Rank accuracy of the quantile sketch: the rank error is at most n / accuracy.
-QUANTILE_ACCURACY = 10000
+# Rank accuracy of the quantile sketch: the rank error is at most n / accuracy,
+# here 0.1% of a group, inside a 1% tolerance.  The sketch grows with the
+# accuracy, so a tighter setting would cost memory in every group of every task.
+QUANTILE_ACCURACY = 1000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
