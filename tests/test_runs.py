@@ -200,3 +200,15 @@ def test_table_reset_and_batch_insert(spark, data_dir, tmp_path):
     table_reset(spark, table, BRONZE_SCHEMA, str(tmp_path / "t2"))
     assert spark.table(table).count() == 0
     assert spark.table(table).schema == BRONZE_SCHEMA
+
+
+def test_bronze_stream_quarantines_skipped_records(spark, data_dir, tmp_path):
+    from netpulse.plans.runs import given_topic, ingest_bronze
+
+    bronze, quarantine = str(tmp_path / "bronze"), str(tmp_path / "quarantine")
+    ingest_bronze(spark, given_topic(data_dir), bronze, str(tmp_path / "ckpt"), quarantine_path=quarantine)
+    records = read_table(spark, data_dir, "topic_records")
+    kept = spark.read.parquet(bronze).count()
+    skipped = bag(spark.read.parquet(quarantine).select("partition", "offset", "reason"))
+    assert skipped == bag(rec.rejected_records(records))
+    assert kept + sum(skipped.values()) == records.count()
