@@ -139,3 +139,15 @@ SILVER_PING_WITH_LATE_SQL = SILVER_PING_SQL.replace(
     "FROM probe_results",
     "FROM (SELECT * FROM probe_results UNION ALL SELECT * FROM late_results)",
 )
+
+# Silver times as wall-clock values in Asia/Kolkata (the time-zone report's default zone).
+SILVER_IN_TIME_ZONE_SQL = """
+SELECT prb_id, event_timestamp,
+  CASE WHEN event_timestamp BETWEEN -62135596800 - 172800 AND 253402300799 + 172800
+        AND year(timezone('Asia/Kolkata', make_timestamptz(event_timestamp * 1000000))) BETWEEN 1 AND 9999
+       THEN timezone('Asia/Kolkata', make_timestamptz(event_timestamp * 1000000)) END AS event_time,
+  strftime(event_time, '%Y-%m-%d') AS event_date,
+  CAST(hour(event_time) AS INTEGER) AS event_hour
+FROM probe_results
+WHERE measurement_type = 'ping'
+"""

@@ -13,6 +13,7 @@ CASES = [
     (batch.silver_rows, silver.SILVER_PING_SQL),
     (batch.ping_rows, silver.PING_ROWS_SQL),
     (batch.silver_one_day, silver.SILVER_ONE_DAY_SQL),
+    (batch.silver_in_time_zone, silver.SILVER_IN_TIME_ZONE_SQL),
     (batch.dropped_ping_variants, silver.DROPPED_PING_VARIANTS_SQL),
     (batch.fact_network_quality, gold.FACT_NETWORK_QUALITY_SQL),
     (batch.daily_network_quality, gold.DAILY_NETWORK_QUALITY_SQL),
