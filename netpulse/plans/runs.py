@@ -32,7 +32,7 @@ from netpulse.sources import frames as fr
 from netpulse.sources import records as rec
 from netpulse.sources.tables import namespace_setup, read_table, stream_glob, table_path, table_reset
 from netpulse.sources.topic import header, header_value, publish, read_topic, stream_topic
-from netpulse.streaming.fact import start_fact_stream
+from netpulse.streaming.fact import read_stream_fact, start_fact_stream
 from netpulse.streaming.freshness import read_freshness, start_freshness_stream
 from netpulse.streaming.jobs import (
     AVAILABLE_NOW,
@@ -169,7 +169,7 @@ def fact_stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
     fact_path = f"{run}/{FACT}"
     q = start_fact_stream(spark, given_raw(data_dir), fact_path, f"{run}/checkpoints", AVAILABLE_NOW)
     q.awaitTermination()
-    return read_fact(spark, fact_path)
+    return read_stream_fact(spark, fact_path)
 
 
 def frames_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,47 +1,69 @@
-"""The hourly fact kept current by a streaming aggregate.
+"""The hourly fact kept current by a stream, with the fact table as its only state.
 
-Raw rows stream in, are refined exactly as in silver, and are folded into
-fact-grain partial aggregates held in the state store.  No watermark: a late
-row updates its own group however late it comes.  Each micro-batch emits the
-groups it changed (update mode); a ``foreachBatch`` sink replaces those
-groups in the date partitions they belong to.  Replacing a group with its
-full running aggregate is idempotent, so a micro-batch that is replayed
-after a failure cannot double count.
+Raw rows stream in and each micro-batch is refined exactly as in silver and
+reduced to fact-grain partial aggregates.  The batch's partials are merged
+into the stored partials of the dates they touch, and only those date
+partitions are rewritten.  No state store is used, so nothing grows beyond
+the fact itself, and nothing is dropped as late: a late row merges into its
+own hour whenever it arrives.
+
+Exactly once: every stored date partition carries the id of the last
+micro-batch merged into it.  A micro-batch replayed after a failure skips
+the partitions that already carry its id, so a partially committed batch is
+completed and never double counted.  A stream restarted from a fresh
+checkpoint numbers its batches from 0 again and needs a fresh fact table.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from netpulse.operators import gold
+from netpulse.operators.gold import PARTIAL_COLUMNS
 from netpulse.operators.silver import refine
 from netpulse.plans.gold_tables import (
-    read_fact_storage,
+    PARTITION_COLUMN,
+    STORED_FACT_SCHEMA,
     stored_fact_rows,
     touched_partitions,
     write_fact,
 )
-from netpulse.schemas import BRONZE_SCHEMA, FACT_KEY
+from netpulse.schemas import BRONZE_SCHEMA, FACT_COLUMNS, FACT_KEY
 from netpulse.session import scratch_root
 from netpulse.sources.tables import read_stream
 from netpulse.streaming.jobs import DEFAULT_TRIGGER, with_trigger
 
+APPLIED_BATCH = "applied_batch"
+STREAM_FACT_SCHEMA = T.StructType([*STORED_FACT_SCHEMA.fields, T.StructField(APPLIED_BATCH, T.LongType())])
+STREAM_FACT_COLUMNS = STREAM_FACT_SCHEMA.fieldNames()
+
+
+def read_stream_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The published fact (13 columns) of a streaming fact table."""
+    return spark.read.schema(STREAM_FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+
+
+def batch_merger(spark: SparkSession, fact_path: str, tz: str = "UTC"):
+    """The foreachBatch function that merges one micro-batch of raw rows into the fact."""
+    keys = [*FACT_KEY, PARTITION_COLUMN]
 
-def _upsert(spark: SparkSession, fact_path: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Materialise the changed groups once: the batch plan holds the
-        # stateful aggregate and must not run once per reference below.
-        changed = stored_fact_rows(batch).checkpoint()
+        incoming = gold.fact_partials(refine(batch, tz)).checkpoint()
         try:
-            current = read_fact_storage(spark, fact_path)
+            stored = spark.read.schema(STREAM_FACT_SCHEMA).parquet(fact_path)
         except AnalysisException:
-            write_fact(changed, fact_path, only_touched_dates=True)
-            return
-        touched = touched_partitions(current, changed)
-        kept = touched.join(changed.select(*FACT_KEY), FACT_KEY, "left_anti")
-        write_fact(kept.unionByName(changed), fact_path, only_touched_dates=True)
+            stored = spark.createDataFrame([], STREAM_FACT_SCHEMA)
+        current = touched_partitions(stored, incoming)
+        done = current.where(F.col(APPLIED_BATCH) >= F.lit(batch_id)).select(PARTITION_COLUMN).distinct()
+        todo_in = incoming.join(done, PARTITION_COLUMN, "left_anti")
+        todo_cur = current.join(done, PARTITION_COLUMN, "left_anti").select(*keys, *PARTIAL_COLUMNS)
+        merged = gold.merge_partials(todo_cur.unionByName(todo_in), keys)
+        rows = stored_fact_rows(merged).withColumn(APPLIED_BATCH, F.lit(batch_id).cast("bigint"))
+        write_fact(rows.select(*STREAM_FACT_COLUMNS), fact_path, only_touched_dates=True)
 
     return apply
 
@@ -58,10 +80,7 @@ def start_fact_stream(
     """Start the streaming fact over a folder (or glob) of raw-layer files."""
     scratch_root(spark)
     raw = read_stream(spark, raw_path, BRONZE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    partials = gold.fact_partials(refine(raw, tz))
-    writer = (
-        partials.writeStream.outputMode("update")
-        .foreachBatch(_upsert(spark, fact_path))
-        .option("checkpointLocation", f"{checkpoint}/fact")
+    writer = raw.writeStream.foreachBatch(batch_merger(spark, fact_path, tz)).option(
+        "checkpointLocation", f"{checkpoint}/fact"
     )
     return with_trigger(writer, trigger).start()

@@ -83,8 +83,7 @@ def test_streaming_fact_equals_batch_fact(spark, data_dir):
 
 
 def test_streaming_fact_restart_does_not_double_count(spark, data_dir, tmp_path):
-    from netpulse.plans.gold_tables import read_fact
-    from netpulse.streaming.fact import start_fact_stream
+    from netpulse.streaming.fact import read_stream_fact, start_fact_stream
 
     raw_dir = str(tmp_path / "raw")
     read_table(spark, data_dir, "probe_results").write.parquet(raw_dir)
@@ -95,7 +94,21 @@ def test_streaming_fact_restart_does_not_double_count(spark, data_dir, tmp_path)
     start_fact_stream(spark, raw_dir, fact_path, ckpt, "available_now").awaitTermination()
     start_fact_stream(spark, raw_dir, fact_path, ckpt, "available_now").awaitTermination()
     expected = _fact_over(spark, data_dir, "probe_results", "late_results")
-    assert bag(read_fact(spark, fact_path), 9) == bag(expected, 9)
+    assert bag(read_stream_fact(spark, fact_path), 9) == bag(expected, 9)
+
+
+def test_streaming_fact_replayed_batch_is_not_double_counted(spark, data_dir, tmp_path):
+    from netpulse.streaming.fact import batch_merger, read_stream_fact
+
+    raw = read_table(spark, data_dir, "probe_results")
+    late = read_table(spark, data_dir, "late_results")
+    fact_path = str(tmp_path / "fact")
+    merge = batch_merger(spark, fact_path)
+    merge(raw, 0)
+    merge(late, 1)
+    merge(late, 1)
+    expected = _fact_over(spark, data_dir, "probe_results", "late_results")
+    assert bag(read_stream_fact(spark, fact_path), 9) == bag(expected, 9)
 
 
 def test_stream_glob_matches_only_the_path():
