@@ -98,12 +98,12 @@ def stored_fact_rows(partials: DataFrame) -> DataFrame:
 def write_fact(rows: DataFrame, path: str, only_touched_dates: bool = False) -> None:
     """Write stored fact rows; with ``only_touched_dates`` replace just the dates present.
 
-    Rows are hashed on the hour key first, so each hour lands in one file
-    instead of one file per task and date.  This cannot skew: an hour holds
-    at most one row per probe-destination pair, however many results a hot
-    probe sends.
+    Rows are rebalanced on the hour key first, so an hour lands in one or a
+    few files instead of one file per task and date.  A rebalance (unlike a
+    plain repartition) lets adaptive execution split an oversized hour into
+    several tasks and merge small ones, so a burst hour cannot stall one task.
     """
-    writer = rows.repartition("datetime_key").write.mode("overwrite").partitionBy(PARTITION_COLUMN)
+    writer = rows.hint("rebalance", "datetime_key").write.mode("overwrite").partitionBy(PARTITION_COLUMN)
     if only_touched_dates:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:
