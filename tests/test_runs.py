@@ -225,3 +225,24 @@ def test_bronze_stream_quarantines_skipped_records(spark, data_dir, tmp_path):
     skipped = bag(spark.read.parquet(quarantine).select("partition", "offset", "reason"))
     assert skipped == bag(rec.rejected_records(records))
     assert kept + sum(skipped.values()) == records.count()
+
+
+def test_gold_refresh_uses_one_view_while_silver_grows(spark, data_dir, tmp_path):
+    from netpulse.plans.gold_tables import check_gold, read_gold
+    from netpulse.streaming.jobs import start_silver_stream
+
+    bronze, silver = str(tmp_path / "bronze"), str(tmp_path / "silver")
+    read_table(spark, data_dir, "probe_results").write.parquet(bronze)
+    stream = start_silver_stream(spark, bronze, silver, str(tmp_path / "ckpt"), trigger="1 second")
+    try:
+        stream.processAllAvailable()
+        read_table(spark, data_dir, "late_results").write.mode("append").parquet(bronze)
+        view = pinned_silver(spark, silver)
+        root = str(tmp_path / "gold")
+        refresh_gold(spark, view, root)
+    finally:
+        stream.stop()
+    assert {r.orphan_rows for r in check_gold(spark, root).collect()} == {0}
+    total = read_gold(spark, root, FACT).agg(F.sum("total_measurements")).first()[0]
+    assert total == gold.complete_key_filter(view).count()
+    assert read_gold(spark, root, "gold_dim_probe").count() == gold.dim_probe(view).count()
