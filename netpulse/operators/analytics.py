@@ -172,18 +172,28 @@ def distinct_probes_per_hour(silver: DataFrame) -> DataFrame:
 
 
 def measurement_activity(bronze: DataFrame) -> DataFrame:
-    """Per measurement id: results, distinct probes and types, first and last result time."""
-    return (
+    """Per measurement id: results, distinct probes and types, first and last result time.
+
+    Rows are first reduced to one row per (msm_id, probe, type), so the two
+    exact distinct counts (which Spark plans by expanding their input) run
+    on that much smaller input instead of on every raw row.
+    """
+    per_probe_type = (
         bronze.where(F.col("msm_id").isNotNull())
-        .groupBy("msm_id")
+        .groupBy("msm_id", "prb_id", "measurement_type")
         .agg(
-            F.count(_one()).alias("results"),
-            F.count_distinct("prb_id").alias("probes"),
-            F.count_distinct("measurement_type").alias("types"),
-            F.min("event_timestamp").alias("first_timestamp"),
-            F.max("event_timestamp").alias("last_timestamp"),
+            F.count(_one()).alias("n"),
+            F.min("event_timestamp").alias("first_ts"),
+            F.max("event_timestamp").alias("last_ts"),
         )
     )
+    return per_probe_type.groupBy("msm_id").agg(
+        F.sum("n").alias("results"),
+        F.count_distinct("prb_id").alias("probes"),
+        F.count_distinct("measurement_type").alias("types"),
+        F.min("first_ts").alias("first_timestamp"),
+        F.max("last_ts").alias("last_timestamp"),
+    )
 
 
 def probe_time_quality(bronze: DataFrame) -> DataFrame:
