@@ -121,3 +121,13 @@ def test_plans_stay_in_the_jvm_and_shuffle_once(spark, data_root, capsys):
     fact_plan = _plan(batch.fact_network_quality(spark, data), capsys)
     assert "EvalPython" not in fact_plan and "ArrowEval" not in fact_plan
     assert fact_plan.count("Exchange hashpartitioning") == 1
+
+
+def test_silver_stream_plan_is_narrow(spark, data_root, capsys):
+    from netpulse.schemas import BRONZE_SCHEMA
+    from netpulse.sources.tables import read_stream, stream_glob, table_path
+
+    source = read_stream(spark, stream_glob(table_path(f"{data_root}/sf0.01", "probe_results")), BRONZE_SCHEMA)
+    plan = _plan(refine(source), capsys)
+    assert "StreamingRelation" in plan and "Project" in plan
+    assert "Exchange" not in plan and "StateStore" not in plan
