@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from netpulse.__main__ import REPORTS, main
 from netpulse.plans import batch
 
@@ -21,3 +23,19 @@ def test_gold_refresh_command(spark, data_root, tmp_path):
     main(["gold-refresh", "--silver", silver, "--gold", str(tmp_path / "gold")])
     fact = spark.read.parquet(str(tmp_path / "gold" / "gold_fact_network_quality"))
     assert fact.count() == batch.fact_network_quality(spark, data).count()
+
+
+def test_fact_stream_command_matches_batch(spark, data_root, tmp_path):
+    from netpulse.sources.tables import stream_glob, table_path
+    from netpulse.streaming.fact import read_stream_fact
+
+    data = f"{data_root}/sf0.001"
+    fact = str(tmp_path / "fact")
+    main([
+        "fact-stream", "--raw", stream_glob(table_path(data, "probe_results")), "--fact", fact,
+        "--checkpoint", str(tmp_path / "ckpt"), "--available-now",
+    ])
+    def bag(df):
+        return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+    assert bag(read_stream_fact(spark, fact)) == bag(batch.fact_network_quality(spark, data))
