@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -83,3 +83,40 @@ def test_merge_equals_rebuild(spark, tmp_path_factory, first, late):
     got = read_fact(spark, path)
     assert bag(got) == bag(rebuilt)
     assert got.where(F.col("total_measurements") <= 0).count() == 0
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@example([-62135596800, -30610224000, 253402300799, 0, 1770418735000], "Asia/Kolkata")
+@example([-62135596800, 253402300799], "America/New_York")
+@given(
+    st.lists(
+        st.one_of(
+            st.integers(-62135596800, 253402300799),
+            st.integers(-(2**62), 2**62),
+            st.sampled_from([0, -62135596800, 253402300799, 1770418735000]),
+        ),
+        min_size=1,
+        max_size=40,
+    ),
+    st.sampled_from(["UTC", "Asia/Kolkata", "America/New_York"]),
+)
+def test_event_time_matches_python(spark, epochs, tz):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    from netpulse.functions import event_date, event_hour, event_time
+
+    df = spark.createDataFrame([(e,) for e in epochs], "s BIGINT")
+    t = event_time("s", tz)
+    got = df.select("s", t.alias("t"), event_date(t).alias("d"), event_hour(t).alias("h")).collect()
+    for r in got:
+        try:
+            local = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=r.s)
+            local = local.astimezone(ZoneInfo(tz)).replace(tzinfo=None)
+        except OverflowError:
+            local = None
+        if local is None:
+            assert r.t is None
+        else:
+            expected_date = f"{local.year:04d}-{local.month:02d}-{local.day:02d}"
+            assert r.t == local and r.d == expected_date and r.h == local.hour
