@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm import host_quality, mixing, multiset_hash, packing, pii, simhash, token_counts, warc
+from netpulse.llm import host_quality, language, language_model, mixing, multiset_hash, packing, pii, simhash, token_counts, warc
 from netpulse.session import run_dir
 from netpulse.sources.tables import read_table
 
@@ -67,6 +67,27 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return pii.personal_data(read_table(spark, data_dir, "documents"))
 
 
+def _part(parts: int) -> Column:
+    """Number of the part, out of ``parts``, that a document falls into by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three of four parts of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    references = language.sample_references(docs.where(_part(4) != 2).select("lang", "text"))
+    found = language.identify_languages(docs, references)
+    return found.select("doc_id", (_part(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from six of seven parts of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (_part(7) != 2).alias("train"))
+    found = language_model.score_texts(docs, "train")
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return found.select("doc_id", (_part(7) == 2).alias("held_out"), *columns)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))

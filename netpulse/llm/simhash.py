@@ -141,3 +141,23 @@ def near_duplicates(
     found = components(spark, near_pairs(nodes, max_distance))
     joined = nodes.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     return lookup_join(marked, joined, ["bits"], "id").select(F.col("id").alias(id_column), "bits", "component_id")
+
+
+def keep_one_of_each(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each component the document with the smallest id stays.
+
+    Rows that share an id stay or go together.
+    """
+    found = near_duplicates(docs, id_column, text_column, shingle_words, max_distance)
+    # A stored table has a known size: with few duplicates the texts needn't be shuffled to drop them.
+    others = stored(
+        found.where(F.col(id_column) != F.col("component_id")).select(id_column),
+        f"{run_dir(docs.sparkSession, 'simhash')}/others",
+    )
+    return docs.join(others, id_column, "left_anti").select(docs.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from netpulse.llm.shipping import ship_package
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 # A word is a run of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
