@@ -259,9 +259,8 @@ def score_texts(
     ends = rows.where("train").count()
     words, distinct = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, denominator = words + ends, words + ends + distinct + (ends > 0) + 1
-    counted = own.select("block", "word").join(totals, "word").groupBy("block").agg(
-        F.collect_list(F.struct("word", "n")).alias("known")
-    )
+    places = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    counted = places.join(totals, "word").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("known"))
 
     frequent = _code_counts(blocks, None).orderBy(F.desc("n"), "code").limit(SYMBOLS - _FIRST).collect()
     alphabet = Alphabet([r["code"] for r in frequent])
@@ -283,12 +282,11 @@ def score_texts(
                 ids, sizes = (batch.column(k)[i].values.to_numpy() for k in range(2))
                 packed = batch.column(2)[i].as_py()
                 hashes, owner = _block_words(pa.decompress(packed, int(sizes.sum()), "zstd", asbytes=True), sizes)
-                known, number = np.full(1, np.iinfo(np.int64).max), np.zeros(1, np.int64)
+                words, which = np.unique(hashes, return_inverse=True)
+                count = np.zeros(len(words), np.int64)
                 if (found := batch.column(3)[i].values) is not None:
-                    order = np.argsort(word := found.field(0).to_numpy())
-                    known, number = np.append(word[order], known), np.append(found.field(1).to_numpy()[order], number)
-                at = np.searchsorted(known, hashes)
-                count = np.where(known[at] == hashes, number[at], 0)
+                    count[found.field(0).to_numpy()] = found.field(1).to_numpy()
+                count = count[which]
                 total = lambda values, owner=owner, n=len(ids): np.bincount(owner, values, n)
                 n = total(np.ones(len(owner))) + 1
                 base = total(np.log10(count + 1.0)) + np.log10(ends + 1.0) - n * np.log10(float(denominator))
