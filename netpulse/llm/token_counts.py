@@ -27,7 +27,7 @@ from netpulse.llm.texts import map_texts, strings
 
 SPACE = "▁"
 BEGIN = 0x110000  # One past the last code point: the start of a text.
-CHUNK = 384
+CHUNK = 192
 MAX_STATES = 400_000
 _HASH = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,8 +40,10 @@ class TokenTransducer:
         ids = range(pieces.get_piece_size())
         special = (pieces.is_byte, pieces.is_control, pieces.is_unknown, pieces.is_unused)
         self.score = {pieces.id_to_piece(i): pieces.get_score(i) for i in ids if not any(f(i) for f in special)}
-        self.pieces = {p for p in self.score if len(self._merge(p)) == 1}
-        self.prefixes = {p[:k] for p in self.pieces for k in range(1, len(p))}
+        # What a string can still be: 1 for a piece, 2 for the beginning of a longer one, 3 for both.
+        self.kinds = {p: 1 for p in self.score if len(self._merge(p)) == 1}
+        for beginning in {p[:k] for p in self.kinds for k in range(1, len(p))}:
+            self.kinds[beginning] = self.kinds.get(beginning, 0) | 2
         self.inner_pairs = {p[k : k + 2] for p in self.score for k in range(len(p) - 1)}
         self.chars = sorted({c for p in self.score for c in p})
         # Classes: 0 begins a text, then one per known character, then unknown ones by their UTF-8 length.
@@ -110,13 +112,14 @@ class TokenTransducer:
         live, last, change = [], None, 0
         for begun, left, count in state:
             piece = begun + char
-            if last is None and piece in self.pieces and self._follows(left, piece):
+            kind = self.kinds.get(piece, 0)
+            if kind & 1 and last is None and self._follows(left, piece):
                 last, change = piece, count + 1
-            if piece in self.prefixes:
+            if kind & 2:
                 live.append((piece, left, count))
         if last is None:  # A character that occurs inside pieces only: spelled in bytes.
             return self.start, len(char.encode())
-        return (*((piece, left, count - change) for piece, left, count in live), ("", last, 0)), change
+        return (*[(piece, left, count - change) for piece, left, count in live], ("", last, 0)), change
 
     def _insert(self, keys: np.ndarray, values: np.ndarray) -> None:
         if 4 * (self.filled + len(keys)) > len(self.keys):
@@ -125,8 +128,7 @@ class TokenTransducer:
             self.filled = 0
             self._room(2 * len(self.keys))
         self.filled += len(keys)
-        for key, value in zip(keys.tolist(), values.tolist(), strict=True):
-            at = key * int(_HASH) % (1 << 64) >> int(self.shift)
+        for key, value, at in zip(keys.tolist(), values.tolist(), self._home(keys).tolist(), strict=True):
             while self.keys[at] >= 0:
                 at = at + 1 & self.mask
             self.keys[at], self.values[at] = key, value
@@ -134,7 +136,7 @@ class TokenTransducer:
     def _step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Packed transitions of many runs at once; unknown ones are compiled."""
         keys = states * self.width + symbols
-        at = (keys.view(np.uint64) * _HASH >> self.shift).view(np.int64)
+        at = self._home(keys)
         values = self.values[at]
         left = np.flatnonzero(self.keys[at] != keys)
         at = at[left]
@@ -142,14 +144,21 @@ class TokenTransducer:
             found = self.keys[at]
             new = found == -1
             if new.any():
-                fresh = np.unique(keys[left[new]])
-                self._insert(fresh, np.array([self._compile(k) for k in fresh.tolist()], np.int64))
-                return self._step(states, symbols)
+                fresh, which = np.unique(keys[left[new]], return_inverse=True)
+                compiled = np.array([self._compile(k) for k in fresh.tolist()], np.int64)
+                values[left[new]] = compiled[which]
+                self._insert(fresh, compiled)
+                left = left[~new]
+                at = self._home(keys[left])
+                continue
             same = found == keys[left]
             values[left[same]] = self.values[at[same]]
             left, at = left[~same], at[~same] + 1 & self.mask
         return values
 
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * _HASH >> self.shift).view(np.int64)
+
     def count(self, texts: list[str]) -> np.ndarray:
         """Tokens of each text; the empty text has none."""
         if len(self.states) > self.max_states:
