@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 INT_RANGE = (-(2**31), 2**31 - 1)
 BIGINT_RANGE = (-(2**63), 2**63 - 1)
+# Decimal numbers as text; no type suffixes, hexadecimal digits, NaN or Infinity.
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_WHOLE_PART = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
 
 
 def utf8_text(raw: Column) -> Column:
@@ -30,11 +33,14 @@ def with_strict_json(df: DataFrame, text: Column, name: str) -> DataFrame:
     value (RFC 8259), else NULL.
 
     Surrounding JSON whitespace is allowed; anything else after the value is
-    not.  Objects with a repeated member name are rejected by Spark's parser.
+    not.  Of members with the same name the last one counts; for this the
+    session's ``spark.sql.variant.allowDuplicateKeys`` is switched on, which
+    Spark reads when the query is planned.
     Built in stacked projections (text, seal, parse, root), each referenced
     by name, so the optimizer keeps one parse per row instead of inlining the
     parse into every place that uses its result.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = df.withColumn("_json_text", text)
     staged = staged.withColumn("_json_seal", F.xxhash64("_json_text"))
     staged = staged.withColumn(
@@ -109,7 +115,11 @@ def lenient_integer(v: Column, k: Column, bits: int) -> Column:
     objects, arrays, non-numeric text) and for values outside the type's range.
     """
     target = "int" if bits == 32 else "bigint"
-    exact = F.try_variant_get(v, "$", "decimal(38,18)")
+    # The digits before the point are cut off as text: reducing the scale first would round.
+    whole = F.regexp_extract(F.try_variant_get(v, "$", "string"), _WHOLE_PART, 1)
+    exact = F.when(whole != "", whole.cast("string").try_cast("decimal(38,0)")).otherwise(
+        F.try_variant_get(v, "$", "decimal(38,18)")
+    )
     return F.when(k == F.lit("BIGINT"), F.try_variant_get(v, "$", target)).when(
         _numeric_or_text(k), exact.try_cast(target)
     )
@@ -117,7 +127,9 @@ def lenient_integer(v: Column, k: Column, bits: int) -> Column:
 
 def lenient_double(v: Column, k: Column) -> Column:
     """A JSON number or numeric string as a double; NULL for anything else."""
-    return F.when(_numeric_or_text(k), F.try_variant_get(v, "$", "double"))
+    number = F.try_variant_get(v, "$", "double")
+    decimal_text = F.try_variant_get(v, "$", "string").rlike(NUMBER_TEXT)
+    return F.when(_is_number(k) | ((k == F.lit("STRING")) & decimal_text), number)
 
 
 def text_value(v: Column, k: Column) -> Column:

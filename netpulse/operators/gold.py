@@ -205,12 +205,10 @@ def day_period_quality(fact: DataFrame, dim_dt: DataFrame) -> DataFrame:
     adaptive execution broadcasts it only when its measured size is small.
     """
     periods = dim_dt.where(F.col("datetime_key").isNotNull()).select("datetime_key", "day_period")
-    joined = fact.join(periods, "datetime_key")
-    agg = joined.groupBy("day_period").agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.sum("total_measurements").alias("total_measurements"),
-        F.sum("successful_measurements").alias("successful_measurements"),
-    )
+    sums = ["fact_rows", "total_measurements", "successful_measurements"]
+    # One row per hour before the join: a busy hour is no hot join key.
+    hours = fact.withColumn("fact_rows", F.lit(1)).groupBy("datetime_key").agg(*[F.sum(c).alias(c) for c in sums])
+    agg = hours.join(periods, "datetime_key").groupBy("day_period").agg(*[F.sum(c).alias(c) for c in sums])
     return agg.select(
         "day_period",
         "fact_rows",
@@ -233,8 +231,9 @@ def fact_dim_orphans(
 
     def orphans(name: str, col: str, dim: DataFrame) -> DataFrame:
         ids = dim.select(col).where(F.col(col).isNotNull()).distinct()
-        missing = fact.join(ids, col, "left_anti")
-        return missing.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+        # One row per id before the join: a busy probe is no hot join key.
+        missing = fact.groupBy(col).agg(F.count(F.lit(1)).alias("rows")).join(ids, col, "left_anti")
+        return missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("orphan_rows")).select(
             F.lit(name).alias("dimension"), "orphan_rows"
         )
 

@@ -6,6 +6,8 @@ refinement and every micro-batch of the silver stream.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +72,13 @@ def refine(bronze: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def one_day(silver: DataFrame, day: str) -> DataFrame:
-    """Silver rows of one UTC day ('yyyy-MM-dd'); rows without a date never match."""
-    return silver.where(F.col("event_date") == F.lit(day)).select(*SILVER_COLUMNS)
+    """Silver rows of one UTC day ('yyyy-MM-dd'); rows without a date never match.
+
+    The day is also given as a range of result times, which reaches the scan.
+    """
+    start = int(datetime.fromisoformat(f"{day}T00:00:00+00:00").timestamp())
+    inside = F.col("event_timestamp").between(start, start + 86_399)
+    return silver.where(inside & (F.col("event_date") == F.lit(day))).select(*SILVER_COLUMNS)
 
 
 def in_time_zone(bronze: DataFrame, tz: str) -> DataFrame:

@@ -59,17 +59,9 @@ def pinned_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     """One fixed view of a silver folder: the files committed right now.
 
     Later appends by the silver stream do not leak into jobs built on this
-    view, and a recomputed task rereads the same immutable files.
+    view: the DataFrame keeps the file list of the moment it was made.
     """
-    files = spark.read.schema(SILVER_SCHEMA).parquet(silver_path).inputFiles()
-    if not files:
-        return spark.createDataFrame([], SILVER_SCHEMA)
-    return (
-        spark.read.schema(SILVER_SCHEMA)
-        .option("basePath", silver_path)
-        .parquet(*files)
-        .select(*SILVER_COLUMNS)
-    )
+    return spark.read.schema(SILVER_SCHEMA).parquet(silver_path).select(*SILVER_COLUMNS)
 
 
 # Most dates a merge lists explicitly for partition pruning (a few decades of days).

@@ -102,11 +102,29 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bronze(spark, f"{run}/bronze")
 
 
+# 2026-02-05 12:00:00 UTC in epoch microseconds.
+RESTART_CUTOFF_MICROS = 1770292800 * 1_000_000
+
+
+def bronze_ingest_restart(
+    spark: SparkSession, data_dir: str, cutoff_micros: int = RESTART_CUTOFF_MICROS
+) -> DataFrame:
+    """Ingest the topic's records in two rounds, split at a record time, and once more idle; returns bronze."""
+    run = run_dir(spark, "bronze-restart")
+    topic, bronze, ckpt = f"{run}/topic", f"{run}/bronze", f"{run}/checkpoints"
+    records = read_table(spark, data_dir, "topic_records")
+    early = F.unix_micros(F.col("timestamp")) < F.lit(cutoff_micros)
+    for arrived in (early, ~early):
+        records.where(arrived).write.mode("append").parquet(topic)
+        ingest_bronze(spark, topic, bronze, ckpt)
+    ingest_bronze(spark, topic, bronze, ckpt)
+    return read_bronze(spark, bronze)
+
+
 def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail bronze (probe_results) with the silver stream; returns silver."""
     run = run_dir(spark, "silver-refine")
-    load_bronze(read_table(spark, data_dir, "probe_results"), f"{run}/bronze")
-    refine_silver(spark, f"{run}/bronze", f"{run}/silver", f"{run}/checkpoints")
+    refine_silver(spark, given_raw(data_dir), f"{run}/silver", f"{run}/checkpoints")
     return read_silver(spark, f"{run}/silver")
 
 

@@ -183,8 +183,8 @@ def key_payload_mismatch(records: DataFrame) -> DataFrame:
     c = classify_records(records)
     c = c.withColumn("_prb", member(F.col("_root"), "prb_id"))
     prb = F.col("_prb")
-    # Integer literals: 64-bit ones, and longer ones that VARIANT keeps as DECIMAL(n,0).
-    is_int = kind(prb).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$")
+    # Integer literals: 64-bit ones, and longer ones that VARIANT keeps as DECIMAL(n,0).  So is 7.0, but shorter.
+    is_int = kind(prb).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\((19|2\d|3\d),0\))$")
     expected = (
         F.when(prb.isNull(), F.lit("unknown"))
         .when(is_json_null(prb), F.lit("None"))

@@ -13,18 +13,11 @@ def _no_constants(name):
     raise ValueError(name)
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate member name")
-    return dict(pairs)
-
-
 def strict_loads(text):
-    """Parse strict JSON or raise ValueError (no NaN/Infinity, no repeated names)."""
+    """Parse strict JSON or raise ValueError (no NaN/Infinity); of repeated names the last one counts."""
     if text is None:
         raise ValueError("null")
-    return json.loads(text, parse_constant=_no_constants, object_pairs_hook=_no_duplicates)
+    return json.loads(text, parse_constant=_no_constants)
 
 
 def frame_outcome(frame):

@@ -167,3 +167,21 @@ def test_key_mismatch_hand_written(spark):
     records = spark.createDataFrame(rows, "partition INT, offset BIGINT, key BINARY, value BINARY")
     got = {r.offset: (r.key_text, r.expected_key) for r in rec.key_payload_mismatch(records).collect()}
     assert got == {2: ("1", "123456789012345678901"), 7: ("unknown", "8"), 8: (None, "unknown")}
+
+
+def test_numbers_and_repeated_names_at_their_limits(spark):
+    # Hand-written records; made up for the test.
+    values = [
+        '{"prb_id":1,"sent":1,"sent":2}', '{"prb_id":2,"avg":"3.5d"}', '{"prb_id":3,"avg":"0x1p3"}',
+        '{"prb_id":4,"avg":"Infinity"}', '{"prb_id":5,"avg":"NaN"}', '{"prb_id":6,"avg":" 2.5e1 "}',
+        '{"prb_id":7,"sent":3.9999999999999999999}', '{"prb_id":8,"sent":"-2.9"}',
+    ]
+    rows = [(str(i).encode(), v.encode(), 0, i) for i, v in enumerate(values, 1)]
+    table = spark.createDataFrame(rows, "key binary, value binary, partition int, offset long")
+    table = table.selectExpr("*", "'t' as topic", "timestamp_micros(0) as timestamp", "0 as timestampType")
+    found = {r["prb_id"]: (r["sent"], r["avg_value"]) for r in rec.decode_tolerant(table).collect()}
+    expected = {1: (2, None), **dict.fromkeys(range(2, 6), (None, None)), 6: (None, 25.0), 7: (3, None), 8: (-2, None)}
+    assert found == expected
+    odd = spark.createDataFrame([(b"9", b'{"prb_id":7.0}', 0, 1)], "key binary, value binary, partition int, offset long")
+    odd = odd.selectExpr("*", "'t' as topic", "timestamp_micros(0) as timestamp", "0 as timestampType")
+    assert rec.key_payload_mismatch(odd).count() == 0
