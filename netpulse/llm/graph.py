@@ -40,7 +40,8 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """
     folder = run_dir(spark, "components")
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{folder}/0")
-    state, turn = None, 0
+    sign = lambda table: table.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    state, turn = sign(links), 0
     while True:
         turn += 1
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -55,7 +56,7 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
             least.select("a", F.col("least").alias("b"))
         )
         links = stored(small.where("a <> b").distinct(), f"{folder}/{turn}")
-        was, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        was, state = state, sign(links)
         if state == was:
             break
     roots = links.select(F.col("b").alias("node")).distinct()
