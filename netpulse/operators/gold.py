@@ -83,9 +83,9 @@ def quality_partials(silver: DataFrame, keys: Sequence[Column | str]) -> DataFra
     return silver.groupBy(*keys).agg(*_partial_aggs())
 
 
-def merge_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine partial aggregates of the same group (sums add, extremes combine)."""
-    return partials.groupBy(*keys).agg(*_merge_aggs())
+def merge_partials(partials: DataFrame, keys: Sequence[str], marks: Sequence[str] = ()) -> DataFrame:
+    """Combine partial aggregates of the same group (sums add, extremes combine; of ``marks`` the largest stays)."""
+    return partials.groupBy(*keys).agg(*_merge_aggs(), *(F.max(c).alias(c) for c in marks))
 
 
 def _mean(total: str, count: str) -> Column:

@@ -9,9 +9,11 @@ silver again.  Readers select the published columns.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from netpulse.operators import gold
 from netpulse.operators.gold import PARTIAL_COLUMNS
@@ -27,7 +29,7 @@ from netpulse.schemas import (
     struct,
 )
 from netpulse.session import scratch_root
-from netpulse.sources.tables import typed_casts
+from netpulse.sources.tables import read_if_present, typed_casts
 
 DIM_PROBE = "gold_dim_probe"
 DIM_DESTINATION = "gold_dim_destination"
@@ -43,6 +45,9 @@ STORED_FACT_SCHEMA = struct(
     + ", n BIGINT, succ BIGINT, fail BIGINT, lat_sum DOUBLE, lat_n BIGINT, lat_min DOUBLE, "
     "lat_max DOUBLE, loss_sum DOUBLE, loss_n BIGINT, size_sum BIGINT, size_n BIGINT, event_date STRING"
 )
+# Of a fact kept by a stream: which stream last merged a micro-batch into the date, and the batch's number.
+MARK_COLUMNS = ["applied_stream", "applied_batch"]
+MARKED_FACT_SCHEMA = StructType([*STORED_FACT_SCHEMA, *struct("applied_stream STRING, applied_batch BIGINT")])
 TABLE_SCHEMAS = {
     DIM_PROBE: DIM_PROBE_SCHEMA,
     DIM_DESTINATION: DIM_DESTINATION_SCHEMA,
@@ -82,9 +87,9 @@ def touched_partitions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return stored.join(changes.select(PARTITION_COLUMN).distinct(), PARTITION_COLUMN, "left_semi")
 
 
-def stored_fact_rows(partials: DataFrame) -> DataFrame:
-    """Fact rows for storage from fact-grain partials (keys, partials, event_date)."""
-    return partials.select(*FACT_KEY, *gold.quality_measures(), *PARTIAL_COLUMNS, PARTITION_COLUMN)
+def stored_fact_rows(partials: DataFrame, marks: Sequence[str] = ()) -> DataFrame:
+    """Fact rows for storage from fact-grain partials (keys, partials, event_date and any marks)."""
+    return partials.select(*FACT_KEY, *gold.quality_measures(), *PARTIAL_COLUMNS, PARTITION_COLUMN, *marks)
 
 
 def write_fact(rows: DataFrame, path: str, only_touched_dates: bool = False) -> None:
@@ -154,19 +159,20 @@ def merge_into_fact(spark: SparkSession, fact_path: str, new_silver: DataFrame)
     touched dates (untouched dates are pruned from the scan), the measures
     are recomputed from the sums,
     and only those date partitions are replaced.  Groups the new rows do not
-    touch keep their values.
+    touch keep their values.  The marks of a stream that keeps the same fact
+    stay, so a micro-batch it replays later is still recognised.
     """
     keys = [*FACT_KEY, PARTITION_COLUMN]
     scratch_root(spark)
     incoming = gold.fact_partials(new_silver).checkpoint()
-    try:
-        stored = read_fact_storage(spark, fact_path)
-    except AnalysisException:
+    stored = read_if_present(spark, fact_path, MARKED_FACT_SCHEMA)
+    if stored is None:
         write_fact(stored_fact_rows(incoming), fact_path, only_touched_dates=True)
         return
     current = touched_partitions(stored, incoming)
-    merged = gold.merge_partials(current.select(*keys, *PARTIAL_COLUMNS).unionByName(incoming), keys)
-    write_fact(stored_fact_rows(merged), fact_path, only_touched_dates=True)
+    current = current.select(*keys, *PARTIAL_COLUMNS, *MARK_COLUMNS)
+    merged = gold.merge_partials(current.unionByName(incoming, allowMissingColumns=True), keys, MARK_COLUMNS)
+    write_fact(stored_fact_rows(merged, MARK_COLUMNS), fact_path, only_touched_dates=True)
 
 
 def check_gold(spark: SparkSession, gold_root: str) -> DataFrame:

@@ -8,6 +8,7 @@ connector for, named by path and optionally registered in the catalog.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -90,3 +91,13 @@ def quarantine(rejected: DataFrame, path: str) -> DataFrame:
     """Keep rejected input aside: append it to a quarantine table and return what is stored."""
     rejected.write.mode("append").parquet(path)
     return rejected.sparkSession.read.schema(rejected.schema).parquet(path)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

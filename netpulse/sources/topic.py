@@ -12,11 +12,11 @@ backend needs nothing beyond Spark.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.schemas import struct
+from netpulse.sources.tables import read_if_present
 
 # Partitions of the measurement topic.
 DEFAULT_PARTITIONS = 4
@@ -61,10 +61,8 @@ def _next_offset(spark: SparkSession, path: str) -> int:
 
     Reads only the small table of per-publish marks, never the records.
     """
-    try:
-        top = spark.read.parquet(_marks_path(path)).agg(F.max("next_offset")).first()[0]
-    except AnalysisException:
-        return 0
+    marks = read_if_present(spark, _marks_path(path), struct("next_offset BIGINT"))
+    top = None if marks is None else marks.agg(F.max("next_offset")).first()[0]
     return 0 if top is None else int(top)
 
 

@@ -10,60 +10,71 @@ own hour whenever it arrives.
 Exactly once: every stored date partition carries the id of the last
 micro-batch merged into it.  A micro-batch replayed after a failure skips
 the partitions that already carry its id, so a partially committed batch is
-completed and never double counted.  A stream restarted from a fresh
-checkpoint numbers its batches from 0 again and needs a fresh fact table.
+completed and never double counted.  A stream with a fresh checkpoint would
+read everything again and number its batches from 0, so it refuses to start on
+a fact that another stream keeps.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from netpulse.operators import gold
 from netpulse.operators.gold import PARTIAL_COLUMNS
 from netpulse.operators.silver import refine
 from netpulse.plans.gold_tables import (
+    MARK_COLUMNS,
+    MARKED_FACT_SCHEMA,
     PARTITION_COLUMN,
-    STORED_FACT_SCHEMA,
+    read_fact,
     stored_fact_rows,
     touched_partitions,
     write_fact,
 )
-from netpulse.schemas import BRONZE_SCHEMA, FACT_COLUMNS, FACT_KEY
+from netpulse.schemas import BRONZE_SCHEMA, FACT_KEY, struct
 from netpulse.session import scratch_root
-from netpulse.sources.tables import read_stream
+from netpulse.sources.tables import read_if_present, read_stream
 from netpulse.streaming.jobs import DEFAULT_TRIGGER, with_trigger
 
-APPLIED_BATCH = "applied_batch"
-STREAM_FACT_SCHEMA = T.StructType([*STORED_FACT_SCHEMA.fields, T.StructField(APPLIED_BATCH, T.LongType())])
-STREAM_FACT_COLUMNS = STREAM_FACT_SCHEMA.fieldNames()
-
 
 def read_stream_fact(spark: SparkSession, path: str) -> DataFrame:
     """The published fact (13 columns) of a streaming fact table."""
-    return spark.read.schema(STREAM_FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    return read_fact(spark, path)
+
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The name a stream keeps as long as its checkpoint folder; made when first asked for."""
+    path = f"{checkpoint}/fact-stream"
+    known = read_if_present(spark, path, struct("id STRING"))
+    name = None if known is None else known.agg(F.min("id")).first()[0]
+    if name is None:
+        name = uuid.uuid4().hex
+        spark.createDataFrame([(name,)], "id STRING").write.mode("append").parquet(path)
+    return name
 
-def batch_merger(spark: SparkSession, fact_path: str, tz: str = "UTC"):
+
+def batch_merger(spark: SparkSession, fact_path: str, tz: str = "UTC", stream_id: str | None = None):
     """The foreachBatch function that merges one micro-batch of raw rows into the fact."""
     keys = [*FACT_KEY, PARTITION_COLUMN]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         incoming = gold.fact_partials(refine(batch, tz)).checkpoint()
-        try:
-            stored = spark.read.schema(STREAM_FACT_SCHEMA).parquet(fact_path)
-        except AnalysisException:
-            stored = spark.createDataFrame([], STREAM_FACT_SCHEMA)
+        stored = read_if_present(spark, fact_path, MARKED_FACT_SCHEMA)
+        if stored is None:
+            stored = spark.createDataFrame([], MARKED_FACT_SCHEMA)
         current = touched_partitions(stored, incoming)
-        done = current.where(F.col(APPLIED_BATCH) >= F.lit(batch_id)).select(PARTITION_COLUMN).distinct()
+        done = current.where(F.col("applied_batch") >= F.lit(batch_id)).select(PARTITION_COLUMN).distinct()
         todo_in = incoming.join(done, PARTITION_COLUMN, "left_anti")
         todo_cur = current.join(done, PARTITION_COLUMN, "left_anti").select(*keys, *PARTIAL_COLUMNS)
         merged = gold.merge_partials(todo_cur.unionByName(todo_in), keys)
-        rows = stored_fact_rows(merged).withColumn(APPLIED_BATCH, F.lit(batch_id).cast("bigint"))
-        write_fact(rows.select(*STREAM_FACT_COLUMNS), fact_path, only_touched_dates=True)
+        marked = merged.withColumns(
+            {"applied_stream": F.lit(stream_id).cast("string"), "applied_batch": F.lit(batch_id).cast("bigint")}
+        )
+        write_fact(stored_fact_rows(marked, MARK_COLUMNS), fact_path, only_touched_dates=True)
 
     return apply
 
@@ -77,10 +88,17 @@ def start_fact_stream(
     tz: str = "UTC",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the streaming fact over a folder (or glob) of raw-layer files."""
+    """Start the streaming fact over a folder (or glob) of raw-layer files.
+
+    Raises ValueError if a stream with another checkpoint keeps the fact.
+    """
     scratch_root(spark)
+    stored = read_if_present(spark, fact_path, MARKED_FACT_SCHEMA)
+    stream_id = _stream_id(spark, checkpoint)
+    if stored is not None and not stored.where(F.col("applied_stream") != stream_id).isEmpty():
+        raise ValueError(f"{fact_path} is kept by a stream with another checkpoint than {checkpoint}")
     raw = read_stream(spark, raw_path, BRONZE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    writer = raw.writeStream.foreachBatch(batch_merger(spark, fact_path, tz)).option(
+    writer = raw.writeStream.foreachBatch(batch_merger(spark, fact_path, tz, stream_id)).option(
         "checkpointLocation", f"{checkpoint}/fact"
     )
     return with_trigger(writer, trigger).start()

@@ -97,6 +97,22 @@ def test_streaming_fact_restart_does_not_double_count(spark, data_dir, tmp_path)
     assert bag(read_stream_fact(spark, fact_path), 9) == bag(expected, 9)
 
 
+def test_late_merge_between_replays_and_foreign_checkpoints(spark, data_dir, tmp_path):
+    from netpulse.plans.gold_tables import merge_into_fact
+    from netpulse.streaming.fact import batch_merger, read_stream_fact, start_fact_stream
+
+    raw, late = (read_table(spark, data_dir, name) for name in ("probe_results", "late_results"))
+    fact_path = str(tmp_path / "a fact")
+    merge = batch_merger(spark, fact_path, stream_id="first")
+    merge(raw, 0)
+    merge_into_fact(spark, fact_path, refine(late))
+    merge(raw, 0)
+    expected = _fact_over(spark, data_dir, "probe_results", "late_results")
+    assert bag(read_stream_fact(spark, fact_path), 9) == bag(expected, 9)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start_fact_stream(spark, str(tmp_path), fact_path, str(tmp_path / "new"), "available_now")
+
+
 def test_streaming_fact_replayed_batch_is_not_double_counted(spark, data_dir, tmp_path):
     from netpulse.streaming.fact import batch_merger, read_stream_fact
 
