@@ -3,7 +3,8 @@
     python -m netpulse bronze-stream --topic T --bronze B --checkpoint C
     python -m netpulse silver-stream --bronze B --silver S --checkpoint C
     python -m netpulse gold-refresh --silver S --gold G
-    python -m netpulse merge-late --fact F --late-raw L
+    python -m netpulse merge-late --fact F --late-raw L [--name N]
+    python -m netpulse compact-fact --fact F --out O
     python -m netpulse fact-stream --raw R --fact F --checkpoint C
     python -m netpulse report NAME --data D --out O
 
@@ -18,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from netpulse.operators.silver import refine
 from netpulse.plans import batch, feed
-from netpulse.plans.gold_tables import merge_into_fact, pinned_silver, refresh_gold
+from netpulse.plans.gold_tables import compact_fact, merge_into_fact, pinned_silver, refresh_gold
 from netpulse.streaming.fact import start_fact_stream
 from netpulse.streaming.jobs import AVAILABLE_NOW, DEFAULT_TRIGGER, start_bronze_stream, start_silver_stream
 
@@ -77,6 +78,11 @@ def main(argv: list[str] | None = None) -> None:
     m = sub.add_parser("merge-late", help="merge late raw rows into a stored fact")
     m.add_argument("--fact", required=True)
     m.add_argument("--late-raw", required=True)
+    m.add_argument("--name", help="of this merge; repeating it under the same name replaces what it wrote")
+
+    c = sub.add_parser("compact-fact", help="fold the parts of a stored fact into a new table")
+    c.add_argument("--fact", required=True)
+    c.add_argument("--out", required=True)
 
     r = sub.add_parser("report", help="run a report over a data folder and write it as Parquet")
     r.add_argument("name", choices=sorted(REPORTS))
@@ -101,7 +107,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "gold-refresh":
         refresh_gold(spark, pinned_silver(spark, args.silver), args.gold).show(truncate=False)
     elif args.command == "merge-late":
-        merge_into_fact(spark, args.fact, refine(spark.read.parquet(args.late_raw)))
+        merge_into_fact(args.fact, refine(spark.read.parquet(args.late_raw)), args.name)
+    elif args.command == "compact-fact":
+        compact_fact(spark, args.fact, args.out)
     elif args.command == "report":
         REPORTS[args.name](spark, args.data).write.mode("errorifexists").parquet(args.out)
 

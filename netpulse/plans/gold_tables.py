@@ -1,19 +1,19 @@
-"""Gold table storage: full refresh, incremental merge of late rows, and reads.
-
-The fact table is stored partitioned by ``event_date`` and keeps, beside the
-13 published columns, the additive partial aggregates (counts and sums) of
-each group.  With those, late rows merge into exactly the groups they touch,
-and every mean stays a mean over all rows of the group, without reading
-silver again.  Readers select the published columns.
+"""Gold table storage: full refresh, merge of late rows, compaction, and reads.
+
+The fact is stored as additive partial aggregates (counts and sums) in parts:
+one from each refresh, merge of late rows or micro-batch of a stream.  Every
+writer adds or replaces its own part alone, so stored groups are never
+rewritten and writers can't undo each other's work.  :func:`read_fact`
+combines the parts, so every mean stays a mean over all rows of its group;
+:func:`compact_fact` folds many small parts into one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from netpulse.operators import gold
 from netpulse.operators.gold import PARTIAL_COLUMNS
@@ -21,15 +21,12 @@ from netpulse.schemas import (
     DIM_DATETIME_SCHEMA,
     DIM_DESTINATION_SCHEMA,
     DIM_PROBE_SCHEMA,
-    FACT_COLUMNS,
-    FACT_DDL,
     FACT_KEY,
     SILVER_COLUMNS,
     SILVER_SCHEMA,
     struct,
 )
-from netpulse.session import scratch_root
-from netpulse.sources.tables import read_if_present, typed_casts
+from netpulse.sources.tables import typed_casts
 
 DIM_PROBE = "gold_dim_probe"
 DIM_DESTINATION = "gold_dim_destination"
@@ -37,22 +34,17 @@ DIM_DATETIME = "gold_dim_datetime"
 FACT = "gold_fact_network_quality"
 GOLD_TABLES = [DIM_PROBE, DIM_DESTINATION, DIM_DATETIME, FACT]
 
-PARTITION_COLUMN = "event_date"
-STORED_FACT_COLUMNS = FACT_COLUMNS + PARTIAL_COLUMNS + [PARTITION_COLUMN]
-# Declared schema of the stored fact: published columns, additive partials, date.
-STORED_FACT_SCHEMA = struct(
-    FACT_DDL
-    + ", n BIGINT, succ BIGINT, fail BIGINT, lat_sum DOUBLE, lat_n BIGINT, lat_min DOUBLE, "
-    "lat_max DOUBLE, loss_sum DOUBLE, loss_n BIGINT, size_sum BIGINT, size_n BIGINT, event_date STRING"
+FACT_PARTS_SCHEMA = struct(
+    "datetime_key STRING, prb_id BIGINT, dst_addr STRING, n BIGINT, succ BIGINT, fail BIGINT, lat_sum DOUBLE, "
+    "lat_n BIGINT, lat_min DOUBLE, lat_max DOUBLE, loss_sum DOUBLE, loss_n BIGINT, size_sum BIGINT, size_n BIGINT, "
+    "source STRING, batch BIGINT, event_date STRING"
 )
-# Of a fact kept by a stream: which stream last merged a micro-batch into the date, and the batch's number.
-MARK_COLUMNS = ["applied_stream", "applied_batch"]
-MARKED_FACT_SCHEMA = StructType([*STORED_FACT_SCHEMA, *struct("applied_stream STRING, applied_batch BIGINT")])
+PART_COLUMNS = ["source", "batch", "event_date"]
+STREAM = "stream-"
 TABLE_SCHEMAS = {
     DIM_PROBE: DIM_PROBE_SCHEMA,
     DIM_DESTINATION: DIM_DESTINATION_SCHEMA,
     DIM_DATETIME: DIM_DATETIME_SCHEMA,
-    FACT: STORED_FACT_SCHEMA,
 }
 
 
@@ -69,53 +61,63 @@ def pinned_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(silver_path).select(*SILVER_COLUMNS)
 
 
-# Most dates a merge lists explicitly for partition pruning (a few decades of days).
-MAX_PRUNED_DATES = 20000
+def write_fact(partials: DataFrame, path: str) -> None:
+    """Replace the whole stored fact by these fact-grain partials."""
+    _write_parts(_as_part(partials, "refresh"), path, "static")
 
 
-def touched_partitions(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored fact rows of the dates present in ``changes``, reading only those dates.
+def write_part(partials: DataFrame, path: str, source: str, batch: int = 0) -> None:
+    """Add one part to the stored fact.
 
-    The distinct dates of a batch of changes are few (bounded by calendar
-    days), so they are fetched and applied as a static partition filter,
-    which prunes the scan to the touched date folders.  Should a batch ever
-    span more dates than that, a semi-join keeps the result exact.
+    Writing it again, with the same rows, replaces what an earlier and perhaps
+    unfinished attempt left of it.
     """
-    dates = [r[0] for r in changes.select(PARTITION_COLUMN).distinct().limit(MAX_PRUNED_DATES + 1).collect()]
-    if len(dates) <= MAX_PRUNED_DATES:
-        return stored.where(F.col(PARTITION_COLUMN).isin(dates))
-    return stored.join(changes.select(PARTITION_COLUMN).distinct(), PARTITION_COLUMN, "left_semi")
+    _write_parts(_as_part(partials, source, batch), path, "dynamic")
 
 
-def stored_fact_rows(partials: DataFrame, marks: Sequence[str] = ()) -> DataFrame:
-    """Fact rows for storage from fact-grain partials (keys, partials, event_date and any marks)."""
-    return partials.select(*FACT_KEY, *gold.quality_measures(), *PARTIAL_COLUMNS, PARTITION_COLUMN, *marks)
+def _as_part(partials: DataFrame, source: str, batch: int = 0) -> DataFrame:
+    return partials.withColumns({"source": F.lit(source), "batch": F.lit(batch).cast("bigint")})
 
 
-def write_fact(rows: DataFrame, path: str, only_touched_dates: bool = False) -> None:
-    """Write stored fact rows; with ``only_touched_dates`` replace just the dates present.
+def _write_parts(parts: DataFrame, path: str, overwrite: str) -> None:
+    """Write parts in folders by date, replacing all parts or (``dynamic``) only those given.
 
     Rows are rebalanced on the hour key first, so an hour lands in one or a
     few files instead of one file per task and date.  A rebalance (unlike a
     plain repartition) lets adaptive execution split an oversized hour into
     several tasks and merge small ones, so a burst hour cannot stall one task.
     """
-    writer = rows.hint("rebalance", "datetime_key").write.mode("overwrite").partitionBy(PARTITION_COLUMN)
-    if only_touched_dates:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(path)
+    rows = parts.select(*FACT_KEY, *PARTIAL_COLUMNS, *PART_COLUMNS).hint("rebalance", "datetime_key")
+    writer = rows.write.mode("overwrite").partitionBy(*PART_COLUMNS)
+    writer.option("partitionOverwriteMode", overwrite).parquet(path)
 
 
-def read_fact_storage(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact with its partials; an existing but empty table reads as empty."""
-    return spark.read.schema(STORED_FACT_SCHEMA).parquet(path).select(*STORED_FACT_COLUMNS)
+def read_parts(spark: SparkSession, path: str) -> DataFrame:
+    """The stored parts of the fact: partials with their source, batch and date."""
+    return spark.read.schema(FACT_PARTS_SCHEMA).parquet(path)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The published fact (13 columns in declared order)."""
-    return read_fact_storage(spark, path).select(*FACT_COLUMNS)
+    """The published fact (13 columns in declared order), combined from its parts."""
+    return gold.finalize_quality(gold.merge_partials(read_parts(spark, path), FACT_KEY), FACT_KEY)
+
+
+def compact_fact(spark: SparkSession, path: str, target: str) -> None:
+    """Fold the parts of a stored fact together, into a new table at ``target``.
+
+    Stop the fact's writers first, and let them go on with ``target``.  The
+    last micro-batch of a stream stays a part of its own: it is the only one
+    the stream may write again.  The old table is left as it is.
+    """
+    parts = read_parts(spark, path)
+    streamed = F.col("source").startswith(STREAM)
+    last = parts.where(streamed).agg(F.max("batch")).first()[0]
+    kept = streamed & (F.col("batch") == F.lit(last)) if last is not None else F.lit(False)
+    folded = parts.withColumns(
+        {"source": F.when(kept, F.col("source")).otherwise("folded"), "batch": F.when(kept, F.col("batch")).otherwise(0)}
+    )
+    merged = gold.merge_partials(folded, [*FACT_KEY, *PART_COLUMNS]).hint("rebalance", "datetime_key")
+    merged.write.mode("errorifexists").partitionBy(*PART_COLUMNS).parquet(target)
 
 
 def read_gold(spark: SparkSession, gold_root: str, table: str) -> DataFrame:
@@ -138,7 +140,7 @@ def refresh_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> Data
     ]
     for name, rows, schema in dims:
         typed_casts(rows, schema).write.mode("overwrite").parquet(gold_path(gold_root, name))
-    write_fact(stored_fact_rows(gold.fact_partials(silver)), gold_path(gold_root, FACT))
+    write_fact(gold.fact_partials(silver), gold_path(gold_root, FACT))
     return gold_row_counts(spark, gold_root)
 
 
@@ -152,27 +154,13 @@ def gold_row_counts(spark: SparkSession, gold_root: str) -> DataFrame:
     return counts
 
 
-def merge_into_fact(spark: SparkSession, fact_path: str, new_silver: DataFrame) -> None:
-    """Merge new silver rows into the stored fact, rewriting only the dates they touch.
+def merge_into_fact(fact_path: str, new_silver: DataFrame, name: str | None = None) -> None:
+    """Merge new silver rows into the stored fact, without reading or rewriting what it holds.
 
-    Partials of the new rows are combined with the stored partials of the
-    touched dates (untouched dates are pruned from the scan), the measures
-    are recomputed from the sums,
-    and only those date partitions are replaced.  Groups the new rows do not
-    touch keep their values.  The marks of a stream that keeps the same fact
-    stay, so a micro-batch it replays later is still recognised.
+    Under a ``name`` of its own a failed merge can be repeated with the same
+    rows: it replaces what it wrote.  Without a name every call adds its rows.
     """
-    keys = [*FACT_KEY, PARTITION_COLUMN]
-    scratch_root(spark)
-    incoming = gold.fact_partials(new_silver).checkpoint()
-    stored = read_if_present(spark, fact_path, MARKED_FACT_SCHEMA)
-    if stored is None:
-        write_fact(stored_fact_rows(incoming), fact_path, only_touched_dates=True)
-        return
-    current = touched_partitions(stored, incoming)
-    current = current.select(*keys, *PARTIAL_COLUMNS, *MARK_COLUMNS)
-    merged = gold.merge_partials(current.unionByName(incoming, allowMissingColumns=True), keys, MARK_COLUMNS)
-    write_fact(stored_fact_rows(merged, MARK_COLUMNS), fact_path, only_touched_dates=True)
+    write_part(gold.fact_partials(new_silver), fact_path, f"late-{name or uuid.uuid4().hex}")
 
 
 def check_gold(spark: SparkSession, gold_root: str) -> DataFrame:

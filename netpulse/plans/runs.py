@@ -23,7 +23,6 @@ from netpulse.plans.gold_tables import (
     pinned_silver,
     read_fact,
     refresh_gold,
-    stored_fact_rows,
     write_fact,
 )
 from netpulse.schemas import BRONZE_SCHEMA
@@ -176,8 +175,8 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "fact-merge")
     fact_path = f"{run}/{FACT}"
     first = refine(read_table(spark, data_dir, "probe_results"))
-    write_fact(stored_fact_rows(gold.fact_partials(first)), fact_path)
-    merge_into_fact(spark, fact_path, refine(read_table(spark, data_dir, "late_results")))
+    write_fact(gold.fact_partials(first), fact_path)
+    merge_into_fact(fact_path, refine(read_table(spark, data_dir, "late_results")))
     return read_fact(spark, fact_path)
 
 
@@ -238,7 +237,7 @@ def frames_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest_bronze(spark, topic, bronze, ckpt)
     refine_silver(spark, bronze, silver, ckpt)
     fact_path = f"{run}/{FACT}"
-    write_fact(stored_fact_rows(gold.fact_partials(pinned_silver(spark, silver))), fact_path)
+    write_fact(gold.fact_partials(pinned_silver(spark, silver)), fact_path)
     return read_fact(spark, fact_path)
 
 
@@ -250,7 +249,7 @@ def layer_row_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     refine_silver(spark, bronze, silver, ckpt)
     s = pinned_silver(spark, silver)
     fact_path = f"{run}/{FACT}"
-    write_fact(stored_fact_rows(gold.fact_partials(s)), fact_path)
+    write_fact(gold.fact_partials(s), fact_path)
     fact = read_fact(spark, fact_path)
 
     def count(name: str, df: DataFrame) -> DataFrame:

@@ -1,16 +1,13 @@
 """The hourly fact kept current by a stream, with the fact table as its only state.
 
-Raw rows stream in and each micro-batch is refined exactly as in silver and
-reduced to fact-grain partial aggregates.  The batch's partials are merged
-into the stored partials of the dates they touch, and only those date
-partitions are rewritten.  No state store is used, so nothing grows beyond
-the fact itself, and nothing is dropped as late: a late row merges into its
-own hour whenever it arrives.
-
-Exactly once: every stored date partition carries the id of the last
-micro-batch merged into it.  A micro-batch replayed after a failure skips
-the partitions that already carry its id, so a partially committed batch is
-completed and never double counted.  A stream with a fresh checkpoint would
+Raw rows stream in; each micro-batch is refined exactly as in silver, reduced
+to fact-grain partial aggregates, and added to the stored fact as a part of
+its own.  No state store is used, so nothing grows beyond the fact itself, and
+nothing is dropped as late: a late row counts in its own hour whenever it
+arrives.
+
+Exactly once: a micro-batch replayed after a failure replaces its own part,
+however much of it had been written.  A stream with a fresh checkpoint would
 read everything again and number its batches from 0, so it refuses to start on
 a fact that another stream keeps.
 """
@@ -24,19 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from netpulse.operators import gold
-from netpulse.operators.gold import PARTIAL_COLUMNS
 from netpulse.operators.silver import refine
-from netpulse.plans.gold_tables import (
-    MARK_COLUMNS,
-    MARKED_FACT_SCHEMA,
-    PARTITION_COLUMN,
-    read_fact,
-    stored_fact_rows,
-    touched_partitions,
-    write_fact,
-)
-from netpulse.schemas import BRONZE_SCHEMA, FACT_KEY, struct
-from netpulse.session import scratch_root
+from netpulse.plans.gold_tables import FACT_PARTS_SCHEMA, STREAM, read_fact, write_part
+from netpulse.schemas import BRONZE_SCHEMA, struct
 from netpulse.sources.tables import read_if_present, read_stream
 from netpulse.streaming.jobs import DEFAULT_TRIGGER, with_trigger
 
@@ -57,24 +44,11 @@ def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     return name
 
 
-def batch_merger(spark: SparkSession, fact_path: str, tz: str = "UTC", stream_id: str | None = None):
-    """The foreachBatch function that merges one micro-batch of raw rows into the fact."""
-    keys = [*FACT_KEY, PARTITION_COLUMN]
+def batch_merger(fact_path: str, stream_id: str, tz: str = "UTC"):
+    """The foreachBatch function that adds one micro-batch of raw rows to the fact."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = gold.fact_partials(refine(batch, tz)).checkpoint()
-        stored = read_if_present(spark, fact_path, MARKED_FACT_SCHEMA)
-        if stored is None:
-            stored = spark.createDataFrame([], MARKED_FACT_SCHEMA)
-        current = touched_partitions(stored, incoming)
-        done = current.where(F.col("applied_batch") >= F.lit(batch_id)).select(PARTITION_COLUMN).distinct()
-        todo_in = incoming.join(done, PARTITION_COLUMN, "left_anti")
-        todo_cur = current.join(done, PARTITION_COLUMN, "left_anti").select(*keys, *PARTIAL_COLUMNS)
-        merged = gold.merge_partials(todo_cur.unionByName(todo_in), keys)
-        marked = merged.withColumns(
-            {"applied_stream": F.lit(stream_id).cast("string"), "applied_batch": F.lit(batch_id).cast("bigint")}
-        )
-        write_fact(stored_fact_rows(marked, MARK_COLUMNS), fact_path, only_touched_dates=True)
+        write_part(gold.fact_partials(refine(batch, tz)), fact_path, STREAM + stream_id, batch_id)
 
     return apply
 
@@ -92,13 +66,13 @@ def start_fact_stream(
 
     Raises ValueError if a stream with another checkpoint keeps the fact.
     """
-    scratch_root(spark)
-    stored = read_if_present(spark, fact_path, MARKED_FACT_SCHEMA)
+    stored = read_if_present(spark, fact_path, FACT_PARTS_SCHEMA)
     stream_id = _stream_id(spark, checkpoint)
-    if stored is not None and not stored.where(F.col("applied_stream") != stream_id).isEmpty():
+    others = F.col("source").startswith(STREAM) & (F.col("source") != STREAM + stream_id)
+    if stored is not None and not stored.where(others).isEmpty():
         raise ValueError(f"{fact_path} is kept by a stream with another checkpoint than {checkpoint}")
     raw = read_stream(spark, raw_path, BRONZE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    writer = raw.writeStream.foreachBatch(batch_merger(spark, fact_path, tz, stream_id)).option(
+    writer = raw.writeStream.foreachBatch(batch_merger(fact_path, stream_id, tz)).option(
         "checkpointLocation", f"{checkpoint}/fact"
     )
     return with_trigger(writer, trigger).start()

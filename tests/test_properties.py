@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from netpulse.operators import gold
 from netpulse.operators.silver import refine
-from netpulse.plans.gold_tables import merge_into_fact, read_fact, stored_fact_rows, write_fact
+from netpulse.plans.gold_tables import merge_into_fact, read_fact, write_fact
 from netpulse.schemas import BRONZE_SCHEMA
 
 BASE = 1770000000
@@ -77,8 +77,8 @@ def test_fact_laws(spark, rows):
 def test_merge_equals_rebuild(spark, tmp_path_factory, first, late):
     path = str(tmp_path_factory.mktemp("fact") / "fact")
     old, new = refine(to_df(spark, first)), refine(to_df(spark, late))
-    write_fact(stored_fact_rows(gold.fact_partials(old)), path)
-    merge_into_fact(spark, path, new)
+    write_fact(gold.fact_partials(old), path)
+    merge_into_fact(path, new)
     rebuilt = gold.fact_network_quality(old.unionByName(new))
     got = read_fact(spark, path)
     assert bag(got) == bag(rebuilt)

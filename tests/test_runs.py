@@ -97,34 +97,39 @@ def test_streaming_fact_restart_does_not_double_count(spark, data_dir, tmp_path)
     assert bag(read_stream_fact(spark, fact_path), 9) == bag(expected, 9)
 
 
-def test_late_merge_between_replays_and_foreign_checkpoints(spark, data_dir, tmp_path):
-    from netpulse.plans.gold_tables import merge_into_fact
+def _files(folder):
+    return {str(f): f.stat().st_mtime_ns for f in folder.rglob("*.parquet")}
+
+
+def test_fact_survives_replays_late_merges_and_compaction(spark, data_dir, tmp_path):
+    from netpulse.plans.gold_tables import compact_fact, merge_into_fact, read_parts
     from netpulse.streaming.fact import batch_merger, read_stream_fact, start_fact_stream
 
     raw, late = (read_table(spark, data_dir, name) for name in ("probe_results", "late_results"))
+    early = F.col("event_timestamp") < 1770292800
+    rest = raw.where(~F.coalesce(early, F.lit(False)))
+    expected = bag(_fact_over(spark, data_dir, "probe_results", "late_results"), 9)
     fact_path = str(tmp_path / "a fact")
-    merge = batch_merger(spark, fact_path, stream_id="first")
-    merge(raw, 0)
-    merge_into_fact(spark, fact_path, refine(late))
-    merge(raw, 0)
-    expected = _fact_over(spark, data_dir, "probe_results", "late_results")
-    assert bag(read_stream_fact(spark, fact_path), 9) == bag(expected, 9)
+    merge = batch_merger(fact_path, "first")
+    merge(raw.where(early), 0)
+    # A write cut short: only some rows of the batch are there when it is replayed.
+    merge(rest.where("prb_id % 2 = 0"), 1)
+    before = _files(tmp_path / "a fact")
+    merge_into_fact(fact_path, refine(late), "monday")
+    assert before.items() <= _files(tmp_path / "a fact").items()
+    merge(rest, 1)
+    merge_into_fact(fact_path, refine(late), "monday")
+    assert bag(read_stream_fact(spark, fact_path), 9) == expected
+
+    compacted = str(tmp_path / "compacted")
+    compact_fact(spark, fact_path, compacted)
+    assert {(r.source, r.batch) for r in read_parts(spark, compacted).select("source", "batch").distinct().collect()} == {
+        ("folded", 0), ("stream-first", 1)
+    }
+    batch_merger(compacted, "first")(rest, 1)
+    assert bag(read_stream_fact(spark, compacted), 9) == expected
     with pytest.raises(ValueError, match="another checkpoint"):
-        start_fact_stream(spark, str(tmp_path), fact_path, str(tmp_path / "new"), "available_now")
-
-
-def test_streaming_fact_replayed_batch_is_not_double_counted(spark, data_dir, tmp_path):
-    from netpulse.streaming.fact import batch_merger, read_stream_fact
-
-    raw = read_table(spark, data_dir, "probe_results")
-    late = read_table(spark, data_dir, "late_results")
-    fact_path = str(tmp_path / "fact")
-    merge = batch_merger(spark, fact_path)
-    merge(raw, 0)
-    merge(late, 1)
-    merge(late, 1)
-    expected = _fact_over(spark, data_dir, "probe_results", "late_results")
-    assert bag(read_stream_fact(spark, fact_path), 9) == bag(expected, 9)
+        start_fact_stream(spark, str(tmp_path), compacted, str(tmp_path / "new"), "available_now")
 
 
 def test_stream_glob_matches_only_the_path():

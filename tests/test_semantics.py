@@ -133,13 +133,11 @@ def test_silver_stream_plan_is_narrow(spark, data_root, capsys):
     assert "Exchange" not in plan and "StateStore" not in plan
 
 
-def test_merge_reads_only_touched_dates(spark, data_root, tmp_path, capsys):
-    from netpulse.plans.gold_tables import read_fact_storage, stored_fact_rows, touched_partitions, write_fact
+def test_stored_fact_is_pruned_by_date(spark, data_root, tmp_path, capsys):
+    from netpulse.plans.gold_tables import read_parts, write_fact
 
     raw = spark.read.parquet(f"{data_root}/sf0.01/probe_results.parquet")
     path = str(tmp_path / "fact")
-    write_fact(stored_fact_rows(gold.fact_partials(refine(raw))), path)
-    changes = gold.fact_partials(refine(raw).where("event_date = '2026-02-04'"))
-    plan = _plan(touched_partitions(read_fact_storage(spark, path), changes), capsys)
-    assert "PartitionFilters: [isnotnull(event_date" in plan and "(event_date#" in plan
-    assert "= 2026-02-04)" in plan
+    write_fact(gold.fact_partials(refine(raw)), path)
+    plan = _plan(read_parts(spark, path).where("event_date = '2026-02-04'"), capsys)
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "= 2026-02-04)" in plan
