@@ -89,6 +89,40 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+_ACCOUNT = re.compile(
+    r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+)
+# Characters of an account number by its country, without spaces.
+_ACCOUNT_CHARS = {
+    country: chars
+    for chars, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers, which words or numbers in capitals may follow.
+
+    Of the ends at a space or at the last group, the one that fits the country
+    is tried first, then the others from the longest on.
+    """
+    found = _ACCOUNT.search(text)
+    while found:
+        start, end = found.span()
+        chars = _ACCOUNT_CHARS.get(text[start : start + 2])
+        ends = [end, *(at for at in range(end - 1, start, -1) if text[at] == " ")]
+        ends.sort(key=lambda at: len(text[start:at].replace(" ", "")) != chars)
+        done = next((at for at in ends if mod97(text[start:at])), None)
+        if done:
+            yield start, done
+        found = _ACCOUNT.search(text, done or start + 1)
+
+
 def _address(span: str) -> bool:
     return all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in span.split("."))
 
@@ -103,11 +137,7 @@ KINDS = (
     Kind("ip", _matches(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _address, 0.6, _words("ip", "address", "host", "server")),
     Kind("card", _matches(r"[0-9](?:[\x20-]?[0-9])+"), _card, 0.6, _words("card", "visa", "mastercard", "credit", "pay")),
     Kind("phone", _matches(r"\+[0-9][\x20().0-9-]+[0-9]"), _digits(8, 15), 0.6, _words("phone", "call", "tel", "mobile", "fax")),
-    Kind(
-        "iban",
-        _matches(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"),
-        mod97, 0.6, _words("iban", "account", "bank", "konto", "compte", "cuenta"),
-    ),
+    Kind("iban", _accounts, mod97, 0.6, _words("iban", "account", "bank", "konto", "compte", "cuenta")),
     Kind(
         "ssn",
         _matches(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"),

@@ -113,6 +113,18 @@ def test_personal_data_report_and_redaction(docs, texts, no_docs):
         if text is not None:
             assert clean[key]["n_chars"] == len(clean[key]["text"])
             assert pii.find_spans(clean[key]["text"]) == []
+@pytest.mark.parametrize("after", ["", " BIC", " 12", " BANCO", " IBAN", " SEPA 2024 X", " GB82 WEST 1234 5698 7654 32", " Bank"])
+@pytest.mark.parametrize(
+    "account",
+    # Published example account numbers.
+    ["ES91 2100 0418 4502 0005 1332", "BE68539007547034", "PL61 1090 1014 0000 0712 1981 2874", "AT61 1904 3002 3457 3201"],
+)
+def test_account_numbers_end_before_the_next_word(account, after):
+    text = f"REF AB12 CDEF {account}{after} and more"
+    spans = [text[s.start : s.end] for s in pii.find_spans(text) if s.kind == "iban"]
+    assert spans == [account, *([after.strip()] if "WEST" in after else [])]
+
+
         base = ",".join(s for s in spans.split(",") if s.split(":")[0] in pii.BASE_KINDS)
         assert found[key]["base_sha256"] == hashlib.sha256(base.encode()).hexdigest()
     assert any(r["n_card"] and r["n_email"] and r["n_ip"] and r["n_phone"] for r in found.values())
