@@ -59,7 +59,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"), order=packing.FILE_ORDER)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

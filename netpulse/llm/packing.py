@@ -1,9 +1,10 @@
 """Packs tokenised documents into sequences of fixed length with little padding.
 
-Every full window of a document is a sequence of its own.  What remains of
-each document is shorter than a window; there are at most ``capacity - 1``
-different lengths, so their counts are a small table however many documents
-there are.  For the longest remaining length, subset-sum dynamic programming
+Documents are packed in stretches that follow each other in the order of the
+input, and so do the numbers of their sequences: a mixture of sources stays
+one.  Every full window of a document is a sequence of its own.  What remains of
+each document is shorter than a window, and only the counts of these lengths
+matter.  For the longest remaining length, subset-sum dynamic programming
 over a bitset finds the multiset of other lengths that fills its window
 closest to capacity, and the same filling is used as often as the counts
 allow.  Lengths that no multiset completes within ``MAX_SLACK`` tokens are cut
@@ -12,6 +13,7 @@ into powers of two, which fill windows exactly.
 
 from __future__ import annotations
 
+import random
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -20,18 +22,21 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from netpulse.llm.byte_bpe import ByteBpe
-from netpulse.llm.graph import SALTS, stored
-from netpulse.llm.shipping import ship_package
-from netpulse.llm.texts import slices
+from netpulse.llm.graph import stored
+from netpulse.llm.texts import map_texts
 from netpulse.session import run_dir
 
 CAPACITY = 2048
 END_ID = 1
 MAX_SLACK = 8
+STRETCH = 512
+# The order of rows in a table that is read from files.
+FILE_ORDER = ("_metadata.file_path", "_metadata.row_index")
 _ID_BYTES = 4
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -49,6 +54,8 @@ def fill_window(counts: list[int], target: int) -> dict[int, int]:
             steps.append((length, copies, sums))
             sums |= sums << length * copies & inside
             left, copies = left - copies, 2 * copies
+        if sums >> target & 1:
+            break
     total, used = sums.bit_length() - 1, {}
     for length, copies, before in reversed(steps):
         if not before >> total & 1:
@@ -146,40 +153,58 @@ def _tokenizer(tokenizer_json: str) -> ByteBpe:
 def _cut_documents(docs: DataFrame, tokenizer_json: str, capacity: int) -> DataFrame:
     """Token count and checksums of every document: of full windows, of the remainder and of its parts.
 
-    ``first_window`` numbers the full windows: a number range per task, above
-    all numbers of shared sequences.
+    All columns but ``text`` are kept.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        window = TaskContext.get().partitionId() + 1 << 40
-        for batch in batches:
-            rows = []
-            for text in batch.column(1).to_pylist():
-                ids = _tokenizer(tokenizer_json).encode(text or "") + END_ID.to_bytes(_ID_BYTES, "little")
-                tokens = len(ids) // _ID_BYTES
-                crc = lambda start, size, ids=ids: zlib.crc32(ids[start * _ID_BYTES : (start + size) * _ID_BYTES])
-                full, rest = divmod(tokens, capacity)
-                starts = accumulate(powers(rest), initial=full * capacity)
-                rows.append(
-                    (tokens, rest, window, [crc(k * capacity, capacity) for k in range(full)],
-                     crc(full * capacity, rest), [crc(at, size) for at, size in zip(starts, powers(rest))])
-                )
-                window += full
-            names = ["id", "doc_tokens", "rest", "first_window", "window_crcs", "rest_crc", "part_crcs"]
-            kinds = [*[pa.int64()] * 3, pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64())]
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
-
-    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return run(part for batch in batches for part in slices(batch, "text"))
-
-    kind = docs.schema["id"].dataType.simpleString()
-    ship_package(docs.sparkSession)
-    return docs.mapInArrow(
-        sliced,
-        f"id {kind}, doc_tokens long, rest long, first_window long, window_crcs array<long>, "
-        "rest_crc long, part_crcs array<long>",
-    )
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for text in batch.column("text").to_pylist():
+            ids = _tokenizer(tokenizer_json).encode(text or "") + END_ID.to_bytes(_ID_BYTES, "little")
+            tokens = len(ids) // _ID_BYTES
+            crc = lambda start, size, ids=ids: zlib.crc32(ids[start * _ID_BYTES : (start + size) * _ID_BYTES])
+            full, rest = divmod(tokens, capacity)
+            starts = accumulate(powers(rest), initial=full * capacity)
+            rows.append(
+                (tokens, [crc(k * capacity, capacity) for k in range(full)], crc(full * capacity, rest),
+                 [crc(at, size) for at, size in zip(starts, powers(rest))])
+            )
+        kinds = [pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int64())]
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+        kept = batch.drop_columns("text")
+        return pa.RecordBatch.from_arrays([*kept.columns, *columns], [*kept.schema.names, *_CUT])
+
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
+    return map_texts(docs, "text", run, f"{kept}, doc_tokens long, window_crcs array<long>, rest_crc long, part_crcs array<long>")
+
+
+_CUT = ("doc_tokens", "window_crcs", "rest_crc", "part_crcs")
+
+
+def pack_stretch(rows: list[tuple], capacity: int) -> Iterator[tuple[int, ...]]:
+    """Row number, start, length, checksum, tokens, sequence and offset of every piece, from rows of ``_CUT``.
+
+    Sequences are numbered from 0 in random order, since the plan puts those
+    of like documents side by side.
+    """
+    counts, ranks, pieces = [0] * capacity, [0] * capacity, []
+    for tokens, *_ in rows:
+        counts[tokens % capacity] += 1
+    plan = Plan(counts, capacity)
+    for i, (tokens, windows, rest_crc, part_crcs) in enumerate(rows):
+        for k, crc in enumerate(windows):
+            # Full windows have negative numbers at first.
+            pieces.append((i, k * capacity, capacity, crc, tokens, -1 - len(pieces), 0))
+        start, rest = len(windows) * capacity, tokens % capacity
+        if rest:
+            parts = plan.place(rest, ranks[rest])
+            ranks[rest] += 1
+            for (size, sequence, offset), crc in zip(parts, part_crcs if len(parts) > 1 else [rest_crc], strict=True):
+                pieces.append((i, start, size, crc, tokens, sequence, offset))
+                start += size
+    sequences = [sequence for *_, sequence, offset in pieces if offset == 0]
+    random.Random(len(sequences)).shuffle(sequences)
+    numbers = {sequence: n for n, sequence in enumerate(sequences)}
+    return ((*piece, numbers[sequence], offset) for *piece, sequence, offset in pieces)
 
 
 def pack_documents(
@@ -188,6 +213,8 @@ def pack_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     capacity: int = CAPACITY,
+    order: tuple[str, ...] = (),
+    stretch: int = STRETCH,
 ) -> DataFrame:
     """One row per piece of a document: where its tokens lie in which sequence.
 
@@ -195,49 +222,42 @@ def pack_documents(
     the end id alone.  ``start`` counts the document's ids before the piece,
     ``offset`` those before it in its sequence.  Sequences are at most
     ``capacity`` (a power of two) long.  Repeated rows are packed each.
+
+    Ascending ``sequence_id`` follows the documents in ascending ``order``, or
+    else as they come, but for changes of place within a stretch of about
+    ``stretch`` sequences.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    cut = stored(_cut_documents(rows, tokenizer_json, capacity), f"{run_dir(spark, 'packing')}/cut")
-
-    # Ranks within each length: a length that many documents share is dealt into parts.
-    salt = F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")
-    rests = cut.where("rest > 0").withColumn("salt", salt)
-    counts, before = [0] * capacity, {}
-    for rest, part, count in rests.groupBy("rest", "salt").count().orderBy("rest", "salt").collect():
-        before[rest, part] = counts[rest]
-        counts[rest] += count
-    plan = Plan(counts, capacity)
-    order = Window.partitionBy("rest", "salt").orderBy("id", "rest_crc", "doc_tokens")
-    ranked = rests.select(
-        "id", "rest", "salt", "doc_tokens", "rest_crc", "part_crcs", (F.row_number().over(order) - 1).alias("rank")
+    places = [F.col(c) for c in order] or [F.monotonically_increasing_id()]
+    names = [f"place_{k}" for k in range(len(places))]
+    rows = docs.select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), *[p.alias(n) for p, n in zip(places, names)]
     )
+    cut = stored(_cut_documents(rows, tokenizer_json, capacity), f"{run_dir(docs.sparkSession, 'packing')}/cut")
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[tuple]]]:
+        ids, rows, tokens = [], [], 0
         for batch in batches:
-            taken, out = [], []
-            for i, (rest, part, tokens, crc, crcs, rank) in enumerate(zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)):
-                pieces, start = plan.place(rest, before[rest, part] + rank), tokens - rest
-                for (size, sequence, offset), own in zip(pieces, crcs if len(pieces) > 1 else [crc], strict=True):
-                    taken.append(i)
-                    out.append((start, size, own, tokens, sequence, offset))
-                    start += size
-            if out:
-                columns = [pa.array(c, pa.int64()) for c in zip(*out, strict=True)]
-                names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(taken)), *columns], names)
-
-    kind = cut.schema["id"].dataType.simpleString()
-    shared = ranked.mapInArrow(place, f"id {kind}, {PIECE}")
-    full = cut.select("id", "doc_tokens", "first_window", F.posexplode("window_crcs").alias("k", "ids_crc32")).select(
-        "id",
-        (F.col("k").cast("long") * capacity).alias("start"),
-        F.lit(capacity).cast("long").alias("length"),
-        "ids_crc32",
-        "doc_tokens",
-        (F.col("first_window") + F.col("k")).alias("sequence_id"),
-        F.lit(0).cast("long").alias("offset"),
-    )
-    return shared.unionByName(full).withColumnRenamed("id", id_column)
+            for key, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                ids.append(key)
+                rows.append(row)
+                tokens += row[0]
+                if tokens >= stretch * capacity:
+                    yield ids, rows
+                    ids, rows, tokens = [], [], 0
+        if rows:
+            yield ids, rows
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 40
+        for ids, rows in stretches(batches):
+            taken, *columns, sequences, offsets = zip(*pack_stretch(rows, capacity), strict=True)
+            columns = [pa.array(c, pa.int64()) for c in (*columns, [first + s for s in sequences], offsets)]
+            first += max(sequences) + 1
+            names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, id_type).take(pa.array(taken)), *columns], names)
+
+    kind, id_type = cut.schema["id"].dataType.simpleString(), to_arrow_type(cut.schema["id"].dataType)
+    ordered = cut.repartitionByRange(*names).sortWithinPartitions(*names).select("id", *_CUT)
+    return ordered.mapInArrow(pack, f"id {kind}, {PIECE}").withColumnRenamed("id", id_column)
