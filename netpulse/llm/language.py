@@ -21,7 +21,6 @@ from netpulse.llm.texts import map_texts, strings
 PASSAGES = 80
 PASSAGE_CHARS = 400
 TOTAL_CHARS = 200_000
-LETTERS = 61
 UNKNOWN = "und"
 LANE = 256
 # Classes of characters: padding, anything but a letter, a letter foreign to all references, then the letters.
@@ -78,9 +77,30 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return following
 
 
+def place_rows(rows: list[dict[int, int]]) -> list[int]:
+    """A different place for each row so that no two rows have an entry at the same place plus key.
+
+    Row 0, which must have every key, gets place 0.
+    """
+    places, used, taken, at = [0] * len(rows), set(), set(), 0
+    by_size = sorted(range(len(rows)), key=lambda r: -len(rows[r]))
+    by_size.remove(0)
+    single = False
+    for row in [0, *by_size]:
+        if len(rows[row]) < 2 and not single:
+            single, at = True, 0  # Rows of one entry fill the gaps.
+        while at in used or any(at + key in taken for key in rows[row]):
+            at += 1
+        places[row] = at
+        used.add(at)
+        taken.update(at + key for key in rows[row])
+    return places
+
+
 class Reference(NamedTuple):
     lang: str
-    steps: np.ndarray  # By state and class: twice the next state, plus one where a new phrase begins.
+    steps: np.ndarray  # By state plus class: the state it belongs to in the upper half, twice the next one in the lower.
+    restart: np.ndarray  # By class, where a state has no step: twice the next state, plus one for the new phrase.
     cost: float  # Bits to name a phrase: the logarithm of the reference's length.
 
 
@@ -93,7 +113,7 @@ class Parser:
         for text in folded.values():
             for char in text.replace(" ", ""):
                 counts[char] = counts.get(char, 0) + 1
-        letters = sorted(counts, key=lambda c: (-counts[c], c))[:LETTERS]
+        letters = sorted(counts, key=lambda c: (-counts[c], c))
         known = {c: i for i, c in enumerate(letters, _FIRST)}
         self.width = _FIRST + len(letters)
         self.classes = np.array(
@@ -104,15 +124,16 @@ class Parser:
     def _compile(self, lang: str, text: str) -> Reference:
         symbols = self._symbols(text).tolist()
         automaton = suffix_automaton(symbols)
-        restart = np.ones(self.width, np.int32)
-        for symbol, state in automaton[0].items():
-            restart[symbol] = 2 * state + 1
+        states = place_rows(automaton)
+        restart = np.ones(self.width, np.int64)
+        for symbol, target in automaton[0].items():
+            restart[symbol] = 2 * states[target] + 1
         restart[_PAD] = 0
-        steps = np.tile(restart, (len(automaton), 1))
-        for state, known in enumerate(automaton):
+        steps = np.full(max(states) + self.width, -1, np.int64)
+        for state, known in zip(states, automaton, strict=True):
             for symbol, target in known.items():
-                steps[state, symbol] = 2 * target
-        return Reference(lang, steps.ravel(), math.log2(len(symbols) + 2))
+                steps[state + symbol] = state << 32 | 2 * states[target]
+        return Reference(lang, steps, restart, math.log2(len(symbols) + 2))
 
     def _symbols(self, text: str) -> np.ndarray:
         """Classes of the characters; a run of others than letters is one gap."""
@@ -133,10 +154,11 @@ class Parser:
             table[(end - n) * LANE : (end - n) * LANE + len(s)] = s
         table = np.ascontiguousarray(table.reshape(-1, LANE).T)
         bits = np.empty((len(self.references), len(texts)))
-        for row, (_, steps, cost) in enumerate(self.references):
-            state, phrases = np.zeros(table.shape[1], np.int32), np.ones(table.shape[1], np.int32)
+        for row, (_, steps, restart, cost) in enumerate(self.references):
+            state, phrases = np.zeros(table.shape[1], np.int64), np.ones(table.shape[1], np.int64)
             for column in table:
-                step = steps[state * self.width + column]
+                step = steps[state + column]
+                step = np.where(step >> 32 == state, step & 0xFFFFFFFF, restart[column])
                 phrases += step & 1
                 state = step >> 1
             total = np.append(0, np.cumsum(phrases))

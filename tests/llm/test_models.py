@@ -77,6 +77,20 @@ def test_languages_of_held_out_texts(spark):
     assert language.sample_references(spark.createDataFrame([], "lang string, text string")) == {}
 
 
+def test_languages_of_several_scripts_are_told_apart():
+    rnd = random.Random(8)
+    letters = lambda first, n: [chr(first + k) for k in range(n)]
+    # Made-up languages of made-up words; the last three have most of their letters in common.
+    scripts = {"latin": letters(0x61, 26), "cyrillic": letters(0x430, 32), "greek": letters(0x3B1, 17)}
+    scripts |= {f"han{k}": letters(0x4E00 + 50 * k, 300) for k in range(3)}
+    words = {lang: ["".join(rnd.choices(own, k=rnd.randint(2, 4))) for _ in range(200)] for lang, own in scripts.items()}
+    made = lambda lang, n: "".join(rnd.choices(words[lang], k=n // 3))
+    parser = language.Parser({lang: made(lang, 6000) for lang in scripts})
+    held_out = [lang for lang in scripts for _ in range(20)]
+    found = parser.predict([made(lang, 200) for lang in held_out])
+    assert [lang for lang, _ in found] == held_out
+
+
 def test_suffix_automaton_accepts_exactly_the_substrings():
     rnd = random.Random(6)
     symbols = rnd.choices(range(3), k=60)
