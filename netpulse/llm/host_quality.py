@@ -2,8 +2,10 @@
 
 Every document is measured by counts over its words and lines.  The share of
 failing documents per host is shrunk towards the rate of all hosts with a beta
-prior fitted to them, so a host with few documents isn't judged by chance.
-Documents of rejected hosts are rejected with it.
+prior fitted to them, so a host with few documents isn't judged by chance.  The
+host's own documents must show a high rate too: where most hosts are poor, a
+good one isn't taken for one of them.  Documents of rejected hosts are rejected
+with it.
 """
 
 from __future__ import annotations
@@ -78,7 +80,8 @@ def rejected_hosts(judged: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFr
 
     The prior's mean is the rate of all documents, its strength follows from
     how much more the hosts' rates vary than documents drawn alike would.
-    NULL is no host.
+    The host's own rate must exceed ``max_rate`` by more than a standard error
+    (Wilson's lower bound).  NULL is no host.
     """
     hosts = judged.where("host is not null").groupBy("host").agg(
         F.count("*").alias("n"), F.count_if("rule_failed").alias("failed")
@@ -91,7 +94,9 @@ def rejected_hosts(judged: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFr
     between = (spread - noise * total["hosts"]) / n
     strength = min(max(noise / between - 1, 1.0), 1e6) if between > 0 else 1e6
     rate = (F.col("failed") + mean * strength) / (F.col("n") + strength)
-    return hosts.select("host", rate.alias("failure_rate")).where(F.col("failure_rate") > max_rate)
+    error = F.sqrt(F.col("failed") * (F.col("n") - F.col("failed")) / F.col("n") + 0.25)
+    own = (F.col("failed") + 0.5 - error) / (F.col("n") + 1)
+    return hosts.where((rate > max_rate) & (own > max_rate)).select("host", rate.alias("failure_rate"))
 
 
 def _with_host_verdict(judged: DataFrame, folder: str, spread: str) -> DataFrame:

@@ -48,6 +48,16 @@ def test_documents_of_a_failing_host_are_rejected(spark):
     assert {r["doc_id"] for r in host_quality.keep_good_documents(docs).collect()} == kept
 
 
+def test_good_hosts_are_kept_where_most_documents_fail(spark):
+    # Made-up hosts: large ones that mostly send junk, alike but for chance, and small ones with clean documents.
+    good, junk = " ".join(f"w{i}" for i in range(80)), " ".join(f"## {i}" for i in range(60))
+    rows = [(i, good if i % 40 < 12 else junk, f"poor{i % 4}") for i in range(1600)]
+    rows += [(5000 + i, good, f"small{i}") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r["doc_id"] for r in host_quality.judge_documents(docs).where("kept").collect()}
+    assert kept == set(range(5000, 5020))
+
+
 def test_token_counts_equal_the_library(docs, texts):
     pieces = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     expected = {(k, len((t or "").encode()), len(pieces.encode(t or ""))) for k, t in texts.items()}
