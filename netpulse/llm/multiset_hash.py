@@ -1,8 +1,8 @@
 """Fingerprints of texts as multisets of short passages.
 
 Each passage is hashed to a vector of ``WIDTH`` signs, and a text's
-fingerprint is the sum of the vectors of its passages modulo 2**16.  The order
-of passages doesn't matter, and passages can be added or removed without
+fingerprint is the sum of the vectors of its passages modulo 2**16.  Line ends
+belong to no passage.  The order of lines doesn't matter, and passages can be added or removed without
 reading the rest.  Two fingerprints point in similar directions to the degree
 in which their texts share passages.
 """
@@ -25,17 +25,17 @@ from netpulse.llm.texts import map_texts
 
 WIDTH = 128
 # A passage ends with its line or sentence, or after 64 characters.
-_PASSAGE = re.compile(r"[^\n.!?]{1,64}[\n.!?]*|[\n.!?]+")
+_PASSAGE = re.compile(r"[^\r\n.!?]{1,64}[.!?]*|[.!?]+")
 DOCS_PER_RANGE = 1000
 MAX_RANGES = 100_000
 
 
 def hash_passages(passages: list[str]) -> np.ndarray:
-    """Sum of the passages' sign vectors, as numbers modulo 2**16."""
+    """Sum of the passages' sign vectors, as numbers modulo 2**16; line ends after a passage don't count."""
     total = np.zeros(WIDTH, np.int64)
     for k in range(0, len(passages), 1 << 15):
         part = passages[k : k + (1 << 15)]
-        bits = np.frombuffer(b"".join([xxhash.xxh3_128_digest(p.encode()) for p in part]), np.uint8)
+        bits = np.frombuffer(b"".join([xxhash.xxh3_128_digest(p.rstrip("\r\n").encode()) for p in part]), np.uint8)
         total += 2 * np.unpackbits(bits).reshape(-1, WIDTH).sum(axis=0, dtype=np.int64) - len(part)
     return total.astype(np.uint16)
 
@@ -46,7 +46,7 @@ def fingerprint(text: str) -> np.ndarray:
 
 def replace_end(text: str, known: np.ndarray, cut: int, ending: str) -> np.ndarray:
     """Fingerprint of ``text[:cut] + ending`` from that of ``text``: only passages near the end are read."""
-    # No passage that began earlier can reach the cut, unless it ends in a run of line or sentence ends.
+    # Only the passage that reaches the cut can change with what follows.
     start = cut
     for passage in _PASSAGE.finditer(text):
         if passage.end() >= cut:

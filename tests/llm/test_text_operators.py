@@ -113,16 +113,6 @@ def test_checksums_and_context_decide_on_further_kinds():
     assert pii.find_spans("part 123-45-6789") == []
 
 
-def test_personal_data_report_and_redaction(docs, texts, no_docs):
-    found = {r["doc_id"]: r for r in pii.personal_data(docs).collect()}
-    assert found.keys() == texts.keys()
-    clean = {r["doc_id"]: r for r in pii.redact_documents(docs).collect()}
-    for key, text in texts.items():
-        spans = found[key]["spans"]
-        assert (clean[key]["text"] == text) == (spans == "")
-        if text is not None:
-            assert clean[key]["n_chars"] == len(clean[key]["text"])
-            assert pii.find_spans(clean[key]["text"]) == []
 @pytest.mark.parametrize("after", ["", " BIC", " 12", " BANCO", " IBAN", " SEPA 2024 X", " GB82 WEST 1234 5698 7654 32", " Bank"])
 @pytest.mark.parametrize(
     "account",
@@ -135,6 +125,16 @@ def test_account_numbers_end_before_the_next_word(account, after):
     assert spans == [account, *([after.strip()] if "WEST" in after else [])]
 
 
+def test_personal_data_report_and_redaction(docs, texts, no_docs):
+    found = {r["doc_id"]: r for r in pii.personal_data(docs).collect()}
+    assert found.keys() == texts.keys()
+    clean = {r["doc_id"]: r for r in pii.redact_documents(docs).collect()}
+    for key, text in texts.items():
+        spans = found[key]["spans"]
+        assert (clean[key]["text"] == text) == (spans == "")
+        if text is not None:
+            assert clean[key]["n_chars"] == len(clean[key]["text"])
+            assert pii.find_spans(clean[key]["text"]) == []
         base = ",".join(s for s in spans.split(",") if s.split(":")[0] in pii.BASE_KINDS)
         assert found[key]["base_sha256"] == hashlib.sha256(base.encode()).hexdigest()
     assert any(r["n_card"] and r["n_email"] and r["n_ip"] and r["n_phone"] for r in found.values())
@@ -167,6 +167,19 @@ def test_fingerprints_ignore_order_and_allow_deletion():
     assert (whole - multiset_hash.hash_passages([b]) == multiset_hash.fingerprint(a + c)).all()
 
 
+@pytest.mark.parametrize("end", ["\n", "\n\n", "\r\n"])
+def test_fingerprints_ignore_the_order_of_paragraphs_without_a_final_line_end(end):
+    paragraphs = ["First one. It has two sentences!", "a second " * 20 + "one", "...", "Third"]
+    whole = multiset_hash.fingerprint(end.join(paragraphs))
+    assert (whole == multiset_hash.fingerprint(end.join(paragraphs[::-1]))).all()
+    assert (whole != multiset_hash.fingerprint(end.join(paragraphs[1:]))).any()
+    text = end.join(paragraphs)
+    for cut in range(len(text) + 1):
+        for ending in ("", "x", ". y", "\nz", "\r\n"):
+            changed = multiset_hash.replace_end(text, whole, cut, ending)
+            assert (changed == multiset_hash.fingerprint(text[:cut] + ending)).all()
+
+
 def test_empty_tables_give_empty_results(no_docs):
     assert host_quality.judge_documents(no_docs).count() == 0
     assert host_quality.keep_good_documents(no_docs).count() == 0
