@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm import host_quality, language, language_model, mixing, multiset_hash, packing, pii, simhash, token_counts, warc
+from netpulse.llm import (
+    host_quality,
+    language,
+    language_model,
+    mixing,
+    multiset_hash,
+    ngram_join,
+    packing,
+    pii,
+    simhash,
+    token_counts,
+    warc,
+    whitening,
+)
 from netpulse.session import run_dir
 from netpulse.sources.tables import read_table
 
@@ -99,3 +112,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's multiset fingerprint against that of an edited text and of the next document."""
     return multiset_hash.edit_comparison(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's place along the first 16 principal components, each with a variance of one."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def connected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of every document among those linked by nearly equal sets of four-word shingles."""
+    found = ngram_join.connected_texts(read_table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("n_grams", "n_shingles")
