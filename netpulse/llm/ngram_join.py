@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 
 from netpulse.llm.graph import components, lookup_join, stored
 from netpulse.llm.shipping import ship_package
-from netpulse.llm.texts import map_texts, utf8, word_blocks
+from netpulse.llm.texts import map_texts, slices, utf8, word_blocks
 from netpulse.session import run_dir
 
 NGRAM_WORDS = 4
 # Least share of common n-grams in all n-grams of two linked texts, in hundredths.
 PERCENT = 85
 BUCKET_BITS = 18
+PROFILE_PARTS = 128
+SMALL_GROUP = 16
 # N-grams in a block of a group.
 BLOCK_GRAMS = 200_000
 _LEVEL = 1.3
@@ -89,9 +91,9 @@ def _gram_levels(docs: DataFrame, size: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, words_of = np.zeros(1 << BUCKET_BITS, np.int64), _WordHashes()
         for batch in batches:
-            for text in utf8(batch, "text"):
-                buckets = (gram_hashes(text, words_of, size) >> shift).astype(np.int64)
-                counts += np.bincount(buckets, minlength=len(counts))
+            for part in slices(batch, "text"):
+                grams = np.concatenate([gram_hashes(text, words_of, size) for text in utf8(part, "text")])
+                counts += np.bincount((grams >> shift).astype(np.int64), minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
@@ -111,6 +113,11 @@ def _digest(grams: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh64_intdigest(grams.tobytes())).view(np.int64))
 
 
+def _profile(grams: np.ndarray) -> np.ndarray:
+    """How many n-grams fall into each part of all possible ones: two sets share no more than the parts' lesser counts."""
+    return np.bincount((grams % np.uint64(PROFILE_PARTS)).astype(np.int64), minlength=PROFILE_PARTS)
+
+
 def _prefix(size: int, percent: int) -> int:
     """So many first n-grams of a set hold one of any other set that overlaps enough."""
     return size - -(-percent * size // 100) + 1
@@ -124,7 +131,7 @@ def _map_grams(docs: DataFrame, levels: np.ndarray, size: int, row: Callable[[np
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         words_of = _WordHashes()
         rows = [row(_ordered(gram_hashes(text, words_of, size), known.value)) for text in utf8(batch, "text")]
-        kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
+        kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
         found = [pa.array([r[k] for r in rows], kinds[column.split()[1]]) for k, column in enumerate(schema.split(", "))]
         return pa.RecordBatch.from_arrays([batch.column("id"), *found], ["id", *names])
 
@@ -268,20 +275,34 @@ def _each(count: str) -> Column:
 def _groups(nodes: DataFrame, folder: str, percent: int) -> DataFrame:
     """``grp``, ``node``, ``n_grams`` for each text that shares a first n-gram with another.
 
-    N-grams with the same texts make one group.  Two texts of too different
-    size make none.
+    N-grams with the same texts make one group.  Most groups are a few texts
+    with little else in common: in groups of up to ``SMALL_GROUP``, texts are
+    left out whose size and profile rule out a link with any other.
     """
     firsts = nodes.select("node", "n_grams", F.explode("first_grams").alias("grp"))
     seen = firsts.groupBy("grp").agg(
         F.count(F.lit(1)).alias("members"),
-        F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("who"),
+        F.bit_xor("node").alias("who"),
         F.min("n_grams").alias("least"),
         F.max("n_grams").alias("most"),
     )
     apart = (F.col("members") == 2) & (100 * F.col("least") < percent * F.col("most"))
     chosen = seen.where((F.col("members") > 1) & ~apart).groupBy("members", "who").agg(F.min("grp").alias("grp"))
     chosen = stored(chosen.select("grp", "members"), f"{folder}/groups")
-    return stored(firsts.join(chosen, "grp").select("grp", "members", "node", "n_grams"), f"{folder}/members")
+    members = stored(firsts.join(chosen, "grp").select("grp", "members", "node", "n_grams"), f"{folder}/members")
+
+    few = F.col("members") <= SMALL_GROUP
+    profiled = members.where(few).join(nodes.select("node", "profile"), "node")
+    known = profiled.groupBy("grp", "members").agg(F.collect_list(F.struct("node", "n_grams", "profile")).alias("texts"))
+
+    def may_link(x: Column, y: Column) -> Column:
+        least = F.zip_with(x["profile"], y["profile"], lambda a, b: F.least(a, b))
+        shared = F.aggregate(least, F.lit(0), lambda total, n: total + n)
+        return (x["node"] != y["node"]) & ((100 + percent) * shared >= percent * (x["n_grams"] + y["n_grams"]))
+
+    linked = F.filter("texts", lambda x: F.exists("texts", lambda y: may_link(x, y)))
+    close = known.select("grp", "members", F.explode(linked).alias("text")).select("grp", "members", "text.node", "text.n_grams")
+    return stored(members.where(~few).unionByName(close), f"{folder}/close")
 
 
 def _first_round(members: DataFrame) -> DataFrame:
@@ -342,26 +363,30 @@ def connected_texts(
     levels = _gram_levels(docs, ngram_words)
 
     def summary(grams: np.ndarray) -> tuple:
-        return len(grams), _digest(grams), grams[: _prefix(len(grams), percent) if len(grams) else 0].view(np.int64)
+        first = grams[: _prefix(len(grams), percent) if len(grams) else 0].view(np.int64)
+        return len(grams), _digest(grams), first, _profile(grams)
 
     marked = stored(
-        _map_grams(docs, levels, ngram_words, summary, "n_grams long, node long, first_grams array<long>"), f"{folder}/marked"
+        _map_grams(docs, levels, ngram_words, summary, "n_grams long, node long, first_grams array<long>, profile array<int>"), f"{folder}/marked"
     )
     first = marked.where("n_grams > 0").groupBy("node").agg(
-        F.min("id").alias("first_id"), F.first("n_grams").alias("n_grams"), F.first("first_grams").alias("first_grams")
+        F.min("id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_grams", "first_grams", "profile")]
     )
     nodes = stored(first, f"{folder}/nodes")
     members = _groups(nodes, folder, percent)
 
-    wanted = stored(nodes.join(members.select("node").distinct(), "node", "left_semi").select(F.col("first_id").alias("id")), f"{folder}/ids")
-    compared = _map_grams(docs.join(wanted.distinct(), "id", "left_semi"), levels, ngram_words, lambda g: (_digest(g), g.tobytes()), "node long, grams binary")
-    sets = stored(compared.groupBy("node").agg(F.first("grams").alias("grams")), f"{folder}/sets")
+    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select(F.col("first_id").alias("id"))
+    compared = docs.join(stored(wanted.distinct(), f"{folder}/ids"), "id", "left_semi")
+    whole = lambda grams: (_digest(grams), grams.tobytes())
+    sets = stored(_map_grams(compared, levels, ngram_words, whole, "node long, grams binary").drop("id"), f"{folder}/sets")
 
-    links = stored(_links(_first_round(members), sets, percent), f"{folder}/links-1")
+    # The cells are stored first: a small table of them needs no shuffle of the sets.
+    links = stored(_links(stored(_first_round(members), f"{folder}/cells-1"), sets, percent), f"{folder}/links-1")
     found = stored(components(spark, links), f"{folder}/found")
-    more = stored(_links(_second_round(members, found, folder), sets, percent), f"{folder}/links-2")
-    if not more.isEmpty():
-        found = components(spark, links.unionByName(more))
+    cells = stored(_second_round(members, found, folder), f"{folder}/cells-2")
+    if not cells.isEmpty():
+        links = links.unionByName(stored(_links(cells, sets, percent), f"{folder}/links-2"))
+        found = components(spark, links)
     joined = nodes.select("node", "first_id").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     joined = stored(joined, f"{folder}/joined")
     least = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))

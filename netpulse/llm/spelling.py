@@ -33,7 +33,7 @@ MIN_COUNT = 3
 MIN_RATIO = 2
 # Words the tree's upper part is fitted on, and the words it aims at per cell.
 SAMPLE_WORDS = 50_000
-CELL_WORDS = 2048
+CELL_WORDS = 4096
 _LEAF_WORDS = 32
 _COMPARED = 1 << 22
 # Letters are told apart by their code modulo this, which keeps Latin ones separate.
@@ -63,12 +63,12 @@ def _codes(words: list[str], length: int) -> np.ndarray:
 def _letter_counts(codes: np.ndarray) -> np.ndarray:
     rows = np.arange(len(codes))[:, None] * _DIMENSIONS
     counts = np.bincount((rows + codes % _DIMENSIONS).ravel(), minlength=len(codes) * _DIMENSIONS)
-    return counts.reshape(len(codes), _DIMENSIONS).astype(np.int32)
+    return counts.reshape(len(codes), _DIMENSIONS).astype(np.int16 if codes.shape[1] < 1 << 15 else np.int64)
 
 
 def _best_split(points: np.ndarray) -> tuple[int, int] | None:
     """Dimension and value that divide the points most evenly into those up to the value and those above it."""
-    if len(points) < 2:
+    if len(points) < 2 or points.shape[1] == 0:
         return None
     axis = int(points.var(axis=0).argmax())
     values, counts = np.unique(points[:, axis], return_counts=True)
@@ -97,11 +97,11 @@ class Box:
             parts = cls.around(points, rows[below]), cls.around(points, rows[~below])
         return cls(inside.min(axis=0), inside.max(axis=0), rows, parts)
 
-    def within(self, points: np.ndarray, asking: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The rows of each smallest box, with those of ``points[asking]`` that are at most ``reach`` away from it."""
+    def within(self, points: np.ndarray, asking: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows of each smallest box, with those of ``points[asking]`` that reach it (``reach`` is given by point)."""
         near = points[asking]
         away = np.maximum(self.low - near, 0) + np.maximum(near - self.high, 0)
-        asking = asking[away.sum(axis=1) <= reach]
+        asking = asking[away.sum(axis=1) <= reach[asking]]
         if len(asking) == 0:
             return
         if self.parts is None:
@@ -125,10 +125,14 @@ def near_words(asking: list[str], indexed: list[str]) -> Iterator[tuple[np.ndarr
     """Places of word pairs one edit apart; the words of each list are equally long, ``indexed`` by 0 or 1 letters longer."""
     lengths = len(asking[0]), len(indexed[0])
     short, long = _codes(asking, lengths[0]), _codes(indexed, lengths[1])
-    tree = Box.around(_letter_counts(long), np.arange(len(long)))
+    points, stored_points = _letter_counts(short), _letter_counts(long)
+    # Letters that all indexed words hold equally often are compared once, the others in every box.
+    varying = (stored_points != stored_points[0]).any(axis=0)
+    spent = np.abs(points[:, ~varying] - stored_points[0, ~varying]).sum(axis=1)
+    reach = (2 if lengths[0] == lengths[1] else 1) - spent
+    tree = Box.around(stored_points[:, varying], np.arange(len(long)))
     step = max(1, _COMPARED // (_LEAF_WORDS * lengths[0]))
-    reach = 2 if lengths[0] == lengths[1] else 1
-    for some, rows in tree.within(_letter_counts(short), np.arange(len(short)), reach):
+    for some, rows in tree.within(points[:, varying], np.flatnonzero(reach >= 0), reach):
         for k in range(0, len(some), step):
             a, b = np.nonzero(_one_edit(short[some[k : k + step]], long[rows]))
             yield some[k : k + step][a], rows[b]
@@ -163,8 +167,9 @@ class Cells:
                 return
             axis, value, below, above = node
             low, high = bounds.get(axis, (0, _FAR))
-            over = lambda bound: np.maximum(points[rows, axis] - bound, 0)
-            under = lambda bound: np.maximum(bound - points[rows, axis], 0)
+            place = points[rows, axis].astype(np.int64)
+            over = lambda bound: np.maximum(place - bound, 0)
+            under = lambda bound: np.maximum(bound - place, 0)
             more = dropped + over(value) - over(high)
             near = more <= drops
             inner = bounds | {axis: (low, value)}
