@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netpulse.operators import analytics, gold, profiling, silver
+from netpulse.operators import analytics, comparisons, gold, profiling, silver
 from netpulse.sources.tables import read_table
 
 RAW_TABLE = "probe_results"
@@ -90,6 +90,21 @@ def outage_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.outage_streaks(silver_rows(spark, data_dir))
 
 
+def outage_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the destination, the probe or only the path was down, for every outage hour."""
+    return comparisons.outage_causes(gold.fact_network_quality(silver_rows(spark, data_dir)))
+
+
+def latency_deviation(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Each probe-destination hour's latency against the same pair's previous day."""
+    return comparisons.latency_deviation(silver_rows(spark, data_dir), hours)
+
+
+def firmware_change_effect(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """Ping outcomes and latency in the day before and after each change of a probe's firmware."""
+    return comparisons.firmware_change_effect(silver_rows(spark, data_dir), hours)
+
+
 def fact_excluded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows the fact leaves out, by missing key part."""
     return gold.fact_excluded_rows(silver_rows(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netpulse.operators import payload
 from netpulse.session import run_dir
 from netpulse.sources import frames as fr
 from netpulse.sources import records as rec
@@ -77,7 +78,26 @@ def record_event_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.record_event_lag(_records(spark, data_dir))
 
 
-
 def rejected_record_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skipped records per topic partition and reason."""
     return rec.rejected_record_reasons(_records(spark, data_dir))
+
+
+def ping_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly jitter per probe and destination, from the single packets of each ping."""
+    return payload.ping_jitter(_records(spark, data_dir))
+
+
+def service_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly availability and response time of DNS, HTTP and NTP servers."""
+    return payload.service_quality(_records(spark, data_dir))
+
+
+def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payload field by measurement type and kind of value, and whether the raw layer keeps it."""
+    return payload.payload_fields(_records(spark, data_dir))
+
+
+def traceroute_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per packet sent to each hop of a traceroute."""
+    return payload.traceroute_packets(_records(spark, data_dir))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.operators import gold
@@ -40,7 +40,10 @@ FACT_PARTS_SCHEMA = struct(
     "source STRING, batch BIGINT, event_date STRING"
 )
 PART_COLUMNS = ["source", "batch", "event_date"]
+# What wrote a part: a stream or a late merge, each with its name, or a compaction.
 STREAM = "stream-"
+LATE = "late-"
+FOLDED = "folded"
 TABLE_SCHEMAS = {
     DIM_PROBE: DIM_PROBE_SCHEMA,
     DIM_DESTINATION: DIM_DESTINATION_SCHEMA,
@@ -114,7 +117,7 @@ def compact_fact(spark: SparkSession, path: str, target: str) -> None:
     last = parts.where(streamed).agg(F.max("batch")).first()[0]
     kept = streamed & (F.col("batch") == F.lit(last)) if last is not None else F.lit(False)
     folded = parts.withColumns(
-        {"source": F.when(kept, F.col("source")).otherwise("folded"), "batch": F.when(kept, F.col("batch")).otherwise(0)}
+        {"source": F.when(kept, F.col("source")).otherwise(FOLDED), "batch": F.when(kept, F.col("batch")).otherwise(0)}
     )
     merged = gold.merge_partials(folded, [*FACT_KEY, *PART_COLUMNS]).hint("rebalance", "datetime_key")
     merged.write.mode("errorifexists").partitionBy(*PART_COLUMNS).parquet(target)
@@ -160,7 +163,40 @@ def merge_into_fact(fact_path: str, new_silver: DataFrame, name: str | None = No
     Under a ``name`` of its own a failed merge can be repeated with the same
     rows: it replaces what it wrote.  Without a name every call adds its rows.
     """
-    write_part(gold.fact_partials(new_silver), fact_path, f"late-{name or uuid.uuid4().hex}")
+    write_part(gold.fact_partials(new_silver), fact_path, LATE + (name or uuid.uuid4().hex))
+
+
+def restatement(spark: SparkSession, fact_path: str, name: str) -> DataFrame:
+    """What the merge called ``name`` changed in the published fact: a row per group that it touched.
+
+    The merge is a part of its own, so the fact before it is the fact without
+    that part.  Only the dates it touched are read.  After a compaction the
+    part can't be told from others any more, and there are no rows.
+    """
+    parts = read_parts(spark, fact_path)
+    late = F.col("source") == LATE + name
+    dates = parts.where(late).select("event_date").distinct()
+    known = parts.join(dates, "event_date", "left_semi")
+    sums = ["n", "succ", "lat_sum", "lat_n"]
+    groups = known.groupBy(*FACT_KEY).agg(
+        F.sum(F.when(late, F.col("n"))).alias("late_measurements"),
+        *[F.sum(F.when(~late, F.col(c))).alias(f"{c}_before") for c in sums],
+        *[F.sum(c).alias(f"{c}_after") for c in sums],
+    )
+
+    def measures(when: str) -> tuple[Column, Column, Column]:
+        total, timed = F.col(f"n_{when}"), F.col(f"lat_n_{when}")
+        latency = F.when(timed > 0, F.col(f"lat_sum_{when}") / timed)
+        return total, F.col(f"succ_{when}") / total, latency
+
+    names = ["total", "availability", "latency"]
+    pairs = zip(names, measures("before"), measures("after"))
+    return groups.where(F.col("late_measurements") > 0).select(
+        *FACT_KEY,
+        F.when(F.col("n_before").isNull(), "new").otherwise("updated").alias("change"),
+        "late_measurements",
+        *[column.alias(f"{n}_{when}") for n, before, after in pairs for when, column in (("before", before), ("after", after))],
+    )
 
 
 def check_gold(spark: SparkSession, gold_root: str) -> DataFrame:

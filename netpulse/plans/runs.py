@@ -18,28 +18,34 @@ from netpulse.operators import gold
 from netpulse.operators.silver import refine
 from netpulse.plans.gold_tables import (
     FACT,
+    GOLD_TABLES,
     gold_path,
     merge_into_fact,
     pinned_silver,
     read_fact,
     refresh_gold,
+    restatement,
     write_fact,
 )
+from netpulse.plans.gold_versions import latest_version, publish_gold, read_version
+from netpulse.plans.named_layers import build_named_layers, describe_layers
 from netpulse.schemas import BRONZE_SCHEMA
 from netpulse.session import run_dir
 from netpulse.sources import frames as fr
 from netpulse.sources import records as rec
 from netpulse.sources.tables import namespace_setup, read_table, stream_glob, table_path, table_reset
 from netpulse.sources.topic import header, header_value, publish, read_topic, stream_topic
-from netpulse.streaming.fact import read_stream_fact, start_fact_stream
+from netpulse.streaming.fact import batch_merger, read_stream_fact, start_fact_stream, stream_id
 from netpulse.streaming.freshness import read_freshness, start_freshness_stream
 from netpulse.streaming.jobs import (
     AVAILABLE_NOW,
     await_all,
     read_bronze,
     read_silver,
+    read_traceroute,
     start_bronze_stream,
     start_silver_stream,
+    start_traceroute_stream,
 )
 
 
@@ -189,6 +195,60 @@ def fact_stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream_fact(spark, fact_path)
 
 
+def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published figures that late results change in a fact kept by a stream.
+
+    After the merge the stream starts again and its last batch is replayed, as
+    after a failure; neither changes the fact.
+    """
+    run = run_dir(spark, "restatement")
+    fact_path, ckpt = f"{run}/{FACT}", f"{run}/checkpoints"
+    start_fact_stream(spark, given_raw(data_dir), fact_path, ckpt, AVAILABLE_NOW).awaitTermination()
+    merge_into_fact(fact_path, refine(read_table(spark, data_dir, "late_results")), "late_results")
+    start_fact_stream(spark, given_raw(data_dir), fact_path, ckpt, AVAILABLE_NOW).awaitTermination()
+    batch_merger(fact_path, stream_id(spark, ckpt))(read_table(spark, data_dir, "probe_results"), 0)
+    return restatement(spark, fact_path, "late_results")
+
+
+def silver_traceroute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refine the topic's traceroutes with their stream; returns one row per packet."""
+    run = run_dir(spark, "silver-traceroute")
+    query = start_traceroute_stream(spark, given_topic(data_dir), f"{run}/silver", f"{run}/checkpoints", AVAILABLE_NOW)
+    query.awaitTermination()
+    return read_traceroute(spark, f"{run}/silver")
+
+
+def named_table_layers(spark: SparkSession, data_dir: str, bronze_format: str = "orc") -> DataFrame:
+    """Fill all layers as named tables from the topic and describe them as readers find them."""
+    build_named_layers(spark, given_topic(data_dir), "network_quality", run_dir(spark, "named-layers"), bronze_format)
+    return describe_layers(spark, "network_quality")
+
+
+def gold_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers of the gold tables find before, during and after a second refresh, the first try of which breaks off."""
+    run = run_dir(spark, "gold-versions")
+    silver, root = f"{run}/silver", f"{run}/gold"
+
+    def seen(stage: str, version: int) -> DataFrame:
+        found = None
+        for name in GOLD_TABLES:
+            total = F.sum("total_measurements") if name == FACT else F.lit(None).cast("bigint")
+            table = read_version(spark, root, name, version).agg(F.count(F.lit(1)).alias("row_count"), total.alias("total_measurements"))
+            row = table.select(F.lit(stage).alias("stage"), F.lit(name).alias("table_name"), F.lit(version).alias("version"), "*")
+            found = row if found is None else found.unionByName(row)
+        return found
+
+    refine(read_table(spark, data_dir, "probe_results")).write.parquet(silver)
+    publish_gold(spark, pinned_silver(spark, silver), root)
+    stages = seen("first", latest_version(spark, root))
+    refine(read_table(spark, data_dir, "late_results")).write.mode("append").parquet(silver)
+    # A refresh broken off: some tables are written, but nothing is published.
+    gold.dim_probe(pinned_silver(spark, silver)).write.parquet(gold_path(f"{root}/refresh-broken", GOLD_TABLES[0]))
+    stages = stages.unionByName(seen("broken", latest_version(spark, root)))
+    publish_gold(spark, pinned_silver(spark, silver), root)
+    return stages.unionByName(seen("second", latest_version(spark, root))).unionByName(seen("earlier", 1))
+
+
 def frames_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish kept feed frames as keyed records to a four-partition folder topic.
 

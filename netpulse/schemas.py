@@ -26,6 +26,13 @@ SILVER_DDL = (
     "packet_loss DOUBLE, is_success INT, is_failed INT, event_date STRING, event_hour INT"
 )
 
+# Silver traceroute table: one row per packet.
+TRACEROUTE_DDL = (
+    "partition INT, offset BIGINT, hop_position INT, packet_position INT, msm_id BIGINT, prb_id BIGINT, "
+    "src_addr STRING, dst_addr STRING, event_time TIMESTAMP_NTZ, hop INT, responder STRING, rtt_ms DOUBLE, "
+    "reply_size INT, reply_ttl INT"
+)
+
 DIM_PROBE_DDL = "prb_id BIGINT, src_addr STRING, fw INT, mver STRING"
 DIM_DESTINATION_DDL = "dst_addr STRING, proto STRING, ip_version STRING"
 DIM_DATETIME_DDL = (
@@ -70,6 +77,7 @@ def struct(ddl: str) -> T.StructType:
 
 BRONZE_SCHEMA = struct(BRONZE_DDL)
 SILVER_SCHEMA = struct(SILVER_DDL)
+TRACEROUTE_SCHEMA = struct(TRACEROUTE_DDL)
 DIM_PROBE_SCHEMA = struct(DIM_PROBE_DDL)
 DIM_DESTINATION_SCHEMA = struct(DIM_DESTINATION_DDL)
 DIM_DATETIME_SCHEMA = struct(DIM_DATETIME_DDL)

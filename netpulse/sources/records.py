@@ -16,6 +16,8 @@ the feed's field names, with NULL fields left out.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +37,7 @@ from netpulse.functions.jsontext import (
     utf8_text,
     with_strict_json,
 )
-from netpulse.schemas import BRONZE_SCHEMA, feed_name
+from netpulse.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, feed_name
 
 NOT_JSON = "not_json"
 NOT_OBJECT = "not_object"
@@ -60,24 +62,18 @@ def classify_records(records: DataFrame) -> DataFrame:
     return p.withColumn("reason", reason)
 
 
-# The 23 payload members as one struct of VARIANTs, matched by exact name.
-_MEMBERS_TYPE = "struct<" + ",".join(f"`{feed_name(f.name)}`:variant" for f in BRONZE_SCHEMA.fields) + ">"
-
-
-def _with_fields(classified: DataFrame) -> DataFrame:
-    """Add each raw field's member (``_v_<name>``) and its JSON kind (``_k_<name>``).
+def _with_fields(classified: DataFrame, fields: Sequence[T.StructField] = BRONZE_SCHEMA.fields) -> DataFrame:
+    """Add each raw field's member (``_v_<name>``) and its JSON kind (``_k_<name>``), matched by exact name.
 
-    One cast of the object to a struct of 23 VARIANT fields looks every
-    member up in a single pass, much cheaper than 23 separate path lookups.
+    One cast of the object to a struct of VARIANT fields looks every
+    member up in a single pass, much cheaper than separate path lookups.
     """
-    with_struct = classified.withColumn("_members", F.try_variant_get(F.col("_root"), "$", _MEMBERS_TYPE))
-    members = with_struct.select(
-        "*",
-        *[F.col("_members").getField(feed_name(f.name)).alias(_v(f.name)) for f in BRONZE_SCHEMA.fields],
-    )
-    return members.select(
-        "*", *[kind(F.col(_v(f.name))).alias(_k(f.name)) for f in BRONZE_SCHEMA.fields]
+    members = "struct<" + ",".join(f"`{feed_name(f.name)}`:variant" for f in fields) + ">"
+    with_struct = classified.withColumn("_members", F.try_variant_get(F.col("_root"), "$", members))
+    found = with_struct.select(
+        "*", *[F.col("_members").getField(feed_name(f.name)).alias(_v(f.name)) for f in fields]
     )
+    return found.select("*", *[kind(F.col(_v(f.name))).alias(_k(f.name)) for f in fields])
 
 
 def _tolerant_field(field: T.StructField) -> Column:
@@ -113,16 +109,23 @@ def _strict_field(field: T.StructField) -> Column:
     return F.try_variant_get(v, "$", field.dataType.simpleString()).alias(field.name)
 
 
-def decode_tolerant(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def decode_tolerant(
+    records: DataFrame,
+    keep: tuple[str, ...] = ("partition", "offset"),
+    columns: Sequence[str] = BRONZE_COLUMNS,
+    payload: bool = False,
+) -> DataFrame:
     """Raw-layer rows from record values, never failing (see module notes).
 
-    ``keep`` names record columns carried in front of the 23 raw columns.
+    ``keep`` names record columns carried in front of the raw columns, of which
+    ``columns`` picks some.  With ``payload`` the whole JSON object follows as a
+    VARIANT of that name, for the fields that the raw layer leaves out.
     """
-    fields = _with_fields(classify_records(records))
+    wanted = [BRONZE_SCHEMA[name] for name in columns]
+    fields = _with_fields(classify_records(records), wanted)
+    whole = [F.col("_root").alias("payload")] if payload else []
     return keep_rows(
-        fields,
-        F.col("reason").isNull(),
-        [*[F.col(c) for c in keep], *[_tolerant_field(f) for f in BRONZE_SCHEMA.fields]],
+        fields, F.col("reason").isNull(), [*[F.col(c) for c in keep], *map(_tolerant_field, wanted), *whole]
     )
 
 
@@ -228,7 +231,7 @@ def partition_load(records: DataFrame) -> DataFrame:
 
 def record_event_lag(records: DataFrame) -> DataFrame:
     """Seconds from each record's result time to its record time (may be negative or huge)."""
-    decoded = decode_tolerant(records, keep=("partition", "offset", "timestamp"))
+    decoded = decode_tolerant(records, ("partition", "offset", "timestamp"), ["event_timestamp"])
     return decoded.where(F.col("event_timestamp").isNotNull()).select(
         "partition",
         "offset",

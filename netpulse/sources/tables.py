@@ -46,6 +46,12 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     return reader.load(path)
 
 
+def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create the database if it is missing; the current one stays current."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+
+
 def namespace_setup(spark: SparkSession, database: str, location: str | None = None,
                     catalog: str | None = None) -> None:
     """Create the database if missing and make it current.
@@ -54,8 +60,7 @@ def namespace_setup(spark: SparkSession, database: str, location: str | None = N
     catalog set up through ``spark.sql.catalog.<name>.*`` settings).
     """
     qualified = f"{catalog}.{database}" if catalog else database
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified}{where}")
+    create_database(spark, qualified, location)
     spark.sql(f"USE {qualified}")
 
 

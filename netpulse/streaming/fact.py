@@ -8,8 +8,8 @@ arrives.
 
 Exactly once: a micro-batch replayed after a failure replaces its own part,
 however much of it had been written.  A stream with a fresh checkpoint would
-read everything again and number its batches from 0, so it refuses to start on
-a fact that another stream keeps.
+read everything again, so it starts only where no fact is stored yet; and no
+stream goes on with a fact that a refresh or another stream has written.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from netpulse.operators import gold
 from netpulse.operators.silver import refine
-from netpulse.plans.gold_tables import FACT_PARTS_SCHEMA, STREAM, read_fact, write_part
+from netpulse.plans.gold_tables import FACT_PARTS_SCHEMA, FOLDED, LATE, STREAM, read_fact, write_part
 from netpulse.schemas import BRONZE_SCHEMA, struct
 from netpulse.sources.tables import read_if_present, read_stream
 from netpulse.streaming.jobs import DEFAULT_TRIGGER, with_trigger
@@ -33,22 +33,33 @@ def read_stream_fact(spark: SparkSession, path: str) -> DataFrame:
     return read_fact(spark, path)
 
 
-def _stream_id(spark: SparkSession, checkpoint: str) -> str:
-    """The name a stream keeps as long as its checkpoint folder; made when first asked for."""
-    path = f"{checkpoint}/fact-stream"
-    known = read_if_present(spark, path, struct("id STRING"))
-    name = None if known is None else known.agg(F.min("id")).first()[0]
+def stream_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """The name a stream keeps as long as its checkpoint folder; None before its first start."""
+    known = read_if_present(spark, f"{checkpoint}/fact-stream", struct("id STRING"))
+    return None if known is None else known.agg(F.min("id")).first()[0]
+
+
+def _admit(spark: SparkSession, fact_path: str, checkpoint: str) -> str:
+    """The stream's name, made when it first starts; ValueError if the fact isn't one it began."""
+    name, stored = stream_id(spark, checkpoint), read_if_present(spark, fact_path, FACT_PARTS_SCHEMA)
+    if stored is not None:
+        own = F.lit(False)
+        if name is not None:
+            # Late merges add to a stream's fact, and a compaction folds its parts together.
+            own = (F.col("source") == STREAM + name) | F.col("source").startswith(LATE) | (F.col("source") == FOLDED)
+        if not stored.where(~own).isEmpty():
+            raise ValueError(f"{fact_path} holds rows that no stream with the checkpoint {checkpoint} wrote")
     if name is None:
         name = uuid.uuid4().hex
-        spark.createDataFrame([(name,)], "id STRING").write.mode("append").parquet(path)
+        spark.createDataFrame([(name,)], "id STRING").write.mode("append").parquet(f"{checkpoint}/fact-stream")
     return name
 
 
-def batch_merger(fact_path: str, stream_id: str, tz: str = "UTC"):
+def batch_merger(fact_path: str, name: str, tz: str = "UTC"):
     """The foreachBatch function that adds one micro-batch of raw rows to the fact."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_part(gold.fact_partials(refine(batch, tz)), fact_path, STREAM + stream_id, batch_id)
+        write_part(gold.fact_partials(refine(batch, tz)), fact_path, STREAM + name, batch_id)
 
     return apply
 
@@ -64,15 +75,12 @@ def start_fact_stream(
 ) -> StreamingQuery:
     """Start the streaming fact over a folder (or glob) of raw-layer files.
 
-    Raises ValueError if a stream with another checkpoint keeps the fact.
+    Raises ValueError if a stream with another checkpoint, or a refresh, wrote
+    to the fact: the stream would count its rows again.
     """
-    stored = read_if_present(spark, fact_path, FACT_PARTS_SCHEMA)
-    stream_id = _stream_id(spark, checkpoint)
-    others = F.col("source").startswith(STREAM) & (F.col("source") != STREAM + stream_id)
-    if stored is not None and not stored.where(others).isEmpty():
-        raise ValueError(f"{fact_path} is kept by a stream with another checkpoint than {checkpoint}")
+    name = _admit(spark, fact_path, checkpoint)
     raw = read_stream(spark, raw_path, BRONZE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    writer = raw.writeStream.foreachBatch(batch_merger(fact_path, stream_id, tz)).option(
+    writer = raw.writeStream.foreachBatch(batch_merger(fact_path, name, tz)).option(
         "checkpointLocation", f"{checkpoint}/fact"
     )
     return with_trigger(writer, trigger).start()

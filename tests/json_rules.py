@@ -76,32 +76,29 @@ def _number(x):
     return None
 
 
+def tolerant_value(x, kind):
+    """A payload value as the raw layer converts it to a column of type ``kind``."""
+    if x is None:
+        return None
+    if kind in ("int", "bigint"):
+        d = _number(x)
+        bits = 31 if kind == "int" else 63
+        if d is None or abs(d) >= Decimal(10) ** 20:
+            return None
+        v = int(d)
+        return v if -(2**bits) <= v < 2**bits else None
+    if kind == "double":
+        if isinstance(x, bool) or not isinstance(x, (int, float, str)):
+            return None
+        try:
+            return float(x)
+        except ValueError:
+            return None
+    return x if isinstance(x, str) else None
+
+
 def tolerant_row(obj):
-    out = []
-    for f in BRONZE_SCHEMA.fields:
-        x = obj.get(feed_name(f.name))
-        t = f.dataType.simpleString()
-        if x is None:
-            out.append(None)
-        elif t in ("int", "bigint"):
-            d = _number(x)
-            bits = 31 if t == "int" else 63
-            if d is None or abs(d) >= Decimal(10) ** 20:
-                out.append(None)
-            else:
-                v = int(d)
-                out.append(v if -(2**bits) <= v < 2**bits else None)
-        elif t == "double":
-            if isinstance(x, bool) or not isinstance(x, (int, float, str)):
-                out.append(None)
-            else:
-                try:
-                    out.append(float(x))
-                except ValueError:
-                    out.append(None)
-        else:
-            out.append(x if isinstance(x, str) else None)
-    return tuple(out)
+    return tuple(tolerant_value(obj.get(feed_name(f.name)), f.dataType.simpleString()) for f in BRONZE_SCHEMA.fields)
 
 
 def strict_row(obj):

@@ -128,7 +128,7 @@ def test_fact_survives_replays_late_merges_and_compaction(spark, data_dir, tmp_p
     }
     batch_merger(compacted, "first")(rest, 1)
     assert bag(read_stream_fact(spark, compacted), 9) == expected
-    with pytest.raises(ValueError, match="another checkpoint"):
+    with pytest.raises(ValueError, match="no stream with the checkpoint"):
         start_fact_stream(spark, str(tmp_path), compacted, str(tmp_path / "new"), "available_now")
 
 
