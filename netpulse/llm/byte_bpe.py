@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # How byte-level BPE divides a text before merging: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -24,6 +26,7 @@ class ByteBpe:
     """
 
     def __init__(self, tokenizer_json: str):
+        self._file, self._library = tokenizer_json, None
         file = json.loads(tokenizer_json)
         spelled = _byte_of_char()
         special = {t["content"]: t["id"] for t in file["added_tokens"]}
@@ -36,4 +39,10 @@ class ByteBpe:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        try:
+            ids = self._encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # Hundreds of thousands of white-space characters in a row are too many for the fast encoder's pattern.
+            self._library = self._library or Tokenizer.from_str(self._file)
+            ids = np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return ids.astype("<u4").tobytes()

@@ -7,12 +7,16 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from netpulse.llm import graph, mixing, packing, simhash, warc
+from netpulse.llm.byte_bpe import ByteBpe
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -166,3 +170,10 @@ def test_lookup_join_keeps_unmatched_rows(spark):
     rows = spark.range(1000).withColumn("k", F.expr("if(id % 3 = 0, 0, id)"))
     table = rows.groupBy("k").count().where("k % 2 = 0")
     assert graph.lookup_join(rows, table, ["k"], "id").where("count is null").count() == rows.where("k % 2 = 1").count()
+
+
+@pytest.mark.parametrize("text", ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000])
+def test_long_white_space_is_encoded_like_any_text(text):
+    file = Path(TOKENIZER).read_text()
+    expected = Tokenizer.from_str(file).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ByteBpe(file).encode(text), "<u4").tolist() == expected
