@@ -1,7 +1,7 @@
 """Fingerprints of texts as multisets of short passages.
 
 Each passage is hashed to a vector of ``WIDTH`` signs, and a text's
-fingerprint is the sum of the vectors of its passages modulo 2**16.  Line ends
+fingerprint is the sum of the vectors of its passages modulo 2**32.  Line ends
 belong to no passage.  The order of lines doesn't matter, and passages can be added or removed without
 reading the rest.  Two fingerprints point in similar directions to the degree
 in which their texts share passages.
@@ -31,13 +31,13 @@ MAX_RANGES = 100_000
 
 
 def hash_passages(passages: list[str]) -> np.ndarray:
-    """Sum of the passages' sign vectors, as numbers modulo 2**16; line ends after a passage don't count."""
+    """Sum of the passages' sign vectors, as numbers modulo 2**32; line ends after a passage don't count."""
     total = np.zeros(WIDTH, np.int64)
     for k in range(0, len(passages), 1 << 15):
         part = passages[k : k + (1 << 15)]
         bits = np.frombuffer(b"".join([xxhash.xxh3_128_digest(p.rstrip("\r\n").encode()) for p in part]), np.uint8)
         total += 2 * np.unpackbits(bits).reshape(-1, WIDTH).sum(axis=0, dtype=np.int64) - len(part)
-    return total.astype(np.uint16)
+    return total.astype(np.uint32)
 
 
 def fingerprint(text: str) -> np.ndarray:
@@ -60,13 +60,13 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of common passages, 0 to 1; equal fingerprints give 1."""
     if np.array_equal(a, b):
         return 1.0
-    x, y = a.view(np.int16).astype(np.float64), b.view(np.int16).astype(np.float64)
+    x, y = a.view(np.int32).astype(np.float64), b.view(np.int32).astype(np.float64)
     norm = math.sqrt(float(x @ x) * float(y @ y))
     return min(1.0, max(0.0, float(x @ y) / norm)) if norm else 0.0
 
 
 def _hex(vector: np.ndarray) -> str:
-    return vector.astype(">u2").tobytes().hex()
+    return vector.astype(">u4").tobytes().hex()
 
 
 def text_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

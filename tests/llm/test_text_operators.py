@@ -146,7 +146,7 @@ def test_fingerprints_of_edited_and_following_texts(docs, texts):
     found = {r["doc_id"]: r for r in multiset_hash.edit_comparison(docs).collect()}
     assert found.keys() == texts.keys()
     order = sorted(texts)
-    shown = lambda text: multiset_hash.fingerprint(text).astype(">u2").tobytes().hex()
+    shown = lambda text: multiset_hash.fingerprint(text).astype(">u4").tobytes().hex()
     for key, following in zip(order, order[1:] + order[:1]):
         text, after = texts[key] or "", texts[following] or ""
         moved = len(text) // 4
@@ -186,3 +186,8 @@ def test_empty_tables_give_empty_results(no_docs):
     assert token_counts.token_counts(no_docs, MODEL).count() == 0
     assert pii.personal_data(no_docs).count() == 0
     assert multiset_hash.edit_comparison(no_docs).count() == 0
+
+
+def test_many_repeated_lines_are_told_apart():
+    a, b = (multiset_hash.fingerprint(f"{line}\n" * (1 << 15)) for line in ("a", "b"))
+    assert (a != b).any() and multiset_hash.likeness(a, b) < 0.5
