@@ -16,6 +16,7 @@ from netpulse.functions.jsontext import (
     is_json_null,
     is_object,
     keep_rows,
+    kind,
     member,
     with_strict_json,
 )
@@ -29,6 +30,9 @@ PAYLOAD_NOT_OBJECT = "payload_not_object"
 ABSENT_KEY = "unknown"
 NULL_KEY = "None"
 
+# A pair whose first element is text or another single value; the group is the second one.
+_PAIR = r'(?s)^\s*\[\s*(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^\s,\[\]{}"]+)\s*,\s*(\{.*\})\s*\]\s*$'
+
 
 def classify_frames(frames: DataFrame) -> DataFrame:
     """Frames with event type, payload (VARIANT, ``_payload``) and a rejection reason.
@@ -58,11 +62,20 @@ def _kept(frames: DataFrame, columns: list[Column]) -> DataFrame:
     return keep_rows(c, F.col("reason").isNull(), columns)
 
 
+def payload_text() -> Column:
+    """The payload of a kept frame as it was sent, so that even the longest numbers keep their digits.
+
+    Only after an event type that is a list or an object is the parsed payload written anew.
+    """
+    sent = F.regexp_extract("frame", _PAIR, 1)
+    return F.when(sent != "", sent).otherwise(F.to_json("_payload"))
+
+
 def envelope_unwrap(frames: DataFrame) -> DataFrame:
     """Kept frames split into (frame_seq, event_type, payload JSON text)."""
     return _kept(
         frames,
-        [F.col("frame_seq"), F.col("event_type"), F.to_json(F.col("_payload")).alias("payload")],
+        [F.col("frame_seq"), F.col("event_type"), payload_text().alias("payload")],
     )
 
 
@@ -72,16 +85,18 @@ def rejected_frames(frames: DataFrame) -> DataFrame:
     return keep_rows(c, F.col("reason").isNotNull(), [F.col("frame_seq"), F.col("reason")])
 
 
-def probe_key(payload: Column) -> Column:
+def probe_key(payload: Column, text: Column) -> Column:
     """Topic key of a payload: its prb_id as text, 'None' for JSON null, 'unknown' if absent.
 
-    The member name is matched exactly (case-sensitive); an integer id keeps
-    every digit.
+    The member name is matched exactly (case-sensitive).  An integer id keeps
+    every digit; one too long for a parsed number is read from the payload's ``text``.
     """
     prb = member(payload, "prb_id")
+    digits = F.regexp_extract(F.get_json_object(text, "$.prb_id"), "^-?[0-9]+$", 0)
     return (
         F.when(prb.isNull(), F.lit(ABSENT_KEY))
         .when(is_json_null(prb), F.lit(NULL_KEY))
+        .when((kind(prb) == "DOUBLE") & (digits != ""), digits)
         .otherwise(F.try_variant_get(prb, "$", "string"))
     )
 
@@ -94,8 +109,8 @@ def keyed_frames(frames: DataFrame) -> DataFrame:
             F.col("frame_seq"),
             F.col("received_at"),
             F.col("event_type"),
-            probe_key(F.col("_payload")).alias("key"),
-            F.to_json(F.col("_payload")).alias("value"),
+            probe_key(F.col("_payload"), payload_text()).alias("key"),
+            payload_text().alias("value"),
         ],
     )
 

@@ -185,3 +185,19 @@ def test_numbers_and_repeated_names_at_their_limits(spark):
     odd = spark.createDataFrame([(b"9", b'{"prb_id":7.0}', 0, 1)], "key binary, value binary, partition int, offset long")
     odd = odd.selectExpr("*", "'t' as topic", "timestamp_micros(0) as timestamp", "0 as timestampType")
     assert rec.key_payload_mismatch(odd).count() == 0
+
+
+def test_payloads_keep_the_digits_of_long_numbers(spark):
+    # Made-up frames with numbers longer than any parsed type holds.
+    long = "123456789012345678901234567890123456789012"
+    frames = [
+        (1, f'["result", {{"prb_id": {long}, "x": [1e400, 0.{long}]}}]', long, f'{{"prb_id": {long}, "x": [1e400, 0.{long}]}}'),
+        (2, ' [ "a \\" , {\\\\" , {"prb_id":-7 } ] ', "-7", '{"prb_id":-7 }'),
+        (3, '[null,{"prb_id":null}]', "None", '{"prb_id":null}'),
+        (4, '[["a", {}],{"b": 1}]', "unknown", '{"b":1}'),
+        (5, '["r",{"o": {"prb_id": 5}, "s": "]}"}]', "unknown", '{"o": {"prb_id": 5}, "s": "]}"}'),
+    ]
+    table = spark.createDataFrame([f[:2] for f in frames], "frame_seq long, frame string").selectExpr("*", "now() AS received_at")
+    found = {r.frame_seq: (r.key, r.value) for r in fr.keyed_frames(table).collect()}
+    assert found == {seq: (key, value) for seq, _, key, value in frames}
+    assert {r.frame_seq: r.payload for r in fr.envelope_unwrap(table).collect()} == {f[0]: f[3] for f in frames}
