@@ -35,7 +35,9 @@ NGRAM_WORDS = 4
 PERCENT = 85
 BUCKET_BITS = 18
 PROFILE_PARTS = 128
-SMALL_GROUP = 16
+PROFILED = 512
+# Bits of the table that tells tasks which texts to compare.
+WANTED_BITS = 1 << 26
 # N-grams in a block of a group.
 BLOCK_GRAMS = 200_000
 _LEVEL = 1.3
@@ -115,7 +117,7 @@ def _digest(grams: np.ndarray) -> int:
 
 def _profile(grams: np.ndarray) -> np.ndarray:
     """How many n-grams fall into each part of all possible ones: two sets share no more than the parts' lesser counts."""
-    return np.bincount((grams % np.uint64(PROFILE_PARTS)).astype(np.int64), minlength=PROFILE_PARTS)
+    return np.bincount((grams % np.uint64(PROFILE_PARTS)).astype(np.int64), minlength=PROFILE_PARTS).astype("<u4")
 
 
 def _prefix(size: int, percent: int) -> int:
@@ -131,7 +133,7 @@ def _map_grams(docs: DataFrame, levels: np.ndarray, size: int, row: Callable[[np
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         words_of = _WordHashes()
         rows = [row(_ordered(gram_hashes(text, words_of, size), known.value)) for text in utf8(batch, "text")]
-        kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
+        kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
         found = [pa.array([r[k] for r in rows], kinds[column.split()[1]]) for k, column in enumerate(schema.split(", "))]
         return pa.RecordBatch.from_arrays([batch.column("id"), *found], ["id", *names])
 
@@ -227,36 +229,97 @@ class PrefixTree:
             branches += [(part, shared, missed, lost) for part in open_parts]
 
 
-def _links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links found in each cell of ``rows(grp, block, part, node, component, kept, asks)``."""
+def _map_cells(rows: DataFrame, function: Callable[[tuple, list[tuple]], pa.RecordBatch], columns: list[str], schema: str) -> DataFrame:
+    """Apply ``function`` to the rows of each cell, given as tuples of ``columns``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, members = None, []
-
-        def found() -> pa.RecordBatch:
-            tree, links = PrefixTree(percent), []
-            sets = [(np.frombuffer(grams, np.int64).tolist(), node, own, kept, asks) for node, own, kept, asks, grams in members]
-            for grams, node, own, kept, _ in sets:
-                if kept:
-                    tree.add(grams, node, own)
-            for grams, node, own, _, asks in sets:
-                if asks:
-                    links += tree.connect(grams, node, own)
-            return pa.RecordBatch.from_arrays([pa.array([e[k] for e in links], pa.int64()) for k in (0, 1)], ["a", "b"])
-
         for batch in batches:
-            for *key, node, own, kept, asks, grams in zip(*(column.to_pylist() for column in batch.columns)):
-                if key != cell:
+            for grp, block, part, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                if (grp, block, part) != cell:
                     if members:
-                        yield found()
-                    cell, members = key, []
-                members.append((node, own, kept, asks, grams))
+                        yield function(cell, members)
+                    cell, members = (grp, block, part), []
+                members.append(row)
         if members:
-            yield found()
+            yield function(cell, members)
 
     ship_package(rows.sparkSession)
-    whole = rows.join(sets, "node").select(*_CELL, "node", "component", "kept", "asks", "grams")
-    return whole.repartition(*_CELL).sortWithinPartitions(*_CELL).mapInArrow(run, "a long, b long")
+    return rows.select(*_CELL, *columns).repartition(*_CELL).sortWithinPartitions(*_CELL).mapInArrow(run, schema)
+
+
+def _possible(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The ``rows`` of each cell whose size and profile allow a link with another component in it.
+
+    Cells of more than ``PROFILED`` texts stay whole.
+    """
+
+    def open_rows(cell: tuple, members: list[tuple]) -> pa.RecordBatch:
+        node, component, kept, asks, n_grams, profiles = (list(column) for column in zip(*members))
+        wanted = np.ones(len(node), bool)
+        if len(node) <= PROFILED:
+            sizes, parts = np.array(n_grams), np.frombuffer(b"".join(profiles), "<u4").reshape(len(node), -1)
+            own, stored_sets, asking = np.array(component), np.array(kept), np.flatnonzero(asks)
+            wanted[:] = False
+            for k in asking:
+                shared = np.minimum(parts[k], parts).sum(axis=1)
+                near = ((100 + percent) * shared >= percent * (sizes[k] + sizes)) & stored_sets & (own != own[k])
+                wanted |= near
+                wanted[k] |= near.any()
+        rows, long, flag = np.flatnonzero(wanted), pa.int64(), pa.bool_()
+        columns = [pa.array([value] * len(rows), kind) for value, kind in zip(cell, (long, pa.int32(), pa.int32()))]
+        for column, kind in zip((node, component, kept, asks, n_grams), (long, long, flag, flag, long)):
+            columns.append(pa.array([column[k] for k in rows], kind))
+        return pa.RecordBatch.from_arrays(columns, [*_CELL, "node", "component", "kept", "asks", "n_grams"])
+
+    schema = "grp long, block int, part int, node long, component long, kept boolean, asks boolean, n_grams long"
+    profiled = rows.join(nodes.select("node", "n_grams", "profile"), "node")
+    return _map_cells(profiled, open_rows, ["node", "component", "kept", "asks", "n_grams", "profile"], schema)
+
+
+def _links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links found in each cell of ``rows(grp, block, part, node, component, kept, asks)``."""
+
+    def found(cell: tuple, members: list[tuple]) -> pa.RecordBatch:
+        tree, links = PrefixTree(percent), []
+        sets = [(np.frombuffer(grams, np.int64).tolist(), *row) for *row, grams in members]
+        for grams, node, own, kept, _ in sets:
+            if kept:
+                tree.add(grams, node, own)
+        for grams, node, own, _, asks in sets:
+            if asks:
+                links += tree.connect(grams, node, own)
+        return pa.RecordBatch.from_arrays([pa.array([e[k] for e in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    columns = ["node", "component", "kept", "asks", "grams"]
+    return _map_cells(rows.join(sets, "node"), found, columns, "a long, b long")
+
+
+def _place(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(WANTED_BITS))
+
+
+def _wanted_table(ids: DataFrame) -> np.ndarray:
+    """A bit for each hash of an id: of a fixed size, it goes to all tasks, and spares moving the texts to the ids."""
+    places = ids.select(_place("first_id").alias("place"))
+    bit = F.expr("shiftleft(1L, CAST(place % 32 AS INT))")
+    words = places.groupBy(F.floor(F.col("place") / 32).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    table = np.zeros(WANTED_BITS // 32, np.uint32)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return table
+
+
+def _only_wanted(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """The rows whose id is marked, and a few others whose hash is the same."""
+    known, schema = docs.sparkSession.sparkContext.broadcast(wanted), docs.schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            marked = known.value[place // 32] >> (place % 32).astype(np.uint32) & 1
+            yield batch.filter(pa.array(marked.astype(bool))).select(["id", "text"])
+
+    return docs.select("id", "text", _place("id").alias("place")).mapInArrow(run, schema)
 
 
 def _blocks(weight: Column) -> Column:
@@ -276,8 +339,8 @@ def _groups(nodes: DataFrame, folder: str, percent: int) -> DataFrame:
     """``grp``, ``node``, ``n_grams`` for each text that shares a first n-gram with another.
 
     N-grams with the same texts make one group.  Most groups are a few texts
-    with little else in common: in groups of up to ``SMALL_GROUP``, texts are
-    left out whose size and profile rule out a link with any other.
+    with little else in common; texts are left out where a link with any other
+    of the group is ruled out.
     """
     firsts = nodes.select("node", "n_grams", F.explode("first_grams").alias("grp"))
     seen = firsts.groupBy("grp").agg(
@@ -288,25 +351,17 @@ def _groups(nodes: DataFrame, folder: str, percent: int) -> DataFrame:
     )
     apart = (F.col("members") == 2) & (100 * F.col("least") < percent * F.col("most"))
     chosen = seen.where((F.col("members") > 1) & ~apart).groupBy("members", "who").agg(F.min("grp").alias("grp"))
-    chosen = stored(chosen.select("grp", "members"), f"{folder}/groups")
-    members = stored(firsts.join(chosen, "grp").select("grp", "members", "node", "n_grams"), f"{folder}/members")
-
-    few = F.col("members") <= SMALL_GROUP
-    profiled = members.where(few).join(nodes.select("node", "profile"), "node")
-    known = profiled.groupBy("grp", "members").agg(F.collect_list(F.struct("node", "n_grams", "profile")).alias("texts"))
-
-    def may_link(x: Column, y: Column) -> Column:
-        least = F.zip_with(x["profile"], y["profile"], lambda a, b: F.least(a, b))
-        shared = F.aggregate(least, F.lit(0), lambda total, n: total + n)
-        return (x["node"] != y["node"]) & ((100 + percent) * shared >= percent * (x["n_grams"] + y["n_grams"]))
-
-    linked = F.filter("texts", lambda x: F.exists("texts", lambda y: may_link(x, y)))
-    close = known.select("grp", "members", F.explode(linked).alias("text")).select("grp", "members", "text.node", "text.n_grams")
-    return stored(members.where(~few).unionByName(close), f"{folder}/close")
+    members = stored(firsts.join(stored(chosen.select("grp"), f"{folder}/groups"), "grp").select("grp", "node"), f"{folder}/members")
+    zero, yes = F.lit(0), F.lit(True)
+    cells = members.select(
+        "grp", zero.alias("block"), zero.alias("part"), "node", F.col("node").alias("component"), yes.alias("kept"), yes.alias("asks")
+    )
+    return stored(_possible(cells, nodes, percent).select("grp", "node", "n_grams"), f"{folder}/close")
 
 
 def _first_round(members: DataFrame) -> DataFrame:
     """Cells that compare each text within its largest group; one text of a group is in all its blocks."""
+    members = members.join(members.groupBy("grp").agg(F.count("*").alias("members")), "grp")
     largest = members.groupBy("node").agg(F.max(F.struct("members", "grp")).alias("best"), F.first("n_grams").alias("n_grams"))
     largest = largest.select("node", "n_grams", F.col("best.grp").alias("grp"))
     sizes = largest.groupBy("grp").agg(_blocks(F.sum("n_grams")).alias("blocks"), F.min("node").alias("hub"), F.count("*").alias("n"))
@@ -364,10 +419,10 @@ def connected_texts(
 
     def summary(grams: np.ndarray) -> tuple:
         first = grams[: _prefix(len(grams), percent) if len(grams) else 0].view(np.int64)
-        return len(grams), _digest(grams), first, _profile(grams)
+        return len(grams), _digest(grams), first, _profile(grams).tobytes()
 
     marked = stored(
-        _map_grams(docs, levels, ngram_words, summary, "n_grams long, node long, first_grams array<long>, profile array<int>"), f"{folder}/marked"
+        _map_grams(docs, levels, ngram_words, summary, "n_grams long, node long, first_grams array<long>, profile binary"), f"{folder}/marked"
     )
     first = marked.where("n_grams > 0").groupBy("node").agg(
         F.min("id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_grams", "first_grams", "profile")]
@@ -375,15 +430,15 @@ def connected_texts(
     nodes = stored(first, f"{folder}/nodes")
     members = _groups(nodes, folder, percent)
 
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select(F.col("first_id").alias("id"))
-    compared = docs.join(stored(wanted.distinct(), f"{folder}/ids"), "id", "left_semi")
+    wanted = _wanted_table(nodes.join(members.select("node").distinct(), "node", "left_semi").select("first_id"))
+    compared = _only_wanted(docs, wanted)
     whole = lambda grams: (_digest(grams), grams.tobytes())
     sets = stored(_map_grams(compared, levels, ngram_words, whole, "node long, grams binary").drop("id"), f"{folder}/sets")
 
     # The cells are stored first: a small table of them needs no shuffle of the sets.
     links = stored(_links(stored(_first_round(members), f"{folder}/cells-1"), sets, percent), f"{folder}/links-1")
     found = stored(components(spark, links), f"{folder}/found")
-    cells = stored(_second_round(members, found, folder), f"{folder}/cells-2")
+    cells = stored(_possible(_second_round(members, found, folder), nodes, percent), f"{folder}/cells-2")
     if not cells.isEmpty():
         links = links.unionByName(stored(_links(cells, sets, percent), f"{folder}/links-2"))
         found = components(spark, links)
