@@ -34,7 +34,9 @@ NGRAM_WORDS = 4
 # Least share of common n-grams in all n-grams of two linked texts, in hundredths.
 PERCENT = 85
 BUCKET_BITS = 18
+# Parts of a text's profile in the first comparison, of all texts, and in the last one, of those still open.
 PROFILE_PARTS = 128
+FINE_PARTS = 1024
 PROFILED = 512
 # Bits of the table that tells tasks which texts to compare.
 WANTED_BITS = 1 << 26
@@ -115,9 +117,9 @@ def _digest(grams: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh64_intdigest(grams.tobytes())).view(np.int64))
 
 
-def _profile(grams: np.ndarray) -> np.ndarray:
+def _profile(grams: np.ndarray, parts: int = PROFILE_PARTS) -> bytes:
     """How many n-grams fall into each part of all possible ones: two sets share no more than the parts' lesser counts."""
-    return np.bincount((grams % np.uint64(PROFILE_PARTS)).astype(np.int64), minlength=PROFILE_PARTS).astype("<u4")
+    return np.bincount((grams % np.uint64(parts)).astype(np.int64), minlength=parts).astype("<u4").tobytes()
 
 
 def _prefix(size: int, percent: int) -> int:
@@ -248,17 +250,17 @@ def _map_cells(rows: DataFrame, function: Callable[[tuple, list[tuple]], pa.Reco
     return rows.select(*_CELL, *columns).repartition(*_CELL).sortWithinPartitions(*_CELL).mapInArrow(run, schema)
 
 
-def _possible(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _possible(rows: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """The ``rows`` of each cell whose size and profile allow a link with another component in it.
 
     Cells of more than ``PROFILED`` texts stay whole.
     """
 
     def open_rows(cell: tuple, members: list[tuple]) -> pa.RecordBatch:
-        node, component, kept, asks, n_grams, profiles = (list(column) for column in zip(*members))
+        node, component, kept, asks, n_grams, counts = (list(column) for column in zip(*members))
         wanted = np.ones(len(node), bool)
         if len(node) <= PROFILED:
-            sizes, parts = np.array(n_grams), np.frombuffer(b"".join(profiles), "<u4").reshape(len(node), -1)
+            sizes, parts = np.array(n_grams), np.frombuffer(b"".join(counts), "<u4").reshape(len(node), -1)
             own, stored_sets, asking = np.array(component), np.array(kept), np.flatnonzero(asks)
             wanted[:] = False
             for k in asking:
@@ -273,7 +275,7 @@ def _possible(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         return pa.RecordBatch.from_arrays(columns, [*_CELL, "node", "component", "kept", "asks", "n_grams"])
 
     schema = "grp long, block int, part int, node long, component long, kept boolean, asks boolean, n_grams long"
-    profiled = rows.join(nodes.select("node", "n_grams", "profile"), "node")
+    profiled = rows.join(profiles.select("node", "n_grams", "profile"), "node")
     return _map_cells(profiled, open_rows, ["node", "component", "kept", "asks", "n_grams", "profile"], schema)
 
 
@@ -292,7 +294,7 @@ def _links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([e[k] for e in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     columns = ["node", "component", "kept", "asks", "grams"]
-    return _map_cells(rows.join(sets, "node"), found, columns, "a long, b long")
+    return _map_cells(rows.join(sets.select("node", "grams"), "node"), found, columns, "a long, b long")
 
 
 def _place(column: str) -> Column:
@@ -419,7 +421,7 @@ def connected_texts(
 
     def summary(grams: np.ndarray) -> tuple:
         first = grams[: _prefix(len(grams), percent) if len(grams) else 0].view(np.int64)
-        return len(grams), _digest(grams), first, _profile(grams).tobytes()
+        return len(grams), _digest(grams), first, _profile(grams)
 
     marked = stored(
         _map_grams(docs, levels, ngram_words, summary, "n_grams long, node long, first_grams array<long>, profile binary"), f"{folder}/marked"
@@ -432,13 +434,13 @@ def connected_texts(
 
     wanted = _wanted_table(nodes.join(members.select("node").distinct(), "node", "left_semi").select("first_id"))
     compared = _only_wanted(docs, wanted)
-    whole = lambda grams: (_digest(grams), grams.tobytes())
-    sets = stored(_map_grams(compared, levels, ngram_words, whole, "node long, grams binary").drop("id"), f"{folder}/sets")
+    whole = lambda grams: (_digest(grams), len(grams), grams.tobytes(), _profile(grams, FINE_PARTS))
+    sets = stored(_map_grams(compared, levels, ngram_words, whole, "node long, n_grams long, grams binary, profile binary").drop("id"), f"{folder}/sets")
 
     # The cells are stored first: a small table of them needs no shuffle of the sets.
     links = stored(_links(stored(_first_round(members), f"{folder}/cells-1"), sets, percent), f"{folder}/links-1")
     found = stored(components(spark, links), f"{folder}/found")
-    cells = stored(_possible(_second_round(members, found, folder), nodes, percent), f"{folder}/cells-2")
+    cells = stored(_possible(_second_round(members, found, folder), sets, percent), f"{folder}/cells-2")
     if not cells.isEmpty():
         links = links.unionByName(stored(_links(cells, sets, percent), f"{folder}/links-2"))
         found = components(spark, links)
