@@ -39,3 +39,17 @@ def test_fact_stream_command_matches_batch(spark, data_root, tmp_path):
         return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
 
     assert bag(read_stream_fact(spark, fact)) == bag(batch.fact_network_quality(spark, data))
+
+
+def test_named_layers_and_traceroute_commands(spark, data_root, tmp_path):
+    from netpulse.plans.runs import given_topic
+    from netpulse.sources.tables import read_table
+    from netpulse.operators.payload import traceroute_packets
+    from netpulse.streaming.jobs import read_traceroute
+
+    data, silver = f"{data_root}/sf0.001", str(tmp_path / "silver")
+    topic = given_topic(data)
+    main(["named-layers", "--topic", topic, "--database", "cli_layers", "--folder", str(tmp_path / "layers"), "--bronze-format", "orc"])
+    assert spark.table("cli_layers.bronze_measurements").count() > spark.table("cli_layers.silver_ping").count() > 0
+    main(["traceroute-stream", "--topic", topic, "--silver", silver, "--checkpoint", str(tmp_path / "ckpt"), "--available-now"])
+    assert read_traceroute(spark, silver).count() == traceroute_packets(read_table(spark, data, "topic_records")).count()
