@@ -68,7 +68,7 @@ def gram_hashes(text: bytes, words_of: dict, size: int = NGRAM_WORDS) -> np.ndar
     """
     found, short = [], None
     for words in word_blocks(text.lower(), size - 1):
-        hashes = np.array([words_of[w] for w in words], np.uint64)
+        hashes = np.fromiter(map(words_of.__getitem__, words), np.uint64, len(words))
         count = len(hashes) - size + 1
         if count < 1:
             short = hashes
@@ -397,6 +397,13 @@ def _second_round(members: DataFrame, found: DataFrame, folder: str) -> DataFram
     return both.groupBy(*_CELL, "node", "component").agg(F.max("kept").alias("kept"), F.max("asks").alias("asks"))
 
 
+def _each_once(cells: DataFrame) -> DataFrame:
+    """The cells without those that hold the same texts as another one."""
+    texts = F.bit_xor(F.xxhash64("node", "kept", "asks")).alias("texts")
+    same = cells.groupBy(*_CELL).agg(F.count("*").alias("n"), texts).groupBy("n", "texts")
+    return cells.join(same.agg(F.min(F.struct(*_CELL)).alias("cell")).select("cell.*"), _CELL, "left_semi")
+
+
 def connected_texts(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -442,7 +449,7 @@ def connected_texts(
     found = stored(components(spark, links), f"{folder}/found")
     cells = stored(_possible(_second_round(members, found, folder), sets, percent), f"{folder}/cells-2")
     if not cells.isEmpty():
-        links = links.unionByName(stored(_links(cells, sets, percent), f"{folder}/links-2"))
+        links = links.unionByName(stored(_links(stored(_each_once(cells), f"{folder}/cells-3"), sets, percent), f"{folder}/links-2"))
         found = components(spark, links)
     joined = nodes.select("node", "first_id").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     joined = stored(joined, f"{folder}/joined")
