@@ -3,8 +3,10 @@
 The filter holds each n-gram once per level of its quantised log count; the
 count is read back by probing level after level until one is missing
 (Talbot and Osborne, "Randomised Language Modelling for Statistical Machine
-Translation", 2007).  Its size is fixed, so it can be sent to every worker
-however large the corpus is.
+Translation", 2007).  N-grams are known by hashes of their characters, of any
+script.  Spark counts them, and tasks fill the filter part by part: only the
+filter itself, sized by the number of n-grams up to ``MAX_PARTS``, is gathered
+and sent to every worker.
 
 Word frequencies are exact and as many as the corpus has distinct words, so
 they are joined, not sent around: the corpus is stored in blocks of documents,
@@ -16,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,34 +29,47 @@ from netpulse.llm.shipping import ship_package
 from netpulse.llm.texts import slices
 from netpulse.session import run_dir
 
-ORDER = 4
-SYMBOLS = 64
-FILTER_BITS = 1 << 28
+ORDER = 5
+PART_BITS = 1 << 23
+MAX_PARTS = 256
+BITS_PER_ENTRY = 16
 PROBES = 3
 LEVEL = 1.5
-PRIOR = 4.0
+PRIOR = 2.0
 BLOCK_BYTES = 8 << 20
-_END, _OTHER, _FIRST = 0, 1, 2
+PIECE_CHARS = 1 << 20
 _CODE_POINTS = 0x110000
+_END = _CODE_POINTS
+_GRAM_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _levels(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.floor(np.log(counts) / np.log(LEVEL) + 1e-9).astype(np.int64)
 
 
 class LogCountFilter:
-    """A Bloom filter of n-grams with counts in steps of the factor ``LEVEL``."""
+    """A Bloom filter of n-grams with counts in steps of the factor ``LEVEL``.
 
-    def __init__(self, bits: int = FILTER_BITS):
-        self.size = bits
-        self.bytes = np.zeros(bits // 8, np.uint8)
+    It consists of ``parts`` of ``PART_BITS``; the n-grams of a part, those
+    with its number as remainder, can be added to a filter of one part.
+    """
+
+    def __init__(self, parts: int = 32):
+        self.parts = parts
+        self.bytes = np.zeros(parts * PART_BITS // 8, np.uint8)
 
     def _places(self, grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
+        start = (grams.astype(np.int64) % self.parts).astype(np.uint64) * np.uint64(PART_BITS)
         x = grams.astype(np.uint64) * np.uint64(64) + np.uint64(level)
+        x ^= grams.astype(np.uint64) >> np.uint64(58)
         x = (x ^ x >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
         x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
         step = x >> np.uint64(32) | np.uint64(1)
         for k in range(PROBES):
-            yield (x + np.uint64(k) * step) % np.uint64(self.size)
+            yield start + (x + np.uint64(k) * step) % np.uint64(PART_BITS)
 
     def add(self, grams: np.ndarray, counts: np.ndarray) -> None:
-        levels = 1 + np.floor(np.log(counts) / np.log(LEVEL) + 1e-9).astype(np.int64)
+        levels = _levels(counts)
         for level in range(1, int(levels.max(initial=0)) + 1):
             for place in self._places(grams[levels >= level], level):
                 np.bitwise_or.at(self.bytes, place >> np.uint64(3), (1 << (place & np.uint64(7))).astype(np.uint8))
@@ -71,56 +87,77 @@ class LogCountFilter:
         return found
 
 
-def _gram(order: int, codes: np.ndarray) -> np.ndarray:
-    """N-grams of different orders as different numbers."""
-    return codes + (order << 6 * ORDER)
-
+class Grams:
+    """The different n-grams of a piece of text, one for each character or end, as long as the text before it allows.
 
-def fill_filter(counts: np.ndarray) -> LogCountFilter:
-    """The filter of all orders, from the counts of n-grams of the highest one by their code."""
-    made = LogCountFilter()
-    for order in range(ORDER, 0, -1):
-        codes = np.flatnonzero(counts)
-        made.add(_gram(order, codes), counts[codes])
-        counts = counts.reshape(SYMBOLS, -1).sum(axis=0)
-    return made
-
-
-def log_probabilities(known: LogCountFilter) -> np.ndarray:
-    """log10 of each symbol's probability after each ``ORDER - 1`` others, by n-gram code.
-
-    Counts from the filter are smoothed with ``PRIOR`` times the probability
-    after one symbol less, down to equal chances.
+    ``which`` gives the n-gram of each character, ``owner`` its text's number.
     """
-    chance, counts = np.full(SYMBOLS, 1 / SYMBOLS, np.float32), np.ones(1, np.float32)
-    for order in range(1, ORDER + 1):
-        if order > 1:
-            chance = np.tile(chance, SYMBOLS)
-        # Nothing follows a context that never occurred.
-        contexts = np.flatnonzero(counts)
-        grams = (contexts[:, None] * SYMBOLS + np.arange(SYMBOLS)).ravel()
-        counts = np.zeros(SYMBOLS**order, np.float32)
-        counts[grams] = known.counts(_gram(order, grams))
-        seen, lower = counts[grams].reshape(-1, SYMBOLS), chance[grams].reshape(-1, SYMBOLS)
-        chance[grams] = ((seen + PRIOR * lower) / (seen.sum(axis=1, keepdims=True) + PRIOR)).ravel()
-    return np.log10(chance)
-
-
-class Alphabet:
-    """Numbers of characters: the end of a text, the most frequent ones, and one for all others."""
-
-    def __init__(self, chars: list[int]):
-        self.numbers = np.full(_CODE_POINTS, _OTHER, np.int32)
-        self.numbers[chars] = np.arange(_FIRST, _FIRST + len(chars))
-
-    def grams(self, text: str) -> np.ndarray:
-        """Codes of the n-grams ending at each character and at the end; the text is read as if ends preceded it."""
-        own = np.zeros(len(text) + ORDER, np.int32)
-        own[ORDER - 1 : -1] = self.numbers[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
-        codes = own[ORDER - 1 :].copy()
-        for back in range(1, ORDER):
-            codes += own[ORDER - 1 - back : len(own) - back] << 6 * back
-        return codes
+
+    def __init__(self, symbols: np.ndarray, places: np.ndarray, owner: np.ndarray, skip: int):
+        hashes = [np.zeros(len(symbols), np.int64)]
+        for order in range(1, ORDER + 1):
+            made = np.zeros(len(symbols), np.uint64)
+            made[1:] = hashes[-1][:-1].view(np.uint64) * _GRAM_BASE
+            made += symbols.astype(np.uint64) + np.uint64(1)
+            hashes.append(np.where(places >= order - 1, made.view(np.int64), hashes[-1]))
+        self.which, different = pd.factorize(hashes[-1][skip:])
+        self.owner = owner[skip:]
+        at = np.empty(len(different), np.int64)
+        at[self.which[::-1]] = np.arange(len(symbols) - 1, skip - 1, -1)
+        self.lengths = np.minimum(places[at] + 1, ORDER)
+        self.hashes = [h[at] for h in hashes]
+        # What precedes the last character of each n-gram; nothing, for single characters.
+        self.contexts = [np.zeros(len(at), np.int64), *(h[at - 1] for h in hashes[1:-1])]
+
+    def counts(self, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all n-grams up to the highest order in the texts marked as used, and how often each occurs.
+
+        The empty n-gram, 0, occurs before every character.
+        """
+        n = np.bincount(self.which, used[self.owner], len(self.lengths)).astype(np.int64)
+        own = [(n > 0) & (self.lengths >= order) for order in range(ORDER + 1)]
+        return add_up(
+            np.concatenate([h[o] for h, o in zip(self.hashes, own, strict=True)]), np.concatenate([n[o] for o in own])
+        )
+
+    def log_chances(self, known: LogCountFilter) -> np.ndarray:
+        """log10 of the probability of each character, or end, after those before it.
+
+        Counts from the filter are smoothed with ``PRIOR`` times the
+        probability after one character less, down to equal chances.
+        """
+
+        def count(grams: np.ndarray) -> np.ndarray:
+            which, different = pd.factorize(grams)
+            return known.counts(different)[which]
+
+        chance = np.full(len(self.lengths), 1 / (_CODE_POINTS + 1))
+        for order in range(1, ORDER + 1):
+            own = np.flatnonzero(self.lengths >= order)
+            around = count(self.contexts[order - 1][own])
+            seen = np.minimum(count(self.hashes[order][own]), around)
+            chance[own] = (seen + PRIOR * chance[own]) / (around + PRIOR)
+        return np.log10(chance)[self.which]
+
+
+def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, with the sum of its counts."""
+    which, different = pd.factorize(keys)
+    return different, np.bincount(which, counts, len(different)).astype(np.int64)
+
+
+def text_grams(texts: bytes, sizes: np.ndarray) -> Iterator[Grams]:
+    """N-grams of joined texts, each with one more byte for its end, in pieces of bounded size."""
+    starts_char = (np.frombuffer(texts, np.uint8) & 0xC0) != 0x80
+    ends = np.cumsum(np.add.reduceat(starts_char, np.cumsum(sizes) - sizes, dtype=np.int64)) - 1
+    begins = np.append(0, ends[:-1] + 1)
+    symbols = np.frombuffer(texts.decode().encode("utf-32-le"), np.uint32).copy()
+    symbols[ends] = _END
+    for start in range(0, len(symbols), PIECE_CHARS):
+        first = max(0, start - ORDER)
+        at = np.arange(first, min(start + PIECE_CHARS, len(symbols)))
+        owner = np.searchsorted(ends, at)
+        yield Grams(symbols[at], at - begins[owner], owner, start - first)
 
 
 class WordHashes:
@@ -206,32 +243,52 @@ def _blocks(docs: DataFrame) -> DataFrame:
     )
 
 
-def _texts(packed: bytes, sizes: list[int]) -> Iterator[str]:
-    joined, at = pa.decompress(packed, sum(sizes), "zstd", asbytes=True), 0
-    for size in sizes:
-        yield joined[at : at + size - 1].decode()
-        at += size
-
-
-def _code_counts(blocks: DataFrame, alphabet: Alphabet | None) -> DataFrame:
-    """``code`` and ``n``: characters of the training texts, or n-grams once there is an alphabet."""
+def _gram_counts(blocks: DataFrame) -> DataFrame:
+    """``gram`` and ``n`` of every n-gram of the training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**ORDER if alphabet else _CODE_POINTS, np.int64)
         for batch in batches:
-            for train, sizes, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for text, use in zip(_texts(packed, sizes), train, strict=True):
-                    if use:
-                        codes = alphabet.grams(text) if alphabet else np.frombuffer(text.encode("utf-32-le"), np.uint32)
-                        np.add.at(total, codes, 1)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["code", "n"])
+            for i in range(batch.num_rows):
+                train, sizes, packed = (column[i].as_py() for column in batch.columns)
+                texts, keys, counts = pa.decompress(packed, sum(sizes), "zstd", asbytes=True), [], []
+                for grams in text_grams(texts, np.array(sizes)):
+                    own, n = grams.counts(np.array(train))
+                    keys.append(own)
+                    counts.append(n)
+                columns = add_up(np.concatenate(keys), np.concatenate(counts))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "n"])
 
-    counted = blocks.select("train", "sizes", "texts").mapInArrow(run, "code long, n long")
-    return counted.groupBy("code").agg(F.sum("n").alias("n"))
+    counted = blocks.select("train", "sizes", "texts").mapInArrow(run, "gram long, n long")
+    return counted.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-_tables: dict[str, np.ndarray] = {}
+def fill_filter(counts: DataFrame) -> LogCountFilter:
+    """The filter of n-grams, from ``gram`` and ``n``; each of its parts is filled by one task.
+
+    Its size follows the number of entries.  Beyond ``MAX_PARTS`` (256 MB) it
+    stays the same and more n-grams that never occurred seem to have.
+    """
+    level = F.floor(F.log("n") / F.log(F.lit(LEVEL)) + 1e-9) + 1
+    entries = counts.agg(F.coalesce(F.sum(level), F.lit(0))).first()[0]
+    parts = min(MAX_PARTS, 1 + entries * BITS_PER_ENTRY // PART_BITS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made: dict[int, LogCountFilter] = {}
+        for batch in batches:
+            grams, n = (c.to_numpy() for c in batch.columns)
+            numbers = grams % parts
+            for part in np.unique(numbers).tolist():
+                made.setdefault(part, LogCountFilter(1)).add(grams[numbers == part], n[numbers == part])
+        for part, one in made.items():
+            yield pa.RecordBatch.from_pydict({"part": [part], "bits": [one.bytes.tobytes()]})
+
+    ship_package(counts.sparkSession)
+    whole = LogCountFilter(parts)
+    spread = counts.select("gram", "n").repartition(parts, F.pmod("gram", F.lit(parts)))
+    for row in spread.mapInArrow(run, "part long, bits binary").toLocalIterator():
+        start = row["part"] * PART_BITS // 8
+        whole.bytes[start : start + PART_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
+    return whole
 
 
 def score_texts(
@@ -243,7 +300,9 @@ def score_texts(
     its end alone.  ``base_score`` sums log10((c + 1) / (N + V + 1)) over the
     tokens, with a token's count ``c``, ``N`` training tokens (``train_tokens``)
     and ``V`` different ones; ``n_known`` tokens have a count.  ``score`` is
-    the n-gram model's.  Words are told apart by 64-bit hashes.  Ids are whole
+    the n-gram model's, over the text's characters and its end; as the filter
+    rounds counts, the chances of all characters add up to one only roughly.
+    Words and n-grams are told apart by 64-bit hashes.  Ids are whole
     numbers.
     """
     spark = docs.sparkSession
@@ -262,26 +321,15 @@ def score_texts(
     places = blocks.select("block", F.posexplode("words").alias("place", "word"))
     counted = places.join(totals, "word").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("known"))
 
-    frequent = _code_counts(blocks, None).orderBy(F.desc("n"), "code").limit(SYMBOLS - _FIRST).collect()
-    alphabet = Alphabet([r["code"] for r in frequent])
-    # At most SYMBOLS ** ORDER different n-grams exist.
-    grams = _code_counts(blocks, alphabet).toArrow()
-    counts = np.zeros(SYMBOLS**ORDER, np.int64)
-    counts[grams.column("code").to_numpy()] = grams.column("n").to_numpy()
-    model = spark.sparkContext.broadcast(fill_filter(counts))
-    del counts, grams
+    model = spark.sparkContext.broadcast(fill_filter(stored(_gram_counts(blocks), f"{folder}/grams")))
     names = [id_column, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if folder not in _tables:
-            _tables.clear()
-            _tables[folder] = log_probabilities(model.value)
-        chances = _tables[folder]
         for batch in batches:
             for i in range(batch.num_rows):
                 ids, sizes = (batch.column(k)[i].values.to_numpy() for k in range(2))
-                packed = batch.column(2)[i].as_py()
-                hashes, owner = _block_words(pa.decompress(packed, int(sizes.sum()), "zstd", asbytes=True), sizes)
+                texts = pa.decompress(batch.column(2)[i].as_py(), int(sizes.sum()), "zstd", asbytes=True)
+                hashes, owner = _block_words(texts, sizes)
                 words, which = np.unique(hashes, return_inverse=True)
                 count = np.zeros(len(words), np.int64)
                 if (found := batch.column(3)[i].values) is not None:
@@ -290,16 +338,13 @@ def score_texts(
                 total = lambda values, owner=owner, n=len(ids): np.bincount(owner, values, n)
                 n = total(np.ones(len(owner))) + 1
                 base = total(np.log10(count + 1.0)) + np.log10(ends + 1.0) - n * np.log10(float(denominator))
-                score = [text_score(alphabet.grams(text), chances) for text in _texts(packed, sizes.tolist())]
+                score = np.zeros(len(ids))
+                for grams in text_grams(texts, sizes):
+                    score += np.bincount(grams.owner, grams.log_chances(model.value), len(ids))
                 columns = [ids, n.astype(np.int64), (total(count > 0) + (ends > 0)).astype(np.int64)]
                 columns += [np.full(len(ids), tokens, np.int64), base, score]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    def text_score(codes: np.ndarray, chances: np.ndarray) -> float:
-        """Sum over a text's n-grams; the characters without a number share theirs equally."""
-        shared = np.count_nonzero(codes & SYMBOLS - 1 == _OTHER) * float(np.log10(_CODE_POINTS))
-        return float(chances[codes].sum(dtype=np.float64)) - shared
-
     joined = blocks.select("block", "ids", "sizes", "texts").join(counted, "block", "left").drop("block")
     return joined.mapInArrow(
         run, f"{id_column} long, n_tokens long, n_known long, train_tokens long, base_score double, score double"

@@ -45,12 +45,58 @@ def test_filter_returns_counts_within_a_level():
     assert (known.counts(grams + 1) > 0).mean() < 0.001
 
 
-def test_probabilities_add_up_to_one_after_every_context():
-    rnd = np.random.default_rng(2)
-    counts = np.zeros(language_model.SYMBOLS**language_model.ORDER, np.int64)
-    counts[rnd.integers(0, len(counts), 5000)] = rnd.integers(1, 50, 5000)
-    chances = 10.0 ** language_model.log_probabilities(language_model.fill_filter(counts)).astype(np.float64)
-    assert np.allclose(chances.reshape(-1, language_model.SYMBOLS).sum(axis=1), 1, atol=1e-4)
+def plain_score(text: str, counts: Counter) -> float:
+    """The n-gram model's score with counts from a dictionary, rounded like the filter's."""
+    rounded = lambda gram: language_model.LEVEL ** math.floor(math.log(counts[gram], language_model.LEVEL) + 1e-9) if counts[gram] else 0
+    symbols, total = [*text, None], 0.0
+    for end in range(1, len(symbols) + 1):
+        chance = 1 / (0x110000 + 1)
+        for order in range(1, min(end, language_model.ORDER) + 1):
+            gram = tuple(symbols[end - order : end])
+            around = rounded(gram[:-1])
+            chance = (min(rounded(gram), around) + language_model.PRIOR * chance) / (around + language_model.PRIOR)
+        total += math.log10(chance)
+    return total
+
+
+def test_scores_equal_a_plain_model(docs, texts):
+    lower = {k: "".join(c.lower() if "A" <= c <= "Z" else c for c in t or "") for k, t in texts.items()}
+    counts = Counter()
+    for key, text in lower.items():
+        symbols = [*text, None]
+        if key % 4:
+            for order in range(language_model.ORDER + 1):
+                first = max(order, 1)
+                counts.update(tuple(symbols[end - order : end]) for end in range(first, len(symbols) + 1))
+    found = language_model.score_texts(docs.selectExpr("*", "doc_id % 4 != 0 as t"), "t").collect()
+    short = [r for r in found if len(lower[r["doc_id"]]) < 2000]
+    assert len(short) > 70
+    for row in short:
+        # The filter takes a few n-grams for ones that occurred.
+        assert row["score"] == pytest.approx(plain_score(lower[row["doc_id"]], counts), rel=0.01)
+
+
+def test_pieces_of_texts_give_the_same_n_grams(monkeypatch):
+    texts = [b"abcabcabd ", " été été ".encode(), b" ", "漢字漢字漢 ".encode()]
+    joined, sizes = b"".join(texts), np.array([len(t) for t in texts])
+    whole = next(language_model.text_grams(joined, sizes))
+    expected = dict(zip(*(c.tolist() for c in whole.counts(np.ones(4)))))
+    monkeypatch.setattr(language_model, "PIECE_CHARS", 3)
+    found = Counter()
+    for part in language_model.text_grams(joined, sizes):
+        found.update(dict(zip(*(c.tolist() for c in part.counts(np.ones(4))))))
+    assert found == expected
+
+
+def test_phrases_seen_in_training_score_higher_in_any_script(spark):
+    # Made-up phrases: the first of each pair is learned, the second has other characters of its script.
+    pairs = [("red stone river", "quick jumpy fox"), ("漢字文章例", "日本語入力"), ("мир труд май", "щёголь съел"), ("😀😁😂", "🚀🚁🚂")]
+    rows = [(0, seen, True) for seen, _ in pairs for _ in range(100)]
+    rows += [(1 + 2 * i + k, text, False) for i, pair in enumerate(pairs) for k, text in enumerate(pair)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, t boolean")
+    found = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, "t").collect()}
+    for i, (seen, unseen) in enumerate(pairs):
+        assert found[1 + 2 * i] / len(seen) > found[2 + 2 * i] / len(unseen) + 1
 
 
 # Made-up languages: words drawn from different letters.
