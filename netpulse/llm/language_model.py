@@ -37,14 +37,10 @@ PROBES = 3
 LEVEL = 1.5
 PRIOR = 2.0
 BLOCK_BYTES = 8 << 20
-PIECE_CHARS = 1 << 20
+PIECE_BYTES = 1 << 21
 _CODE_POINTS = 0x110000
 _END = _CODE_POINTS
-_GRAM_BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _levels(counts: np.ndarray) -> np.ndarray:
-    return 1 + np.floor(np.log(counts) / np.log(LEVEL) + 1e-9).astype(np.int64)
+_POWERS = np.multiply.accumulate(np.array([1] + [0x9E3779B97F4A7C15] * ORDER, np.uint64))
 
 
 class LogCountFilter:
@@ -58,29 +54,32 @@ class LogCountFilter:
         self.parts = parts
         self.bytes = np.zeros(parts * PART_BITS // 8, np.uint8)
 
-    def _places(self, grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        start = (grams.astype(np.int64) % self.parts).astype(np.uint64) * np.uint64(PART_BITS)
-        x = grams.astype(np.uint64) * np.uint64(64) + np.uint64(level)
-        x ^= grams.astype(np.uint64) >> np.uint64(58)
-        x = (x ^ x >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+    def _starts(self, grams: np.ndarray) -> np.ndarray:
+        return (grams.astype(np.int64) % self.parts).astype(np.uint64) * np.uint64(PART_BITS)
+
+    def _places(self, grams: np.ndarray, starts: np.ndarray, level: int) -> Iterator[np.ndarray]:
+        x = grams.astype(np.uint64)
+        x = (x ^ x >> np.uint64(31)) * np.uint64(0x94D049BB133111EB) + np.uint64(level)
         x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
         step = x >> np.uint64(32) | np.uint64(1)
         for k in range(PROBES):
-            yield start + (x + np.uint64(k) * step) % np.uint64(PART_BITS)
+            yield starts + (x + np.uint64(k) * step & np.uint64(PART_BITS - 1))
 
     def add(self, grams: np.ndarray, counts: np.ndarray) -> None:
-        levels = _levels(counts)
+        levels = 1 + np.floor(np.log(counts) / np.log(LEVEL) + 1e-9).astype(np.int64)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            for place in self._places(grams[levels >= level], level):
+            own = grams[levels >= level]
+            for place in self._places(own, self._starts(own), level):
                 np.bitwise_or.at(self.bytes, place >> np.uint64(3), (1 << (place & np.uint64(7))).astype(np.uint8))
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """Estimated counts: the least of the highest level present, 0 for n-grams never added."""
         found, left, level = np.zeros(len(grams), np.float32), np.arange(len(grams)), 0
+        starts = self._starts(grams)
         while len(left):
             level += 1
             present = np.ones(len(left), bool)
-            for place in self._places(grams[left], level):
+            for place in self._places(grams[left], starts[left], level):
                 present &= (self.bytes[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             left = left[present]
             found[left] = LEVEL ** (level - 1)
@@ -91,30 +90,45 @@ class Grams:
     """The different n-grams of a piece of text, one for each character or end, as long as the text before it allows.
 
     ``which`` gives the n-gram of each character, ``owner`` its text's number.
+    The first ``skip`` symbols only precede the others; ``begins`` are the
+    places where texts begin, the first of them number ``text``.
     """
 
-    def __init__(self, symbols: np.ndarray, places: np.ndarray, owner: np.ndarray, skip: int):
-        hashes = [np.zeros(len(symbols), np.int64)]
-        for order in range(1, ORDER + 1):
-            made = np.zeros(len(symbols), np.uint64)
-            made[1:] = hashes[-1][:-1].view(np.uint64) * _GRAM_BASE
-            made += symbols.astype(np.uint64) + np.uint64(1)
-            hashes.append(np.where(places >= order - 1, made.view(np.int64), hashes[-1]))
-        self.which, different = pd.factorize(hashes[-1][skip:])
-        self.owner = owner[skip:]
+    def __init__(self, symbols: np.ndarray, begins: np.ndarray, skip: int, text: int):
+        keys = symbols.copy()
+        for back in range(1, ORDER):
+            keys[back:] += symbols[:-back] * _POWERS[back]
+        near = np.unique(np.add.outer(begins, np.arange(ORDER - 1)))
+        near = near[near < len(symbols)]
+        length = self._lengths(near, begins)
+        keys[near] = 0
+        for back in range(ORDER):
+            own = near[length > back]
+            keys[own] += symbols[own - back] * _POWERS[back]
+        self.which, different = pd.factorize(keys[skip:])
+        self.owner = np.repeat(np.arange(text, text + len(begins)), np.diff(begins, append=len(symbols)))[skip:]
         at = np.empty(len(different), np.int64)
-        at[self.which[::-1]] = np.arange(len(symbols) - 1, skip - 1, -1)
-        self.lengths = np.minimum(places[at] + 1, ORDER)
-        self.hashes = [h[at] for h in hashes]
-        # What precedes the last character of each n-gram; nothing, for single characters.
-        self.contexts = [np.zeros(len(at), np.int64), *(h[at - 1] for h in hashes[1:-1])]
+        at[self.which] = np.arange(skip, len(symbols))
+        self.lengths = self._lengths(at, begins)
+        # By order: the last characters of each n-gram, and what precedes the very last one.
+        self.hashes, self.contexts = ([np.zeros(len(at), np.uint64)] for _ in range(2))
+        for back in range(ORDER):
+            part = np.where(self.lengths > back, symbols[at - back], np.uint64(0))
+            self.hashes.append(self.hashes[-1] + part * _POWERS[back])
+            if back:
+                self.contexts.append(self.contexts[-1] + part * _POWERS[back - 1])
+        self.hashes, self.contexts = ([h.view(np.int64) for h in own] for own in (self.hashes, self.contexts))
+
+    @staticmethod
+    def _lengths(at: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        return np.minimum(at - begins[np.searchsorted(begins, at, "right") - 1] + 1, ORDER)
 
     def counts(self, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all n-grams up to the highest order in the texts marked as used, and how often each occurs.
 
         The empty n-gram, 0, occurs before every character.
         """
-        n = np.bincount(self.which, used[self.owner], len(self.lengths)).astype(np.int64)
+        n = np.bincount(self.which[used[self.owner]], minlength=len(self.lengths))
         own = [(n > 0) & (self.lengths >= order) for order in range(ORDER + 1)]
         return add_up(
             np.concatenate([h[o] for h, o in zip(self.hashes, own, strict=True)]), np.concatenate([n[o] for o in own])
@@ -148,16 +162,22 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def text_grams(texts: bytes, sizes: np.ndarray) -> Iterator[Grams]:
     """N-grams of joined texts, each with one more byte for its end, in pieces of bounded size."""
-    starts_char = (np.frombuffer(texts, np.uint8) & 0xC0) != 0x80
-    ends = np.cumsum(np.add.reduceat(starts_char, np.cumsum(sizes) - sizes, dtype=np.int64)) - 1
-    begins = np.append(0, ends[:-1] + 1)
-    symbols = np.frombuffer(texts.decode().encode("utf-32-le"), np.uint32).copy()
-    symbols[ends] = _END
-    for start in range(0, len(symbols), PIECE_CHARS):
-        first = max(0, start - ORDER)
-        at = np.arange(first, min(start + PIECE_CHARS, len(symbols)))
-        owner = np.searchsorted(ends, at)
-        yield Grams(symbols[at], at - begins[owner], owner, start - first)
+    data, last, start = np.frombuffer(texts, np.uint8), np.cumsum(sizes) - 1, 0
+    is_first = lambda part: (part & 0xC0) != 0x80
+    while start < len(data):
+        stop, lead, skip = min(start + PIECE_BYTES, len(data)), start, 0
+        while stop < len(data) and not is_first(data[stop]):
+            stop += 1
+        while lead > 0 and skip < ORDER:
+            lead -= 1
+            skip += int(is_first(data[lead]))
+        text, beyond = np.searchsorted(last, [lead, stop])
+        ends = np.cumsum(is_first(data[lead:stop]), dtype=np.int32)[last[text:beyond] - lead].astype(np.int64) - 1
+        symbols = np.frombuffer(texts[lead:stop].decode().encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+        symbols[ends] = _END + 1
+        begins = np.append(0, ends + 1)
+        yield Grams(symbols, begins[begins < len(symbols)], skip, int(text))
+        start = stop
 
 
 class WordHashes:

@@ -80,11 +80,11 @@ def test_pieces_of_texts_give_the_same_n_grams(monkeypatch):
     texts = [b"abcabcabd ", " été été ".encode(), b" ", "漢字漢字漢 ".encode()]
     joined, sizes = b"".join(texts), np.array([len(t) for t in texts])
     whole = next(language_model.text_grams(joined, sizes))
-    expected = dict(zip(*(c.tolist() for c in whole.counts(np.ones(4)))))
-    monkeypatch.setattr(language_model, "PIECE_CHARS", 3)
+    expected = dict(zip(*(c.tolist() for c in whole.counts(np.ones(4, bool)))))
+    monkeypatch.setattr(language_model, "PIECE_BYTES", 3)
     found = Counter()
     for part in language_model.text_grams(joined, sizes):
-        found.update(dict(zip(*(c.tolist() for c in part.counts(np.ones(4))))))
+        found.update(dict(zip(*(c.tolist() for c in part.counts(np.ones(4, bool))))))
     assert found == expected
 
 
