@@ -113,7 +113,7 @@ class Grams:
         # By order: the last characters of each n-gram, and what precedes the very last one.
         self.hashes, self.contexts = ([np.zeros(len(at), np.uint64)] for _ in range(2))
         for back in range(ORDER):
-            part = np.where(self.lengths > back, symbols[at - back], np.uint64(0))
+            part = np.where(self.lengths > back, symbols[np.maximum(at - back, 0)], np.uint64(0))
             self.hashes.append(self.hashes[-1] + part * _POWERS[back])
             if back:
                 self.contexts.append(self.contexts[-1] + part * _POWERS[back - 1])
