@@ -30,6 +30,8 @@ from netpulse.sources.records import decode_tolerant
 
 TRACEROUTE_TYPE = "traceroute"
 SERVICE_TYPES = ("dns", "http", "ntp")
+CERTIFICATE_TYPE = "sslcert"
+PEM_BODY = r"-----BEGIN [^-]*-----([A-Za-z0-9+/=\s]+)-----END "
 # HTTP status codes from here on tell of an error.
 HTTP_ERROR = 400
 
@@ -178,6 +180,39 @@ def service_quality(records: DataFrame) -> DataFrame:
     )
 
 
+def certificate_sightings(records: DataFrame) -> DataFrame:
+    """Which TLS certificate each destination showed, when, and to how many of the probes that saw one.
+
+    Only the first certificate of a result counts, the destination's own; it
+    is known by the SHA-256 of its bytes.  Results whose first certificate
+    can't be read are left out.  A certificate that few of a destination's
+    probes saw may be an intercepted connection.
+    """
+    columns = ["prb_id", "dst_addr", "event_timestamp", "measurement_type"]
+    rows = decode_tolerant(records, (), columns, payload=True)
+    rows = rows.where((F.col("measurement_type") == CERTIFICATE_TYPE) & F.col("dst_addr").isNotNull())
+    first = _text(F.get(_elements(member(F.col("payload"), "cert")), F.lit(0)))
+    body = F.regexp_replace(F.regexp_extract(first, PEM_BODY, 1), r"\s", "")
+    shown = F.try_to_binary(F.nullif(body, F.lit("")), F.lit("base64"))
+    rows = rows.select("dst_addr", "prb_id", F.sha2(shown, 256).alias("fingerprint"), event_time("event_timestamp").alias("seen"))
+    # One row per probe first, so that a busy destination's results meet only as counts.
+    by_probe = (
+        rows.where(F.col("fingerprint").isNotNull())
+        .groupBy("dst_addr", "fingerprint", "prb_id")
+        .agg(F.count(F.lit(1)).alias("records"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+    )
+    probes = by_probe.groupBy("dst_addr").agg(F.count_distinct("prb_id").alias("destination_probes"))
+    sightings = by_probe.groupBy("dst_addr", "fingerprint").agg(
+        F.sum("records").alias("records"),
+        F.count("prb_id").alias("probes"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    return sightings.join(probes, "dst_addr").select(
+        "dst_addr", "fingerprint", "records", "probes", "destination_probes", "first_seen", "last_seen"
+    )
+
+
 def _value_kind(value: Column) -> Column:
     """'string', 'number', 'boolean', 'object', 'array' or 'null'."""
     simple = kind(value)

@@ -93,6 +93,11 @@ def service_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload.service_quality(_records(spark, data_dir))
 
 
+def certificate_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TLS certificates each destination showed, when and to how many probes."""
+    return payload.certificate_sightings(_records(spark, data_dir))
+
+
 def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload field by measurement type and kind of value, and whether the raw layer keeps it."""
     return payload.payload_fields(_records(spark, data_dir))
