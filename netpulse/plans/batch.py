@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netpulse.operators import analytics, comparisons, gold, profiling, silver
+from netpulse.operators import analytics, comparisons, gold, profiling, silences, silver
 from netpulse.sources.tables import read_table
 
 RAW_TABLE = "probe_results"
@@ -175,6 +175,11 @@ def probe_time_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.probe_time_quality(raw(spark, data_dir))
 
 
+def probe_silences(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
+    """Periods in which a probe delivered nothing, and what the other probes delivered meanwhile."""
+    return silences.probe_silences(raw(spark, data_dir), minutes)
+
+
 def firmware_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ping outcomes and latency per firmware version."""
     return analytics.firmware_quality(silver_rows(spark, data_dir))
