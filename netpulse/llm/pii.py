@@ -2,7 +2,7 @@
 
 Every kind has a pattern with linear running time, a check of the proposed
 span (number ranges, Luhn, ISO 7064 mod 97-10) and a starting score that rises
-when a word of its context stands close before the span.  Kinds whose shape
+when a word of its context stands close to the span, on either side.  Kinds whose shape
 alone says little are reported only with such a word.  Spans count code
 points, ends exclusive.
 """
@@ -128,15 +128,24 @@ def _address(span: str) -> bool:
 
 
 def _words(*words: str) -> re.Pattern:
-    return re.compile("|".join(words), re.IGNORECASE)
+    return re.compile(rf"\b(?:{'|'.join(words)})s?\b", re.IGNORECASE)
+
+
+def _has_context(words: re.Pattern, text: str, start: int, end: int) -> bool:
+    """Whether one of the words, as a whole word, begins within ``CONTEXT_CHARS`` before or after the span."""
+    if words.search(text, max(0, start - CONTEXT_CHARS), start):
+        return True
+    # Read on, so that the end of the stretch doesn't cut a longer word into one of these.
+    after = words.search(text, end, end + 2 * CONTEXT_CHARS)
+    return bool(after) and after.start() < end + CONTEXT_CHARS
 
 
 # Kinds in report order.  Starting scores of the first four are high enough to stand alone.
 KINDS = (
-    Kind("email", _emails, lambda s: True, 0.9, _words("mail", "contact", "write")),
+    Kind("email", _emails, lambda s: True, 0.9, _words("e?mail", "contact", "write")),
     Kind("ip", _matches(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _address, 0.6, _words("ip", "address", "host", "server")),
-    Kind("card", _matches(r"[0-9](?:[\x20-]?[0-9])+"), _card, 0.6, _words("card", "visa", "mastercard", "credit", "pay")),
-    Kind("phone", _matches(r"\+[0-9][\x20().0-9-]+[0-9]"), _digits(8, 15), 0.6, _words("phone", "call", "tel", "mobile", "fax")),
+    Kind("card", _matches(r"[0-9](?:[\x20-]?[0-9])+"), _card, 0.6, _words("card", "visa", "mastercard", "credit", "pay", "payment")),
+    Kind("phone", _matches(r"\+[0-9][\x20().0-9-]+[0-9]"), _digits(8, 15), 0.6, _words("phone", "call", "tel", "telephone", "mobile", "fax")),
     Kind("iban", _accounts, mod97, 0.6, _words("iban", "account", "bank", "konto", "compte", "cuenta")),
     Kind(
         "ssn",
@@ -154,8 +163,8 @@ def find_spans(text: str) -> list[Span]:
         for start, end in kind.propose(text):
             if not kind.valid(text[start:end]):
                 continue
-            near = kind.context.search(text, max(0, start - CONTEXT_CHARS), start)
-            score = min(1.0, kind.score + CONTEXT_BONUS * bool(near))
+            near = _has_context(kind.context, text, start, end)
+            score = min(1.0, kind.score + CONTEXT_BONUS * near)
             if score >= THRESHOLD:
                 found.append(Span(kind.name, start, end, score))
     return found

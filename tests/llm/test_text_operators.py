@@ -111,6 +111,9 @@ def test_checksums_and_context_decide_on_further_kinds():
     assert pii.find_spans("pay to GB83 WEST 1234 5698 7654 32 now") == []
     assert [s.kind for s in pii.find_spans("SSN 123-45-6789")] == ["ssn"]
     assert pii.find_spans("part 123-45-6789") == []
+    assert pii.find_spans("className 123-45-6789") == []
+    assert [s.kind for s in pii.find_spans("123-45-6789 is my SSN")] == ["ssn"]
+    assert pii.find_spans("123-45-6789" + " " * 40 + "SSN") == []
 
 
 @pytest.mark.parametrize("after", ["", " BIC", " 12", " BANCO", " IBAN", " SEPA 2024 X", " GB82 WEST 1234 5698 7654 32", " Bank"])
