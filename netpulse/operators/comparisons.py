@@ -89,8 +89,10 @@ def firmware_change_effect(silver: DataFrame, hours: int = HOURS) -> DataFrame:
     points = changes.select("*", F.col("second").alias("changed"), point)
     points = points.withColumn("second", F.col("second") + F.col("point") * width)
     rows = seconds.drop("fw").unionByName(points, allowMissingColumns=True).withColumn("span", span)
-    near = Window.partitionBy("prb_id", "span").orderBy("second")
-    earlier, later = near.rangeBetween(Window.unboundedPreceding, -1), near.rangeBetween(0, Window.unboundedFollowing)
+    near = Window.partitionBy("prb_id", "span")
+    # Both sums grow row by row: one that shrinks towards the end of the span would be added up anew for every row.
+    earlier = near.orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
+    later = near.orderBy(F.desc("second")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     summed = rows.select(
         "prb_id", "changed", "old_fw", "new_fw", "point",
         *[F.sum(c).over(earlier).alias(f"earlier_{c}") for c in sums],

@@ -66,6 +66,22 @@ def test_firmware_changes_with_ties_gaps_and_window_ends(spark):
     ]
 
 
+def test_firmware_that_changes_all_day_long(spark, capsys):
+    # Made up: a result every 20 seconds for two days, each with another firmware than the one before.
+    step, count = 20, 2 * 4320
+    rows = [(1, k * step, k % 2, 1, float(k)) for k in range(count)]
+    effect = comparisons.firmware_change_effect(silver(spark, rows))
+    found = {r.changed_at: tuple(r)[2:] for r in effect.collect()}
+    assert len(found) == count - 1
+    for k, at in enumerate(sorted(found), 1):
+        before, after = range(max(0, k - 4320), k), range(k, min(count, k + 4320))
+        means = [pytest.approx((side[0] + side[-1]) / 2) for side in (before, after)]
+        assert found[at] == (1 - k % 2, k % 2, len(before), 1.0, means[0], len(after), 1.0, means[1])
+    # A window that ends with its partition is summed anew for each row: time would grow with the square of the rows.
+    effect.explain()
+    assert "unboundedfollowing" not in capsys.readouterr().out.lower()
+
+
 def test_every_cause_of_an_outage(spark):
     up, down = (3, 2, 1), (2, 0, 2)
     hours = {
