@@ -127,20 +127,31 @@ def _prefix(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
-def _map_grams(docs: DataFrame, levels: np.ndarray, size: int, row: Callable[[np.ndarray], tuple], schema: str) -> DataFrame:
-    """``id`` and the columns that ``row`` makes of the text's ordered n-grams."""
-    known = docs.sparkSession.sparkContext.broadcast(levels)
+def _map_grams(
+    docs: DataFrame, levels: np.ndarray, size: int, row: Callable[[np.ndarray], tuple], schema: str, wanted: np.ndarray | None = None
+) -> DataFrame:
+    """``id`` and the columns that ``row`` makes of the text's ordered n-grams.
+
+    With a table ``wanted``, only for ids marked in it and a few others whose
+    hash is the same.  They are picked here, as a step of its own would hold
+    each task's texts in a second Python process.
+    """
+    known, marks = (docs.sparkSession.sparkContext.broadcast(table) for table in (levels, wanted))
     names = [column.split()[0] for column in schema.split(", ")]
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         words_of = _WordHashes()
+        if marks.value is not None:
+            place = batch.column("place").to_numpy()
+            marked = marks.value[place // 32] >> (place % 32).astype(np.uint32) & 1
+            batch = batch.filter(pa.array(marked.astype(bool)))
         rows = [row(_ordered(gram_hashes(text, words_of, size), known.value)) for text in utf8(batch, "text")]
         kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
         found = [pa.array([r[k] for r in rows], kinds[column.split()[1]]) for k, column in enumerate(schema.split(", "))]
         return pa.RecordBatch.from_arrays([batch.column("id"), *found], ["id", *names])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return map_texts(docs.select("id", "text"), "text", run, f"id {kind}, {schema}")
+    return map_texts(docs.select("id", "text", _place("id").alias("place")), "text", run, f"id {kind}, {schema}")
 
 
 class _Branch:
@@ -311,19 +322,6 @@ def _wanted_table(ids: DataFrame) -> np.ndarray:
     return table
 
 
-def _only_wanted(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
-    """The rows whose id is marked, and a few others whose hash is the same."""
-    known, schema = docs.sparkSession.sparkContext.broadcast(wanted), docs.schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch.column("place").to_numpy()
-            marked = known.value[place // 32] >> (place % 32).astype(np.uint32) & 1
-            yield batch.filter(pa.array(marked.astype(bool))).select(["id", "text"])
-
-    return docs.select("id", "text", _place("id").alias("place")).mapInArrow(run, schema)
-
-
 def _blocks(weight: Column) -> Column:
     return F.ceil(weight / BLOCK_GRAMS).cast("int")
 
@@ -440,9 +438,9 @@ def connected_texts(
     members = _groups(nodes, folder, percent)
 
     wanted = _wanted_table(nodes.join(members.select("node").distinct(), "node", "left_semi").select("first_id"))
-    compared = _only_wanted(docs, wanted)
     whole = lambda grams: (_digest(grams), len(grams), grams.tobytes(), _profile(grams, FINE_PARTS))
-    sets = stored(_map_grams(compared, levels, ngram_words, whole, "node long, n_grams long, grams binary, profile binary").drop("id"), f"{folder}/sets")
+    columns = "node long, n_grams long, grams binary, profile binary"
+    sets = stored(_map_grams(docs, levels, ngram_words, whole, columns, wanted).drop("id"), f"{folder}/sets")
 
     # The cells are stored first: a small table of them needs no shuffle of the sets.
     links = stored(_links(stored(_first_round(members), f"{folder}/cells-1"), sets, percent), f"{folder}/links-1")

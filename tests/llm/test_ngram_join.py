@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from netpulse.llm import ngram_join
@@ -78,3 +79,13 @@ def test_tree_finds_every_link():
                 tree.add(grams_, k, k)
             near = {k for k, s in enumerate(sets) if 100 * len(set(s) & set(asked)) >= 85 * len(set(s) | set(asked))}
             assert {b for _, b in tree.connect(asked, -1, -1)} == near
+
+
+def test_wanted_texts_are_picked_in_the_step_that_reads_them(spark, capsys):
+    docs = spark.createDataFrame([(i, f"a b c d {i}") for i in range(200)], "id long, text string")
+    wanted = ngram_join._wanted_table(docs.where("id % 50 = 7").withColumnRenamed("id", "first_id"))
+    levels = np.zeros(1 << ngram_join.BUCKET_BITS, np.uint64)
+    found = ngram_join._map_grams(docs, levels, 4, lambda grams: (len(grams),), "n_grams long", wanted)
+    assert sorted(tuple(r) for r in found.collect()) == [(7, 2), (57, 2), (107, 2), (157, 2)]
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
