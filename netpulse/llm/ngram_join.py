@@ -7,8 +7,14 @@ a prefix tree, where sets with the same first n-grams share a path, and walks
 it for each set: a branch is left as soon as the n-grams missed so far, on
 either side, leave too few for the overlap needed.
 
+Most texts of a group have little else in common, and the texts of a family of
+near copies meet in many groups.  So a small profile of each set first tells
+which pairs of a group may be linked.  The texts that such pairs connect are a
+region.  A region that fits a task is compared there at once: each set is moved
+once, however many groups it is in.
+
 What is wanted is which texts are connected, so texts known to be connected
-are not compared again.  Equal sets count as one from the start.  Then each text
+are not compared again.  Equal sets count as one from the start.  In larger regions each text
 is compared in its largest group only; after that, only groups that still hold
 several components are, and in them only the texts outside the
 largest component with all others.  Large groups are dealt into blocks, and
@@ -22,7 +28,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netpulse.llm.graph import components, lookup_join, stored
@@ -34,11 +40,12 @@ NGRAM_WORDS = 4
 # Least share of common n-grams in all n-grams of two linked texts, in hundredths.
 PERCENT = 85
 BUCKET_BITS = 18
-# Parts of a text's profile in the first comparison, of all texts, and in the last one, of those still open.
-PROFILE_PARTS = 128
-FINE_PARTS = 1024
-PROFILED = 512
-# Bits of the table that tells tasks which texts to compare.
+# A text's profile has a part for so many n-grams, within these bounds (powers of two).
+PART_GRAMS = 8
+LEAST_PARTS, MOST_PARTS = 1 << 7, 1 << 14
+# Most parts of all profiles of a group whose texts are compared by them.
+PROFILED = 1 << 20
+# Bits of the tables that tell tasks which groups and which texts to compare.
 WANTED_BITS = 1 << 26
 # N-grams in a block of a group.
 BLOCK_GRAMS = 200_000
@@ -117,9 +124,24 @@ def _digest(grams: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh64_intdigest(grams.tobytes())).view(np.int64))
 
 
-def _profile(grams: np.ndarray, parts: int = PROFILE_PARTS) -> bytes:
-    """How many n-grams fall into each part of all possible ones: two sets share no more than the parts' lesser counts."""
-    return np.bincount((grams % np.uint64(parts)).astype(np.int64), minlength=parts).astype("<u4").tobytes()
+def _parts(size: int) -> int:
+    return min(max(1 << ((size - 1) // PART_GRAMS).bit_length(), LEAST_PARTS), MOST_PARTS)
+
+
+def _profile(grams: np.ndarray) -> bytes:
+    """How many n-grams fall into each part of all possible ones: two sets share no more than the parts' lesser counts.
+
+    Longer texts have more parts, or their counts would be much the same in any two.
+    """
+    parts = _parts(len(grams))
+    counts = np.bincount((grams % np.uint64(parts)).astype(np.int64), minlength=parts)
+    return counts.astype("u1" if counts.max() < 256 else "<u4").tobytes()
+
+
+def _folded(profile: bytes, size: int, parts: int) -> np.ndarray:
+    """The profile of a text of ``size`` n-grams, for as many or fewer parts."""
+    counts = np.frombuffer(profile, "u1" if len(profile) == _parts(size) else "<u4")
+    return counts.reshape(-1, parts).sum(axis=0, dtype=np.uint32)
 
 
 def _prefix(size: int, percent: int) -> int:
@@ -143,8 +165,7 @@ def _map_grams(
         words_of = _WordHashes()
         if marks.value is not None:
             place = batch.column("place").to_numpy()
-            marked = marks.value[place // 32] >> (place % 32).astype(np.uint32) & 1
-            batch = batch.filter(pa.array(marked.astype(bool)))
+            batch = batch.filter(pa.array(_marked(marks.value, place)))
         rows = [row(_ordered(gram_hashes(text, words_of, size), known.value)) for text in utf8(batch, "text")]
         kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
         found = [pa.array([r[k] for r in rows], kinds[column.split()[1]]) for k, column in enumerate(schema.split(", "))]
@@ -261,31 +282,50 @@ def _map_cells(rows: DataFrame, function: Callable[[tuple, list[tuple]], pa.Reco
     return rows.select(*_CELL, *columns).repartition(*_CELL).sortWithinPartitions(*_CELL).mapInArrow(run, schema)
 
 
+def _may_link(sizes: np.ndarray, profiles: list[bytes], k: int, others: np.ndarray, percent: int, tables: dict) -> np.ndarray:
+    """Those of ``others`` whose size and profile allow a link with text ``k``; ``tables`` keeps profiles for later calls."""
+    low, high = np.minimum(sizes[others], sizes[k]), np.maximum(sizes[others], sizes[k])
+    others = others[100 * low >= percent * high]
+    if len(others) == 0:
+        return others
+    parts = _parts(int(min(sizes[others].min(), sizes[k])))
+    if parts not in tables:
+        fine = [j for j, size in enumerate(sizes.tolist()) if _parts(size) >= parts]
+        table = np.zeros((len(sizes), parts), np.uint32)
+        table[fine] = [_folded(profiles[j], int(sizes[j]), parts) for j in fine]
+        tables[parts] = table
+    shared = np.minimum(tables[parts][k], tables[parts][others]).sum(axis=1, dtype=np.int64)
+    return others[(100 + percent) * shared >= percent * (sizes[k] + sizes[others])]
+
+
 def _possible(rows: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """The ``rows`` of each cell whose size and profile allow a link with another component in it.
 
-    Cells of more than ``PROFILED`` texts stay whole.
+    ``near`` is the same text for all that such pairs connect within the cell.
+    Cells of more than ``PROFILED`` parts stay whole.
     """
 
     def open_rows(cell: tuple, members: list[tuple]) -> pa.RecordBatch:
         node, component, kept, asks, n_grams, counts = (list(column) for column in zip(*members))
-        wanted = np.ones(len(node), bool)
-        if len(node) <= PROFILED:
-            sizes, parts = np.array(n_grams), np.frombuffer(b"".join(counts), "<u4").reshape(len(node), -1)
-            own, stored_sets, asking = np.array(component), np.array(kept), np.flatnonzero(asks)
-            wanted[:] = False
-            for k in asking:
-                shared = np.minimum(parts[k], parts).sum(axis=1)
-                near = ((100 + percent) * shared >= percent * (sizes[k] + sizes)) & stored_sets & (own != own[k])
-                wanted |= near
-                wanted[k] |= near.any()
+        sizes, wanted, near = np.array(n_grams), np.ones(len(node), bool), np.zeros(len(node), int)
+        if len(node) * _parts(max(n_grams)) <= PROFILED:
+            own, stored_sets, tables = np.array(component), np.array(kept), {}
+            wanted[:], near = False, np.arange(len(node))
+            for k in np.flatnonzero(asks):
+                found = _may_link(sizes, counts, k, np.flatnonzero(stored_sets & (own != own[k])), percent, tables)
+                if len(found):
+                    found = np.append(found, k)
+                    wanted[found] = True
+                    if (near[found] != near[k]).any():
+                        near[np.isin(near, near[found])] = near[found].min()
         rows, long, flag = np.flatnonzero(wanted), pa.int64(), pa.bool_()
         columns = [pa.array([value] * len(rows), kind) for value, kind in zip(cell, (long, pa.int32(), pa.int32()))]
         for column, kind in zip((node, component, kept, asks, n_grams), (long, long, flag, flag, long)):
             columns.append(pa.array([column[k] for k in rows], kind))
-        return pa.RecordBatch.from_arrays(columns, [*_CELL, "node", "component", "kept", "asks", "n_grams"])
+        columns.append(pa.array([node[near[k]] for k in rows], long))
+        return pa.RecordBatch.from_arrays(columns, [*_CELL, "node", "component", "kept", "asks", "n_grams", "near"])
 
-    schema = "grp long, block int, part int, node long, component long, kept boolean, asks boolean, n_grams long"
+    schema = "grp long, block int, part int, node long, component long, kept boolean, asks boolean, n_grams long, near long"
     profiled = rows.join(profiles.select("node", "n_grams", "profile"), "node")
     return _map_cells(profiled, open_rows, ["node", "component", "kept", "asks", "n_grams", "profile"], schema)
 
@@ -312,9 +352,8 @@ def _place(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(WANTED_BITS))
 
 
-def _wanted_table(ids: DataFrame) -> np.ndarray:
-    """A bit for each hash of an id: of a fixed size, it goes to all tasks, and spares moving the texts to the ids."""
-    places = ids.select(_place("first_id").alias("place"))
+def _bit_table(places: DataFrame) -> np.ndarray:
+    """A bit for each ``place``: of a fixed size, the table goes to all tasks, and spares moving their rows to a join."""
     bit = F.expr("shiftleft(1L, CAST(place % 32 AS INT))")
     words = places.groupBy(F.floor(F.col("place") / 32).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
     table = np.zeros(WANTED_BITS // 32, np.uint32)
@@ -322,6 +361,14 @@ def _wanted_table(ids: DataFrame) -> np.ndarray:
     return table
 
 
+def _marked(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (table[places // 32] >> (places % 32).astype(np.uint32) & 1).astype(bool)
+
+
+def _wanted_table(ids: DataFrame) -> np.ndarray:
+    return _bit_table(ids.select(_place("first_id").alias("place")))
+
+
 def _blocks(weight: Column) -> Column:
     return F.ceil(weight / BLOCK_GRAMS).cast("int")
 
@@ -335,15 +382,34 @@ def _each(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
 
+def _in_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``grp``, ``node``, ``n_grams`` for each first n-gram of a text that is one of ``groups``."""
+    places = groups.select(F.pmod("grp", F.lit(WANTED_BITS)).alias("place"))
+    marks = nodes.sparkSession.sparkContext.broadcast(_bit_table(places))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = batch.column("first_grams")
+            grams = firsts.flatten().to_numpy(zero_copy_only=False)
+            kept = np.flatnonzero(_marked(marks.value, grams % WANTED_BITS))
+            rows = pa.array(np.repeat(np.arange(len(batch)), np.diff(firsts.offsets.to_numpy()))[kept])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(grams[kept]), batch.column("node").take(rows), batch.column("n_grams").take(rows)], ["grp", "node", "n_grams"]
+            )
+
+    ship_package(nodes.sparkSession)
+    found = nodes.select("node", "n_grams", "first_grams").mapInArrow(run, "grp long, node long, n_grams long")
+    return found.join(groups, "grp", "left_semi")
+
+
 def _groups(nodes: DataFrame, folder: str, percent: int) -> DataFrame:
-    """``grp``, ``node``, ``n_grams`` for each text that shares a first n-gram with another.
+    """``grp``, ``node``, ``n_grams``, ``near`` for each text that shares a first n-gram with another.
 
     N-grams with the same texts make one group.  Most groups are a few texts
     with little else in common; texts are left out where a link with any other
-    of the group is ruled out.
+    of the group is ruled out, first by their sizes, then by their profiles.
     """
-    firsts = nodes.select("node", "n_grams", F.explode("first_grams").alias("grp"))
-    seen = firsts.groupBy("grp").agg(
+    seen = nodes.select("node", "n_grams", F.explode("first_grams").alias("grp")).groupBy("grp").agg(
         F.count(F.lit(1)).alias("members"),
         F.bit_xor("node").alias("who"),
         F.min("n_grams").alias("least"),
@@ -351,12 +417,27 @@ def _groups(nodes: DataFrame, folder: str, percent: int) -> DataFrame:
     )
     apart = (F.col("members") == 2) & (100 * F.col("least") < percent * F.col("most"))
     chosen = seen.where((F.col("members") > 1) & ~apart).groupBy("members", "who").agg(F.min("grp").alias("grp"))
-    members = stored(firsts.join(stored(chosen.select("grp"), f"{folder}/groups"), "grp").select("grp", "node"), f"{folder}/members")
+    members = _in_groups(nodes, stored(chosen.select("grp"), f"{folder}/groups"))
+    by_size, size = Window.partitionBy("grp").orderBy("n_grams"), F.col("n_grams")
+    members = members.withColumn("less", F.lag(size).over(by_size)).withColumn("more", F.lead(size).over(by_size))
+    members = stored(members.where((100 * F.col("less") >= percent * size) | (100 * size >= percent * F.col("more"))), f"{folder}/members")
     zero, yes = F.lit(0), F.lit(True)
     cells = members.select(
         "grp", zero.alias("block"), zero.alias("part"), "node", F.col("node").alias("component"), yes.alias("kept"), yes.alias("asks")
     )
-    return stored(_possible(cells, nodes, percent).select("grp", "node", "n_grams"), f"{folder}/close")
+    return stored(_possible(cells, nodes, percent).select("grp", "node", "n_grams", "near"), f"{folder}/close")
+
+
+def _by_region(close: DataFrame, folder: str) -> DataFrame:
+    """``grp``, ``node``, ``n_grams``, ``region`` and ``whole``: whether the group is the whole region, which fits a block."""
+    regions = components(close.sparkSession, close.where("node <> near").select(F.col("node").alias("a"), F.col("near").alias("b")))
+    texts = close.groupBy("node").agg(F.first("n_grams").alias("n_grams")).join(regions, "node")
+    weights = texts.groupBy("component").agg((F.sum("n_grams") <= BLOCK_GRAMS).alias("whole"))
+    texts = lookup_join(texts, weights, ["component"], "node").withColumnRenamed("component", "region")
+    texts = stored(texts, f"{folder}/regions")
+    alone = texts.where("whole").select(F.col("region").alias("grp"), "node", "n_grams", "region", "whole")
+    groups = close.select("grp", "node").join(texts.where("not whole"), "node")
+    return stored(alone.unionByName(groups), f"{folder}/dealt")
 
 
 def _first_round(members: DataFrame) -> DataFrame:
@@ -375,8 +456,16 @@ def _first_round(members: DataFrame) -> DataFrame:
 
 
 def _second_round(members: DataFrame, found: DataFrame, folder: str) -> DataFrame:
-    """Cells that compare, in groups of several components, the texts outside the largest one with all."""
+    """Cells that compare, in groups of several components, the texts outside the largest one with all.
+
+    Where those of a whole region fit a block, the region is one group: its
+    other texts are then moved once, not with each of its groups.
+    """
     known = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    weights = known.select("region", "component", "node", "n_grams").distinct().groupBy("region", "component").agg(F.sum("n_grams").alias("n"))
+    few = weights.groupBy("region").agg((F.sum("n") - F.max("n") <= BLOCK_GRAMS).alias("few"))
+    known = lookup_join(known, few, ["region"], "node").withColumn("grp", F.when(F.col("few"), F.col("region")).otherwise(F.col("grp")))
+    known = known.select("grp", "node", "n_grams", "component").distinct()
     weights = known.groupBy("grp", "component").agg(F.sum("n_grams").alias("weight"))
     sizes = weights.groupBy("grp").agg(
         F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("weight"), F.count("*").alias("n")
@@ -435,18 +524,19 @@ def connected_texts(
         F.min("id").alias("first_id"), *[F.first(c).alias(c) for c in ("n_grams", "first_grams", "profile")]
     )
     nodes = stored(first, f"{folder}/nodes")
-    members = _groups(nodes, folder, percent)
+    members = _by_region(_groups(nodes, folder, percent), folder)
 
     wanted = _wanted_table(nodes.join(members.select("node").distinct(), "node", "left_semi").select("first_id"))
-    whole = lambda grams: (_digest(grams), len(grams), grams.tobytes(), _profile(grams, FINE_PARTS))
+    whole = lambda grams: (_digest(grams), len(grams), grams.tobytes(), _profile(grams))
     columns = "node long, n_grams long, grams binary, profile binary"
     sets = stored(_map_grams(docs, levels, ngram_words, whole, columns, wanted).drop("id"), f"{folder}/sets")
 
     # The cells are stored first: a small table of them needs no shuffle of the sets.
     links = stored(_links(stored(_first_round(members), f"{folder}/cells-1"), sets, percent), f"{folder}/links-1")
     found = stored(components(spark, links), f"{folder}/found")
-    cells = stored(_possible(_second_round(members, found, folder), sets, percent), f"{folder}/cells-2")
-    if not cells.isEmpty():
+    larger = members.where("not whole")
+    if not larger.isEmpty():
+        cells = stored(_possible(_second_round(larger, found, folder), sets, percent), f"{folder}/cells-2")
         links = links.unionByName(stored(_links(stored(_each_once(cells), f"{folder}/cells-3"), sets, percent), f"{folder}/links-2"))
         found = components(spark, links)
     joined = nodes.select("node", "first_id").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from netpulse.llm import ngram_join
 
@@ -68,6 +69,53 @@ def test_odd_texts(spark, docs, texts, no_docs):
     assert rows == [(1, 1, 1), (2, 1, 1), (2, 1, 1), (3, 0, 3)]
 
 
+def test_texts_are_moved_once_however_many_groups_they_share(spark, monkeypatch):
+    rnd, moved, links = random.Random(4), [], ngram_join._links
+
+    def counted(rows, sets, percent):
+        moved.append(rows.select("node").join(sets.select("node", "grams"), "node").agg(F.sum(F.length("grams"))).first()[0] // 8)
+        return links(rows, sets, percent)
+
+    monkeypatch.setattr(ngram_join, "_links", counted)
+    # As in a large table, where all buckets are full and rare n-grams aren't told apart.
+    monkeypatch.setattr(ngram_join, "_gram_levels", lambda docs, size: np.zeros(1 << ngram_join.BUCKET_BITS, np.uint64))
+    words = [f"w{k}" for k in range(9000)]
+    # Near copies that form several components, and long texts that have half in common.
+    first, passage, near, long = rnd.choices(words, k=300), rnd.choices(words, k=3000), [], []
+    for _ in range(5):
+        version = list(first)
+        for k in rnd.sample(range(300), 3):
+            version[k] = rnd.choice(words)
+        for _ in range(6):
+            copy = list(version)
+            copy[rnd.randrange(300)] = rnd.choice(words)
+            near.append(" ".join(copy))
+    for _ in range(12):
+        long.append(" ".join(passage + rnd.choices(words, k=3000)))
+    texts = dict(enumerate(near + long))
+    found = found_components(ngram_join.connected_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert found == expected(texts)
+    assert 2 < len({component for _, component in found.values()}) - len(long) < 30
+    assert sum(moved) <= sum(len(grams(text)) for text in near)
+
+
+@pytest.mark.parametrize("least, most", [(ngram_join.LEAST_PARTS, ngram_join.MOST_PARTS), (2, 4)])
+def test_profiles_rule_out_no_link(monkeypatch, least, most):
+    monkeypatch.setattr(ngram_join, "LEAST_PARTS", least)
+    monkeypatch.setattr(ngram_join, "MOST_PARTS", most)
+    rnd = np.random.default_rng(3)
+    core = rnd.integers(0, 1 << 56, 1150, np.uint64)
+    # Sizes on both sides of 1024, from which on profiles have more parts.
+    sets = [np.unique(np.append(rnd.choice(core, rnd.integers(950, 1150), False), rnd.integers(0, 1 << 56, 20, np.uint64))) for _ in range(40)]
+    sizes, profiles, tables, linked = np.array([len(s) for s in sets]), [ngram_join._profile(s) for s in sets], {}, 0
+    for k, asked in enumerate(sets):
+        may = set(ngram_join._may_link(sizes, profiles, k, np.arange(40), 85, tables).tolist())
+        near = {j for j, s in enumerate(sets) if 100 * len(np.intersect1d(s, asked)) >= 85 * len(np.union1d(s, asked))}
+        assert near <= may
+        linked += len(near)
+    assert 40 < linked < 1600
+
+
 def test_tree_finds_every_link():
     rnd = random.Random(2)
     for _ in range(60):
